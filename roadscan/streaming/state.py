@@ -1,0 +1,140 @@
+"""Per-vehicle state for the streaming gap and jump audits.
+
+Both audits depend on a vehicle's neighbouring rows, so a late row changes pairs
+already reported.  The state of one vehicle is its distinct rows with their
+multiplicities; each micro-batch merges the new rows, recomputes the vehicle's
+result with numpy, and emits only the *difference* from the previous result as
+signed counts ``delta``.  Summing the deltas of every batch gives the result over
+all rows, whatever the batch split.  State lives in Spark's checkpointed state
+store, so a restart resumes from the last committed batch.
+
+These functions run inside ``applyInPandasWithState`` (Arrow batches, one call per
+vehicle per micro-batch); the heavy lifting is vectorised numpy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from roadscan.functions.columns import EARTH_RADIUS_M
+
+GAP_STATE = "ticks array<bigint>, counts array<bigint>"
+GAP_OUTPUT = "id string, prev_tick bigint, tick bigint, delta bigint"
+
+# Sort keys: tick, time, then (is-present, value) for x, y and speed so that nulls
+# come first and NaN last, as in the batch audits.
+JUMP_COLUMNS = ("tick", "time", "xn", "x", "yn", "y", "sn", "speed", "n")
+JUMP_STATE = ", ".join(
+    f"{c} array<{'bigint' if c in ('tick', 'n') else 'boolean' if c in ('xn', 'yn', 'sn') else 'double'}>"
+    for c in JUMP_COLUMNS
+)
+JUMP_OUTPUT = "id string, tick bigint, distance_m double, speed double, delta bigint"
+
+
+def _diff(old: pd.DataFrame, new: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    both = old.merge(new, on=keys, how="outer", suffixes=("_o", "_n")).fillna({"c_o": 0, "c_n": 0})
+    both["delta"] = (both["c_n"] - both["c_o"]).astype("int64")
+    return both.loc[both["delta"] != 0, [*keys, "delta"]]
+
+
+def _gap_pairs(ticks: np.ndarray, counts: np.ndarray, step: int) -> pd.DataFrame:
+    d = np.diff(ticks)
+    m = d != step
+    between = pd.DataFrame({"prev_tick": ticks[:-1][m], "tick": ticks[1:][m], "c": 1})
+    parts = [between]
+    if step != 0:
+        r = counts > 1
+        parts.append(pd.DataFrame({"prev_tick": ticks[r], "tick": ticks[r], "c": counts[r] - 1}))
+    out = pd.concat(parts, ignore_index=True)
+    return out.groupby(["prev_tick", "tick"], as_index=False)["c"].sum()
+
+
+def gaps_update(step: int):
+    """The ``applyInPandasWithState`` function of the streaming gap audit."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (vid,) = key
+        new = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            ticks, counts = state.get
+            old = pd.DataFrame({"tick": np.asarray(ticks, dtype="int64"), "n": np.asarray(counts, dtype="int64")})
+        else:
+            old = pd.DataFrame({"tick": np.array([], dtype="int64"), "n": np.array([], dtype="int64")})
+        add = new.groupby("tick", as_index=False).size().rename(columns={"size": "n"})
+        merged = pd.concat([old, add]).groupby("tick", as_index=False)["n"].sum().sort_values("tick")
+        before = _gap_pairs(old["tick"].to_numpy(), old["n"].to_numpy(), step)
+        after = _gap_pairs(merged["tick"].to_numpy(), merged["n"].to_numpy(), step)
+        state.update((merged["tick"].tolist(), merged["n"].tolist()))
+        out = _diff(before, after, ["prev_tick", "tick"])
+        out.insert(0, "id", vid)
+        yield out[["id", "prev_tick", "tick", "delta"]]
+
+    return update
+
+
+def _haversine(lat1, lon1, lat2, lon2) -> np.ndarray:
+    dlat = np.radians(lat2 - lat1)
+    dlon = np.radians(lon2 - lon1)
+    s_lat = np.sin(dlat / 2)
+    s_lon = np.sin(dlon / 2)
+    a = s_lat * s_lat + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * s_lon * s_lon
+    a = np.where(np.isnan(a), a, np.clip(a, 0.0, 1.0))
+    return 2.0 * EARTH_RADIUS_M * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+
+
+def _jumps(rows: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    """Jumps of one vehicle's distinct, sorted rows as ``(tick, distance_m, speed, c)``."""
+    if rows.empty:
+        return pd.DataFrame({"tick": [], "distance_m": [], "speed": [], "c": []})
+    present = rows["xn"].to_numpy() & rows["yn"].to_numpy()
+    x = np.where(present, rows["x"].to_numpy(), np.nan)
+    y = np.where(present, rows["y"].to_numpy(), np.nan)
+    s = np.where(rows["sn"].to_numpy(), rows["speed"].to_numpy(), np.nan)
+    n = rows["n"].to_numpy()
+    tick = rows["tick"].to_numpy()
+    with np.errstate(invalid="ignore"):
+        d_prev = _haversine(y[1:], x[1:], y[:-1], x[:-1])
+        d_self = _haversine(y, x, y, x)
+        e_prev = np.abs(d_prev - s[1:])
+        e_self = np.abs(d_self - s)
+        f_prev = ~np.isnan(e_prev) & (e_prev > tolerance)
+        f_self = ~np.isnan(e_self) & (e_self > tolerance) & (n > 1)
+    first = pd.DataFrame({"tick": tick[1:][f_prev], "distance_m": d_prev[f_prev], "speed": s[1:][f_prev], "c": 1})
+    copies = pd.DataFrame({"tick": tick[f_self], "distance_m": d_self[f_self], "speed": s[f_self], "c": n[f_self] - 1})
+    out = pd.concat([first, copies], ignore_index=True)
+    return out.groupby(["tick", "distance_m", "speed"], as_index=False, dropna=False)["c"].sum()
+
+
+def _sorted(rows: pd.DataFrame) -> pd.DataFrame:
+    # Present flags sort False first, so a null comes before any value; NaN sorts last.
+    return rows.sort_values(["tick", "time", "xn", "x", "yn", "y", "sn", "speed"], na_position="last", kind="stable")
+
+
+def jumps_update(tolerance: float):
+    """The ``applyInPandasWithState`` function of the streaming jump audit."""
+    keys = [c for c in JUMP_COLUMNS if c != "n"]
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (vid,) = key
+        new = pd.concat(list(batches), ignore_index=True)
+        new = new.assign(n=1)[list(JUMP_COLUMNS)]
+        if state.exists:
+            old = pd.DataFrame({c: v for c, v in zip(JUMP_COLUMNS, state.get)})
+        else:
+            old = new.iloc[0:0]
+        merged = pd.concat([old, new], ignore_index=True).astype(
+            {"tick": "int64", "n": "int64", "xn": bool, "yn": bool, "sn": bool}
+        )
+        merged = merged.groupby(keys, as_index=False, dropna=False)["n"].sum()
+        merged = _sorted(merged)
+        before = _jumps(_sorted(old.astype({"xn": bool, "yn": bool, "sn": bool})), tolerance)
+        after = _jumps(merged, tolerance)
+        state.update(tuple(merged[c].tolist() for c in JUMP_COLUMNS))
+        out = _diff(before, after, ["tick", "distance_m", "speed"])
+        out.insert(0, "id", vid)
+        yield out[["id", "tick", "distance_m", "speed", "delta"]]
+
+    return update
