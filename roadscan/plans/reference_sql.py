@@ -31,13 +31,17 @@ SELECT id, prev_tick, tick FROM l WHERE prev_tick IS NOT NULL AND tick - prev_ti
 
 
 def _steps(source: str, extra: str = "") -> str:
-    """Every pair of consecutive rows with its haversine distance (column d)."""
+    """Every pair of consecutive rows with its haversine distance (column d).
+
+    ``extra`` columns (", lane") are carried and break ties last, nulls first.
+    """
+    tie = "".join(f", {c.strip()} NULLS FIRST" for c in extra.split(",") if c.strip())
     return f"""
 WITH t AS (SELECT id, trunc(time)::BIGINT AS tick, time, x, y, speed{extra}
            FROM {source} WHERE time IS NOT NULL),
 l AS (SELECT *, lag(tick) OVER w AS prev_tick, lag(x) OVER w AS px, lag(y) OVER w AS py FROM t
       WINDOW w AS (PARTITION BY id ORDER BY tick, time NULLS FIRST, x NULLS FIRST,
-                   y NULLS FIRST, speed NULLS FIRST)),
+                   y NULLS FIRST, speed NULLS FIRST{tie})),
 h AS (SELECT *, sin(radians(py - y) / 2) * sin(radians(py - y) / 2)
                + cos(radians(y)) * cos(radians(py)) * sin(radians(px - x) / 2) * sin(radians(px - x) / 2) AS a0
       FROM l WHERE prev_tick IS NOT NULL),
