@@ -31,7 +31,7 @@ from roadscan.functions.columns import (
     tick,
     tick_single,
 )
-from roadscan.operators.scan import replicate_rows, with_previous
+from roadscan.operators.scan import expand_rows, spread_rows, with_previous
 
 # Defaults of the original jobs.
 STUCK_MIN_COUNT = 300
@@ -39,6 +39,8 @@ GAP_STEP = 1
 JUMP_TOLERANCE = 10.0
 # Width, in seconds, of the tick blocks used to walk one vehicle's track in parallel.
 BLOCK_SECONDS = 600
+# Groups of more copies than this expand over several tasks.
+SPREAD_ABOVE = 1 << 20
 
 
 def with_tick(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -107,18 +109,31 @@ def time_gaps(
     walked = with_previous(
         per_tick, ["id"], ["tick"], ["tick"], F.floor(F.col("tick") / block_seconds), prev="p"
     )
-    across = walked.where(F.col("p").isNotNull() & ((F.col("tick") - F.col("p.tick")) != step)).select(
-        "id", F.col("p.tick").alias("prev_tick"), "tick"
+    # Each distinct tick yields at most two kinds of pair: with the previous distinct
+    # tick, and n-1 repeats of itself.  One explode keeps both in a single branch.
+    kinds = F.array(
+        F.when(
+            F.col("p").isNotNull() & ((F.col("tick") - F.col("p.tick")) != step),
+            F.struct(F.col("p.tick").alias("prev_tick"), F.lit(1).cast("long").alias("k")),
+        ),
+        F.when(
+            F.lit(step != 0) & (F.col("n") > 1) & (F.col("n") - 1 <= SPREAD_ABOVE),
+            F.struct(F.col("tick").alias("prev_tick"), (F.col("n") - 1).alias("k")),
+        ),
     )
-    pairs = across
-    if step != 0:
-        repeats = per_tick.where(F.col("n") > 1).select(
-            "id", F.col("tick").alias("prev_tick"), "tick", (F.col("n") - 1).alias("_k")
-        )
-        pairs = across.unionByName(replicate_rows(repeats, "_k"))
+    pairs = (
+        walked.select("id", "tick", F.explode(kinds).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("id", F.col("e.prev_tick").alias("prev_tick"), "tick", F.col("e.k").alias("_k"))
+    )
+    # Huge piles of copies at one tick expand straight from the counts, spread out.
+    piles = per_tick.where(F.lit(step != 0) & (F.col("n") - 1 > SPREAD_ABOVE)).select(
+        "id", F.col("tick").alias("prev_tick"), "tick", (F.col("n") - 1).alias("_k")
+    )
+    out = expand_rows(pairs, "_k").unionByName(spread_rows(piles, "_k", SPREAD_ABOVE))
     if compat:
-        pairs = pairs.where(F.col("prev_tick") != -1)
-    return pairs
+        out = out.where(F.col("prev_tick") != -1)
+    return out
 
 
 def _step_pairs(
@@ -153,22 +168,40 @@ def _step_pairs(
         distinct, ["id"], order, ["tick", "x", "y"], F.floor(F.col("tick") / block_seconds), prev="p"
     )
     capped = not compat
-    return walked.select(
+    walked = walked.select(
         "*",
         haversine_m("y", "x", "p.y", "p.x", capped=capped).alias("d_prev"),
         haversine_m("y", "x", "y", "x", capped=capped).alias("d_self"),
     )
+    piles = distinct.where(F.col("n") - 1 > SPREAD_ABOVE).select(
+        "*", haversine_m("y", "x", "y", "x", capped=capped).alias("d_self")
+    )
+    return walked, piles
 
 
-def _expand(pairs: DataFrame, cols: list, prev_ok, self_ok) -> DataFrame:
-    """Turn walked distinct rows into the multiset of step pairs that pass the filters."""
-    first = pairs.where(F.col("p").isNotNull() & prev_ok).select(
-        *cols(F.col("p.tick"), F.col("d_prev"))
-    )
-    copies = pairs.where((F.col("n") > 1) & self_ok).select(
-        *cols(F.col("tick"), F.col("d_self")), (F.col("n") - 1).alias("_k")
+def _expand(walked_piles, cols, prev_ok, self_ok) -> DataFrame:
+    """Turn walked distinct rows into the multiset of step pairs that pass the filters.
+
+    A distinct row pairs once with the previous distinct row (distance ``d_prev``)
+    and n-1 times with its own copies (distance ``d_self``); one explode emits both.
+    Piles of more than ``SPREAD_ABOVE`` copies expand from the counts instead,
+    spread over tasks.
+    """
+    pairs, piles = walked_piles
+    kinds = F.array(
+        F.when(
+            F.col("p").isNotNull() & prev_ok,
+            F.struct(F.col("p.tick").alias("pt"), F.col("d_prev").alias("d"), F.lit(1).cast("long").alias("k")),
+        ),
+        F.when(
+            (F.col("n") > 1) & (F.col("n") - 1 <= SPREAD_ABOVE) & self_ok,
+            F.struct(F.col("tick").alias("pt"), F.col("d_self").alias("d"), (F.col("n") - 1).alias("k")),
+        ),
     )
-    return first.unionByName(replicate_rows(copies, "_k"))
+    one = pairs.select("*", F.explode(kinds).alias("e")).where(F.col("e").isNotNull())
+    small = expand_rows(one.select(*cols(F.col("e.pt"), F.col("e.d")), F.col("e.k").alias("_k")), "_k")
+    big = piles.where(self_ok).select(*cols(F.col("tick"), F.col("d_self")), (F.col("n") - 1).alias("_k"))
+    return small.unionByName(spread_rows(big, "_k", SPREAD_ABOVE))
 
 
 def step_distances(df: DataFrame, compat: bool = False, block_seconds: int = BLOCK_SECONDS) -> DataFrame:

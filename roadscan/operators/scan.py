@@ -23,6 +23,22 @@ from pyspark.sql import functions as F
 _BLOCK = "_blk"
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    # Null-safe equality: a null key (say, a missing id) still finds its carry-in,
+    # and no isnotnull filter is inferred that would stop the shuffle being reused.
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[f"_c{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _carry_join(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = carry.select(*[F.col(k).alias(f"_c{k}") for k in keys], *[c for c in carry.columns if c not in keys])
+    out = local.join(renamed, _null_safe_on(local, renamed, keys), "left")
+    return out.drop(*[f"_c{k}" for k in keys])
+
+
 def running_max(
     df: DataFrame,
     by: Sequence[str],
@@ -33,27 +49,31 @@ def running_max(
 ) -> DataFrame:
     """Add ``<value><suffix>``: the max of each value over rows at or before this one.
 
-    Rows are ordered by ``order`` within ``by``.  ``block`` must be non-decreasing in
-    that order (typically ``floor(position / width)``).  Values may be structs, which
-    compare field by field with nulls lowest; nulls are skipped, so a running max of
-    ``struct(position, payload)`` is a forward fill of the last non-null payload.
+    Rows are ordered by ``order`` within ``by`` (a total order).  ``block`` must be
+    non-decreasing in that order (typically ``floor(position / width)``).  Values may
+    be structs, which compare field by field with nulls lowest; nulls are skipped, so
+    a running max of ``struct(position, payload)`` is a forward fill of the last
+    non-null payload.
     """
     by = list(by)
     keys = [*by, _BLOCK]
     shuffled = df.withColumn(_BLOCK, block).repartition(*keys)
 
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = shuffled.select("*", *[F.max(v).over(inside).alias(f"_loc_{v}") for v in values])
-
-    summary = shuffled.groupBy(*keys).agg(*[F.max(v).alias(f"_sum_{v}") for v in values])
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    inside = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    local = shuffled.select(
+        "*",
+        *[F.max(v).over(inside).alias(f"_loc_{v}") for v in values],
+        F.lead(F.lit(1)).over(ordered).isNull().alias("_last"),
+    )
+    # The running value at a block's last row is the block's max.
+    tails = local.where("_last").select(*keys, *[F.col(f"_loc_{v}").alias(f"_sum_{v}") for v in values])
     before = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, *[F.max(f"_sum_{v}").over(before).alias(f"_in_{v}") for v in values])
+    carry = tails.select(*keys, *[F.max(f"_sum_{v}").over(before).alias(f"_in_{v}") for v in values])
 
-    out = local.join(carry, keys, "left")
-    filled = [
-        F.greatest(F.col(f"_loc_{v}"), F.col(f"_in_{v}")).alias(f"{v}{suffix}") for v in values
-    ]
-    drop = {_BLOCK, *(f"_loc_{v}" for v in values), *(f"_in_{v}" for v in values)}
+    out = _carry_join(local, carry, keys)
+    filled = [F.greatest(F.col(f"_loc_{v}"), F.col(f"_in_{v}")).alias(f"{v}{suffix}") for v in values]
+    drop = {_BLOCK, "_last", *(f"_loc_{v}" for v in values), *(f"_in_{v}" for v in values)}
     return out.select(*[c for c in out.columns if c not in drop], *filled)
 
 
@@ -78,37 +98,52 @@ def with_previous(
     payload = F.struct(*[F.col(c) for c in carry])
 
     inside = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-    local = shuffled.withColumn("_lag", F.lag(payload).over(inside))
-
-    # The last row of each block: the max of struct(order..., payload) agrees with
-    # the window's order because structs compare field by field, nulls lowest.
-    order_struct = F.struct(*[F.col(o) for o in order], payload.alias("v"))
-    tails = shuffled.groupBy(*keys).agg(F.max(order_struct).alias("_t"))
+    local = shuffled.select(
+        "*",
+        F.lag(payload).over(inside).alias("_lag"),
+        F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
+    )
+    # Each block's last row, read off the same window: no extra scan or aggregate.
+    # The tail keeps every input column, so both uses of the window read the same
+    # columns and Spark reuses one shuffle for them.
+    everything = F.struct(*[F.col(c) for c in df.columns])
+    tails = local.where("_last").select(*keys, everything.alias("_all"))
     before = Window.partitionBy(*by).orderBy(_BLOCK)
-    carry_in = tails.select(*keys, F.lag(F.col("_t.v")).over(before).alias("_in"))
+    carry_in = tails.select(*keys, F.lag("_all").over(before).alias("_in_all")).select(
+        *keys, F.when(F.col("_in_all").isNotNull(), F.struct(*[F.col(f"_in_all.{c}").alias(c) for c in carry])).alias("_in")
+    )
 
-    out = local.join(carry_in, keys, "left")
+    out = _carry_join(local, carry_in, keys)
     out = out.withColumn(prev, F.coalesce(F.col("_lag"), F.col("_in")))
-    return out.drop("_lag", "_in", _BLOCK)
+    return out.drop("_lag", "_in", "_last", "_self", _BLOCK)
+
+
+def expand_rows(df: DataFrame, count: str) -> DataFrame:
+    """Repeat each row ``count`` times in place (for counts known to be moderate)."""
+    n = F.col(count)
+    return df.where(n > 0).withColumn("_r", F.explode(F.array_repeat(F.lit(0), n.cast("int")))).drop("_r", count)
+
+
+def spread_rows(df: DataFrame, count: str, chunk: int = 1 << 20) -> DataFrame:
+    """Repeat each row ``count`` times, splitting large counts over many tasks.
+
+    Each row becomes chunk-sized pieces that a shuffle spreads over tasks before they
+    expand, so one huge group of copies never expands inside a single task.
+    """
+    n = F.col(count)
+    key = [c for c in df.columns if c != count][:1]
+    pieces = df.where(n > 0).withColumn(
+        "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
+    )
+    spread = pieces.repartition("_c", *key)
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk)
+    return spread.withColumn("_r", F.explode(F.array_repeat(F.lit(0), size.cast("int")))).drop("_r", "_c", count)
 
 
 def replicate_rows(df: DataFrame, count: str, chunk: int = 1 << 20) -> DataFrame:
     """Repeat each row ``count`` times (rows with count <= 0 vanish).
 
-    Counts up to ``chunk`` expand in place.  Larger counts are first split into
-    chunk-sized pieces that are spread over tasks by a shuffle, so one huge group of
-    copies never expands inside a single task.
+    Counts up to ``chunk`` expand in place; larger ones go through ``spread_rows``.
     """
     n = F.col(count)
-    small = df.where((n > 0) & (n <= chunk)).withColumn("_r", F.explode(F.array_repeat(F.lit(0), n.cast("int"))))
-    big = (
-        df.where(n > chunk)
-        .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
-        .repartition("_c", *[c for c in df.columns if c != count][:1])
-        .withColumn(
-            "_r",
-            F.explode(F.array_repeat(F.lit(0), F.least(F.lit(chunk), n - F.col("_c") * chunk).cast("int"))),
-        )
-        .drop("_c")
-    )
-    return small.unionByName(big).drop("_r", count)
+    return expand_rows(df.where(n <= chunk), count).unionByName(spread_rows(df.where(n > chunk), count, chunk))

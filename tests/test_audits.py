@@ -233,3 +233,14 @@ def test_tick_truncates_toward_zero(spark):
     rows = [("1", 0.0, 0.0, 0.0, "a", t) for t in (12.5, -0.5, -1.0, None)]
     got = [r.tick for r in audits.with_tick(vehicles(spark, rows)).orderBy(F.col("time").asc_nulls_first()).collect()]
     assert got == [None, -1, 0, 12]
+
+
+def test_large_piles_of_copies_spread(spark, monkeypatch):
+    monkeypatch.setattr(audits, "SPREAD_ABOVE", 2)
+    rows = [("1", 6.1, 49.6, 12.0, "a", 1.0)] * 7 + [("1", 6.1, 49.6, 12.0, "a", 2.0)] * 2
+    gaps = audits.time_gaps(vehicles(spark, rows)).collect()
+    assert bag(gaps) == bag([("1", 1, 1)] * 6 + [("1", 2, 2)])
+    steps = audits.step_distances(vehicles(spark, rows)).collect()
+    assert bag(steps) == bag([("1", 1, 1, 0.0, 12.0)] * 6 + [("1", 1, 2, 0.0, 12.0), ("1", 2, 2, 0.0, 12.0)])
+    jumps = audits.position_jumps(vehicles(spark, rows), tolerance=11.0).collect()
+    assert len(jumps) == 8
