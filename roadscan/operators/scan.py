@@ -9,8 +9,9 @@ split each key into *blocks* of its ordering column and run in two levels:
    is the data size divided by the block width, small by construction);
 
 then join the block's carry-in back.  The large side is shuffled once on
-``(key, block)`` and that exchange is reused by the per-block summary, so the extra
-work is a shuffle of the summaries only.
+``(key, block)``; each block's last row is read off the same window, so the extra
+work is a shuffle of one summary row per block.  ``block`` may name a column the
+caller already partitioned by, in which case no further shuffle is added.
 """
 
 from __future__ import annotations
@@ -23,6 +24,14 @@ from pyspark.sql import functions as F
 _BLOCK = "_blk"
 
 
+def _with_block(df: DataFrame, block: Column | str) -> tuple[DataFrame, str]:
+    # The window on (key, block) adds the one shuffle it needs, or reuses the
+    # caller's partitioning when ``block`` names an existing column.
+    if isinstance(block, str):
+        return df, block
+    return df.withColumn(_BLOCK, block), _BLOCK
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     # Null-safe equality: a null key (say, a missing id) still finds its carry-in,
     # and no isnotnull filter is inferred that would stop the shuffle being reused.
@@ -44,7 +53,7 @@ def running_max(
     by: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    block: Column,
+    block: Column | str,
     suffix: str = "_upto",
 ) -> DataFrame:
     """Add ``<value><suffix>``: the max of each value over rows at or before this one.
@@ -56,8 +65,8 @@ def running_max(
     non-null payload.
     """
     by = list(by)
-    keys = [*by, _BLOCK]
-    shuffled = df.withColumn(_BLOCK, block).repartition(*keys)
+    shuffled, blk = _with_block(df, block)
+    keys = [*by, blk]
 
     ordered = Window.partitionBy(*keys).orderBy(*order)
     inside = ordered.rowsBetween(Window.unboundedPreceding, 0)
@@ -68,12 +77,14 @@ def running_max(
     )
     # The running value at a block's last row is the block's max.
     tails = local.where("_last").select(*keys, *[F.col(f"_loc_{v}").alias(f"_sum_{v}") for v in values])
-    before = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, *[F.max(f"_sum_{v}").over(before).alias(f"_in_{v}") for v in values])
 
     out = _carry_join(local, carry, keys)
     filled = [F.greatest(F.col(f"_loc_{v}"), F.col(f"_in_{v}")).alias(f"{v}{suffix}") for v in values]
-    drop = {_BLOCK, "_last", *(f"_loc_{v}" for v in values), *(f"_in_{v}" for v in values)}
+    drop = {"_last", *(f"_loc_{v}" for v in values), *(f"_in_{v}" for v in values)}
+    if not isinstance(block, str):
+        drop.add(blk)
     return out.select(*[c for c in out.columns if c not in drop], *filled)
 
 
@@ -82,7 +93,7 @@ def with_previous(
     by: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    block: Column,
+    block: Column | str,
     prev: str = "prev",
 ) -> DataFrame:
     """Add struct column ``prev``: the ``carry`` columns of the previous row.
@@ -93,8 +104,8 @@ def with_previous(
     ``block`` must be non-decreasing in it.
     """
     by = list(by)
-    keys = [*by, _BLOCK]
-    shuffled = df.withColumn(_BLOCK, block).repartition(*keys)
+    shuffled, blk = _with_block(df, block)
+    keys = [*by, blk]
     payload = F.struct(*[F.col(c) for c in carry])
 
     inside = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
@@ -108,14 +119,15 @@ def with_previous(
     # columns and Spark reuses one shuffle for them.
     everything = F.struct(*[F.col(c) for c in df.columns])
     tails = local.where("_last").select(*keys, everything.alias("_all"))
-    before = Window.partitionBy(*by).orderBy(_BLOCK)
+    before = Window.partitionBy(*by).orderBy(blk)
     carry_in = tails.select(*keys, F.lag("_all").over(before).alias("_in_all")).select(
         *keys, F.when(F.col("_in_all").isNotNull(), F.struct(*[F.col(f"_in_all.{c}").alias(c) for c in carry])).alias("_in")
     )
 
     out = _carry_join(local, carry_in, keys)
     out = out.withColumn(prev, F.coalesce(F.col("_lag"), F.col("_in")))
-    return out.drop("_lag", "_in", "_last", "_self", _BLOCK)
+    out = out.drop("_lag", "_in", "_last")
+    return out if isinstance(block, str) else out.drop(blk)
 
 
 def expand_rows(df: DataFrame, count: str) -> DataFrame:

@@ -37,7 +37,7 @@ PERSON_FIELDS = ("id", "x", "y", "angle", "speed", "pos", "edge")
 NUMERIC_FIELDS = ("x", "y", "angle", "speed", "pos")
 
 # Lines per block of the per-file ordered scan.
-BLOCK_LINES = 100_000
+BLOCK_LINES = 20_000
 
 # One attribute: name, optional blanks around '=', then a double-quoted value.
 _ATTR = r'([^\s=<>/"]+)\s*=\s*"([^"]*)"'
@@ -50,12 +50,23 @@ _TAG_NAME = r"^<(vehicle|person|timestep)(?=[\s/>]|$)"
 
 def _attr(text: Column, name: str) -> Column:
     """The value of attribute ``name`` in a tag's text, or null if it is absent."""
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(_ATTR), 1).alias("k"),
-        F.regexp_extract_all(text, F.lit(_ATTR), 2).alias("v"),
+    return _lookup(F.regexp_extract_all(text, F.lit(_ATTR), 1), F.regexp_extract_all(text, F.lit(_ATTR), 2), name)
+
+
+def _lookup(names: Column, values: Column, name: str) -> Column:
+    """The value paired with the first occurrence of ``name``, or null."""
+    pos = F.array_position(names, F.lit(name))
+    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
+
+
+def _attributes(elements: DataFrame) -> DataFrame:
+    """Tokenise each element's attributes once: adds arrays ``_names`` and ``_values``."""
+    e = F.col("element")
+    return elements.select(
+        "*",
+        F.regexp_extract_all(e, F.lit(_ATTR), 1).alias("_names"),
+        F.regexp_extract_all(e, F.lit(_ATTR), 2).alias("_values"),
     )
-    hit = F.filter(pairs, lambda p: p["k"] == F.lit(name))
-    return F.try_element_at(hit, F.lit(1))["v"]
 
 
 def decode_entities(c: Column) -> Column:
@@ -72,10 +83,12 @@ def trace_pieces(lines: DataFrame) -> DataFrame:
     for continuation text.  Runs map side (no shuffle).
     """
     text = strip_cr("text")
-    parts = lines.select("file", "line_no", F.split(text, "(?=<)").alias("parts"))
+    extra = [c for c in lines.columns if c not in ("file", "line_no", "text")]
+    parts = lines.select("file", "line_no", *extra, F.split(text, "(?=<)").alias("parts"))
     cut = parts.select(
         "file",
         "line_no",
+        *extra,
         F.size("parts").alias("n_pieces"),
         F.posexplode("parts").alias("idx", "piece"),
     )
@@ -83,6 +96,7 @@ def trace_pieces(lines: DataFrame) -> DataFrame:
     return cut.select(
         "file",
         "line_no",
+        *extra,
         "n_pieces",
         "idx",
         "piece",
@@ -93,8 +107,16 @@ def trace_pieces(lines: DataFrame) -> DataFrame:
 
 
 def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Pieces with the three forward-filled marks (see the module notes)."""
-    p = trace_pieces(lines)
+    """Pieces with the three forward-filled marks (see the module notes).
+
+    Raw lines are shuffled to their (file, block) first, so the per-line pattern
+    work runs after the shuffle, spread over tasks even when the input arrives in
+    few splits, and the scan's window needs no second shuffle.
+    """
+    blocked = lines.select(
+        "file", "line_no", "text", F.floor(F.col("line_no") / block_lines).alias("_lb")
+    ).repartition("file", "_lb")
+    p = trace_pieces(blocked)
     # Indentation before a tag carries nothing (a broken element's continuation must
     # close it before the next '<'), so it is dropped before the shuffle.  Blank lines
     # and real continuation text are kept; other tags stay as barriers without text.
@@ -105,6 +127,7 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
     p = p.select(
         "file",
         "line_no",
+        "_lb",
         "idx",
         "kind",
         "closed",
@@ -118,62 +141,57 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
         ["file"],
         ["line_no", "idx"],
         ["m_head", "m_step", "m_open"],
-        F.floor(F.col("line_no") / block_lines),
+        "_lb",
     )
 
 
 def _elements(marked: DataFrame) -> DataFrame:
     """Complete vehicle/person elements: ``(file, line_no, idx, kind, element, step, time_text)``."""
-    heads = marked.where(F.col("kind").isin("vehicle", "person"))
-    whole = heads.where(F.col("closed")).select(
-        "file", "line_no", "idx", "kind", F.col("piece").alias("element"), "m_step_upto", "m_open_upto"
-    )
-    # Broken elements: the open head plus the continuation pieces that follow it.
-    open_heads = heads.where(~F.col("closed"))
-    conts = marked.where(
-        F.col("kind").isNull() & F.col("m_head_upto").isNotNull() & ~F.col("m_head_upto.closed")
-    ).select(
+    head = F.coalesce(F.col("kind").isin("vehicle", "person"), F.lit(False))
+    # Continuation text belongs to the last tag head before it, if that head is open.
+    continues = F.col("kind").isNull() & F.col("m_head_upto").isNotNull() & ~F.col("m_head_upto.closed")
+    # A head's running tag mark is the head itself, so the test is always true for
+    # heads; it keeps both branches below reading the same columns, which lets Spark
+    # share one shuffle of the pieces between them.
+    single = head & F.coalesce(F.col("closed"), F.lit(False)) & F.col("m_head_upto").isNotNull()
+    m = marked.select(
         "file",
-        F.col("m_head_upto.line_no").alias("h_line"),
-        F.col("m_head_upto.idx").alias("h_idx"),
-        F.struct("line_no", "piece").alias("part"),
+        "line_no",
+        "idx",
+        "kind",
+        "piece",
+        single.alias("single"),
+        F.when(head, F.struct(F.col("line_no").alias("l"), F.col("idx").alias("i")))
+        .when(continues, F.struct(F.col("m_head_upto.line_no").alias("l"), F.col("m_head_upto.idx").alias("i")))
+        .alias("owner"),
+        F.col("m_step_upto").alias("step"),
+        F.col("m_open_upto.time").alias("time_text"),
     )
-    parts = open_heads.select(
-        "file", F.col("line_no").alias("h_line"), F.col("idx").alias("h_idx"), F.struct("line_no", "piece").alias("part")
-    ).unionByName(conts)
-    stitched = parts.groupBy("file", "h_line", "h_idx").agg(
-        F.concat_ws("\n", F.transform(F.sort_array(F.collect_list("part")), lambda s: s["piece"])).alias("element")
+    whole = m.where("single").select(
+        "file", "line_no", "idx", "kind", F.col("piece").alias("element"), "step", "time_text"
     )
-    heads_keyed = open_heads.select(
-        "file",
-        F.col("line_no").alias("h_line"),
-        F.col("idx").alias("h_idx"),
-        "kind",
-        "m_step_upto",
-        "m_open_upto",
+    # Broken elements (rare): the open head and its continuation pieces, regrouped.
+    parts = m.where(~F.col("single") & F.col("owner").isNotNull())
+    stitched = parts.groupBy("file", "owner").agg(
+        F.concat_ws(
+            "\n", F.transform(F.sort_array(F.collect_list(F.struct("line_no", "idx", "piece"))), lambda p: p["piece"])
+        ).alias("element"),
+        F.max("kind").alias("kind"),
+        F.max(F.when(F.col("kind").isNotNull(), F.struct("step", "time_text"))).alias("h"),
     )
-    joined = heads_keyed.join(stitched, ["file", "h_line", "h_idx"]).select(
+    broken = stitched.where(F.col("kind").isNotNull()).select(
         "file",
-        F.col("h_line").alias("line_no"),
-        F.col("h_idx").alias("idx"),
+        F.col("owner.l").alias("line_no"),
+        F.col("owner.i").alias("idx"),
         "kind",
         "element",
-        "m_step_upto",
-        "m_open_upto",
+        F.col("h.step").alias("step"),
+        F.col("h.time_text").alias("time_text"),
     )
-    both = whole.unionByName(joined)
     complete = (
         (F.col("kind") == "vehicle") & F.col("element").rlike(_ELEMENT.format(tag="vehicle"))
     ) | ((F.col("kind") == "person") & F.col("element").rlike(_ELEMENT.format(tag="person")))
-    return both.where(complete).select(
-        "file",
-        "line_no",
-        "idx",
-        "kind",
-        "element",
-        F.col("m_step_upto").alias("step"),
-        F.col("m_open_upto.time").alias("time_text"),
-    )
+    return whole.unionByName(broken).where(complete)
 
 
 def trace_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -187,8 +205,9 @@ def trace_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 
 
 def _fields_text(elements: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    e = F.col("element")
-    return elements.select("file", *[_attr(e, f).alias(f) for f in fields], F.col("time_text").alias("time"))
+    a = _attributes(elements)
+    n, v = F.col("_names"), F.col("_values")
+    return a.select("file", *[_lookup(n, v, f).alias(f) for f in fields], F.col("time_text").alias("time"))
 
 
 def _fields_typed(elements: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -230,12 +249,12 @@ def trace_observations(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     ``place`` is the lane of a vehicle or the edge of a person.  One scan of the
     trace feeds both kinds.
     """
-    el = trace_elements(lines, block_lines)
-    e = F.col("element")
-    place = F.when(F.col("kind") == "vehicle", _attr(e, "lane")).otherwise(_attr(e, "edge"))
+    el = _attributes(trace_elements(lines, block_lines))
+    n, v = F.col("_names"), F.col("_values")
+    place = F.when(F.col("kind") == "vehicle", _lookup(n, v, "lane")).otherwise(_lookup(n, v, "edge"))
     cols = [F.col("kind"), F.col("file")]
     for f in ("id", "x", "y", "angle", "speed", "pos"):
-        c = decode_entities(_attr(e, f))
+        c = decode_entities(_lookup(n, v, f))
         cols.append(c.try_cast("double").alias(f) if f in NUMERIC_FIELDS else c.alias(f))
     cols.append(decode_entities(place).alias("place"))
     cols.append(decode_entities(F.col("time_text")).try_cast("double").alias("time"))
