@@ -200,7 +200,10 @@ def _expand(walked_piles, cols, prev_ok, self_ok) -> DataFrame:
     )
     one = pairs.select("*", F.explode(kinds).alias("e")).where(F.col("e").isNotNull())
     small = expand_rows(one.select(*cols(F.col("e.pt"), F.col("e.d")), F.col("e.k").alias("_k")), "_k")
-    big = piles.where(self_ok).select(*cols(F.col("tick"), F.col("d_self")), (F.col("n") - 1).alias("_k"))
+    # Tied to the pile size, the test stays above the aggregate instead of being
+    # pushed down to every raw row (which would also stop the shuffle being shared).
+    keep = F.when(F.col("n") - 1 > SPREAD_ABOVE, self_ok).otherwise(F.lit(False))
+    big = piles.where(keep).select(*cols(F.col("tick"), F.col("d_self")), (F.col("n") - 1).alias("_k"))
     return small.unionByName(spread_rows(big, "_k", SPREAD_ABOVE))
 
 
@@ -346,32 +349,35 @@ def vehicle_summary(
 ) -> DataFrame:
     """One audit row per id with a timed row.
 
-    ``(id, n_obs, first_tick, last_tick, n_gaps, n_jumps, n_stuck_spots)``.  Every
-    part is aggregated by id before the joins, so they join one row per id.
+    ``(id, n_obs, first_tick, last_tick, n_gaps, n_jumps, n_stuck_spots)``.  A single
+    walk over each id's distinct rows feeds every count: the walk is ordered by tick
+    first, so its neighbouring ticks are exactly the gap pairs, and copies count
+    n-1 repeats without being expanded.  Only the stuck spots need their own
+    aggregate (they key on the lane).
     """
-    base = (
-        with_tick(df.where(F.col("time").isNotNull()).select("id", "time"))
-        .groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("n_obs"),
-            F.min("tick").alias("first_tick"),
-            F.max("tick").alias("last_tick"),
-        )
-    )
-    gaps = time_gaps(df, step, block_seconds=block_seconds).groupBy("id").agg(F.count(F.lit(1)).alias("n_gaps"))
-    jumps = (
-        position_jumps(df, tolerance, block_seconds=block_seconds)
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("n_jumps"))
+    walked, _ = _step_pairs(df, False, block_seconds=block_seconds)
+    prev_ok, self_ok = _jump_filters(False, tolerance)
+    has_prev = F.col("p").isNotNull()
+    copies = F.col("n") - 1
+    gaps = F.when(has_prev & ((F.col("tick") - F.col("p.tick")) != step), 1).otherwise(0)
+    if step != 0:
+        gaps = gaps + copies
+    jumps = F.when(has_prev & prev_ok, 1).otherwise(0) + F.when(self_ok, copies).otherwise(0)
+    base = walked.groupBy("id").agg(
+        F.sum("n").alias("n_obs"),
+        F.min("tick").alias("first_tick"),
+        F.max("tick").alias("last_tick"),
+        F.sum(gaps).alias("n_gaps"),
+        F.sum(jumps).alias("n_jumps"),
     )
     stuck = stuck_spots(df, place, min_count).groupBy("id").agg(F.count(F.lit(1)).alias("n_stuck_spots"))
-    out = base.join(gaps, "id", "left").join(jumps, "id", "left").join(stuck, "id", "left")
+    out = base.join(stuck, base["id"].eqNullSafe(stuck["id"]), "left")
     return out.select(
-        "id",
+        base["id"],
         "n_obs",
         "first_tick",
         "last_tick",
-        F.coalesce("n_gaps", F.lit(0)).cast("long").alias("n_gaps"),
-        F.coalesce("n_jumps", F.lit(0)).cast("long").alias("n_jumps"),
+        F.col("n_gaps").cast("long").alias("n_gaps"),
+        F.col("n_jumps").cast("long").alias("n_jumps"),
         F.coalesce("n_stuck_spots", F.lit(0)).cast("long").alias("n_stuck_spots"),
     )
