@@ -125,7 +125,8 @@ def number_text(c: Column | str) -> Column:
 
 def strip_cr(text: Column | str) -> Column:
     """Drop exactly one trailing carriage return."""
-    return F.regexp_replace(_col(text), "\r\\z", "")
+    t = _col(text)
+    return F.when(t.endswith("\r"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
 def int_order(id_col: Column | str) -> Column:

@@ -45,7 +45,6 @@ _ATTR = r'([^\s=<>/"]+)\s*=\s*"([^"]*)"'
 _ELEMENT = r'^<{tag}(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*\s*/>'
 # A tag head that ends within its piece: a '>' outside quotes.
 _CLOSED = r'^<(?:[^">]|"[^"]*")*>'
-_TAG_NAME = r"^<(vehicle|person|timestep)(?=[\s/>]|$)"
 
 
 def _attr(text: Column, name: str) -> Column:
@@ -76,15 +75,28 @@ def decode_entities(c: Column) -> Column:
     return c
 
 
+# Characters that may follow a tag name: XML white space, '/', '>' (or the piece end).
+_AFTER_NAME = (" ", "\t", "\n", "\r", "\x0b", "\x0c", "/", ">", "")
+
+
+def _tag_is(piece: Column, name: str) -> Column:
+    after = F.substring(piece, len(name) + 2, 1)
+    return piece.startswith(f"<{name}") & after.isin(*_AFTER_NAME)
+
+
 def trace_pieces(lines: DataFrame) -> DataFrame:
     """Cut each line at every ``<``: ``(file, line_no, n_pieces, idx, piece, is_tag, kind, closed)``.
 
     ``kind`` is vehicle, person or timestep for those tags, '' for other tags and null
-    for continuation text.  Runs map side (no shuffle).
+    for continuation text.  Runs map side; the cut is a plain character split and
+    the tag names are prefix tests, so only the closing test uses a pattern.
     """
     text = strip_cr("text")
     extra = [c for c in lines.columns if c not in ("file", "line_no", "text")]
-    parts = lines.select("file", "line_no", *extra, F.split(text, "(?=<)").alias("parts"))
+    cut_at = F.split(text, "<", -1)
+    # Every part after the first began with the '<' the split removed.
+    pieces = F.transform(cut_at, lambda p, i: F.when(i == 0, p).otherwise(F.concat(F.lit("<"), p)))
+    parts = lines.select("file", "line_no", *extra, pieces.alias("parts"))
     cut = parts.select(
         "file",
         "line_no",
@@ -92,7 +104,14 @@ def trace_pieces(lines: DataFrame) -> DataFrame:
         F.size("parts").alias("n_pieces"),
         F.posexplode("parts").alias("idx", "piece"),
     )
-    is_tag = F.col("piece").startswith("<")
+    piece = F.col("piece")
+    is_tag = piece.startswith("<")
+    kind = (
+        F.when(_tag_is(piece, "vehicle"), "vehicle")
+        .when(_tag_is(piece, "person"), "person")
+        .when(_tag_is(piece, "timestep"), "timestep")
+        .when(is_tag, "")
+    )
     return cut.select(
         "file",
         "line_no",
@@ -101,8 +120,8 @@ def trace_pieces(lines: DataFrame) -> DataFrame:
         "idx",
         "piece",
         is_tag.alias("is_tag"),
-        F.when(is_tag, F.regexp_extract("piece", _TAG_NAME, 1)).alias("kind"),
-        F.when(is_tag, F.col("piece").rlike(_CLOSED)).alias("closed"),
+        kind.alias("kind"),
+        F.when(is_tag, piece.rlike(_CLOSED)).alias("closed"),
     )
 
 
