@@ -26,26 +26,26 @@ _BLOCK = "_blk"
 
 def _with_block(df: DataFrame, block: Column | str) -> tuple[DataFrame, str]:
     # The window on (key, block) adds the one shuffle it needs, or reuses the
-    # caller's partitioning when ``block`` names an existing column.
+    # caller's partitioning when ``block`` names an existing column.  The block is
+    # made non-nullable so that the join adds no not-null filter of its own, which
+    # would make the two uses of the window differ and stop the shuffle being shared.
     if isinstance(block, str):
         return df, block
-    return df.withColumn(_BLOCK, block), _BLOCK
+    return df.withColumn(_BLOCK, F.coalesce(block.cast("long"), F.lit(0).cast("long"))), _BLOCK
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    # Null-safe equality: a null key (say, a missing id) still finds its carry-in,
-    # and no isnotnull filter is inferred that would stop the shuffle being reused.
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"_c{k}"])
-        cond = c if cond is None else cond & c
-    return cond
+def _keyed(df: DataFrame, by: Sequence[str], null_safe: bool) -> tuple[DataFrame, list[str]]:
+    """Key columns for the scan: ``by`` itself, or a non-null struct per key column.
 
-
-def _carry_join(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = carry.select(*[F.col(k).alias(f"_c{k}") for k in keys], *[c for c in carry.columns if c not in keys])
-    out = local.join(renamed, _null_safe_on(local, renamed, keys), "left")
-    return out.drop(*[f"_c{k}" for k in keys])
+    A struct holding a null is itself non-null and equal to another such struct, so
+    null keys still join to their carry-in through a plain equi-join; the window,
+    the join and the shuffle then all use the same columns, and the large side is
+    shuffled only once even when the carry table is too big to broadcast.
+    """
+    if not null_safe:
+        return df, list(by)
+    names = [f"_k{i}" for i in range(len(by))]
+    return df.select("*", *[F.struct(F.col(c)).alias(n) for c, n in zip(by, names)]), names
 
 
 def running_max(
@@ -55,6 +55,7 @@ def running_max(
     values: Sequence[str],
     block: Column | str,
     suffix: str = "_upto",
+    null_safe: bool = True,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the max of each value over rows at or before this one.
 
@@ -62,11 +63,12 @@ def running_max(
     non-decreasing in that order (typically ``floor(position / width)``).  Values may
     be structs, which compare field by field with nulls lowest; nulls are skipped, so
     a running max of ``struct(position, payload)`` is a forward fill of the last
-    non-null payload.
+    non-null payload.  With ``null_safe=False`` the ``by`` columns must not be null,
+    and a caller partitioning on ``(by, block)`` is reused as is.
     """
-    by = list(by)
     shuffled, blk = _with_block(df, block)
-    keys = [*by, blk]
+    shuffled, kcols = _keyed(shuffled, by, null_safe)
+    keys = [*kcols, blk]
 
     ordered = Window.partitionBy(*keys).orderBy(*order)
     inside = ordered.rowsBetween(Window.unboundedPreceding, 0)
@@ -77,12 +79,14 @@ def running_max(
     )
     # The running value at a block's last row is the block's max.
     tails = local.where("_last").select(*keys, *[F.col(f"_loc_{v}").alias(f"_sum_{v}") for v in values])
-    before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*kcols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, *[F.max(f"_sum_{v}").over(before).alias(f"_in_{v}") for v in values])
 
-    out = _carry_join(local, carry, keys)
+    out = local.join(carry, keys, "left")
     filled = [F.greatest(F.col(f"_loc_{v}"), F.col(f"_in_{v}")).alias(f"{v}{suffix}") for v in values]
     drop = {"_last", *(f"_loc_{v}" for v in values), *(f"_in_{v}" for v in values)}
+    if null_safe:
+        drop.update(kcols)
     if not isinstance(block, str):
         drop.add(blk)
     return out.select(*[c for c in out.columns if c not in drop], *filled)
@@ -95,6 +99,7 @@ def with_previous(
     carry: Sequence[str],
     block: Column | str,
     prev: str = "prev",
+    null_safe: bool = True,
 ) -> DataFrame:
     """Add struct column ``prev``: the ``carry`` columns of the previous row.
 
@@ -103,9 +108,9 @@ def with_previous(
     must be a total order within a key (callers pre-aggregate exact ties), and
     ``block`` must be non-decreasing in it.
     """
-    by = list(by)
     shuffled, blk = _with_block(df, block)
-    keys = [*by, blk]
+    shuffled, kcols = _keyed(shuffled, by, null_safe)
+    keys = [*kcols, blk]
     payload = F.struct(*[F.col(c) for c in carry])
 
     inside = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
@@ -116,17 +121,17 @@ def with_previous(
     )
     # Each block's last row, read off the same window: no extra scan or aggregate.
     # The tail keeps every input column, so both uses of the window read the same
-    # columns and Spark reuses one shuffle for them.
+    # columns and Spark can reuse one shuffle for them.
     everything = F.struct(*[F.col(c) for c in df.columns])
     tails = local.where("_last").select(*keys, everything.alias("_all"))
-    before = Window.partitionBy(*by).orderBy(blk)
+    before = Window.partitionBy(*kcols).orderBy(blk)
     carry_in = tails.select(*keys, F.lag("_all").over(before).alias("_in_all")).select(
         *keys, F.when(F.col("_in_all").isNotNull(), F.struct(*[F.col(f"_in_all.{c}").alias(c) for c in carry])).alias("_in")
     )
 
-    out = _carry_join(local, carry_in, keys)
+    out = local.join(carry_in, keys, "left")
     out = out.withColumn(prev, F.coalesce(F.col("_lag"), F.col("_in")))
-    out = out.drop("_lag", "_in", "_last")
+    out = out.drop("_lag", "_in", "_last", *(kcols if null_safe else []))
     return out if isinstance(block, str) else out.drop(blk)
 
 

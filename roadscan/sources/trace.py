@@ -132,9 +132,15 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
     work runs after the shuffle, spread over tasks even when the input arrives in
     few splits, and the scan's window needs no second shuffle.
     """
+    # Non-null key columns (a struct is never null; the block is coalesced) keep the
+    # join inside the scan from adding filters that would split the shared shuffle.
     blocked = lines.select(
-        "file", "line_no", "text", F.floor(F.col("line_no") / block_lines).alias("_lb")
-    ).repartition("file", "_lb")
+        "file",
+        "line_no",
+        "text",
+        F.struct("file").alias("_fk"),
+        F.coalesce(F.floor(F.col("line_no") / block_lines), F.lit(0).cast("long")).alias("_lb"),
+    ).repartition("_fk", "_lb")
     p = trace_pieces(blocked)
     # Indentation before a tag carries nothing (a broken element's continuation must
     # close it before the next '<'), so it is dropped before the shuffle.  Blank lines
@@ -145,6 +151,7 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
     pos = [F.col("line_no"), F.col("idx")]
     p = p.select(
         "file",
+        "_fk",
         "line_no",
         "_lb",
         "idx",
@@ -157,11 +164,12 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
     )
     return running_max(
         p,
-        ["file"],
+        ["_fk"],
         ["line_no", "idx"],
         ["m_head", "m_step", "m_open"],
         "_lb",
-    )
+        null_safe=False,
+    ).drop("_fk")
 
 
 def _elements(marked: DataFrame) -> DataFrame:
