@@ -298,6 +298,22 @@ def lane_jump_counts(
     return out.select(place, "n_jumps", "n_obs")
 
 
+def gap_length_histogram(df: DataFrame, step: int = GAP_STEP, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Gaps by length: ``(gap_s, n_gaps, n_vehicles)`` with ``gap_s = tick - prev_tick``.
+
+    Separates repeated ticks (0, from copies and sub-second sampling), short runs of
+    missing samples and long outages.  Vehicles are counted exactly, by grouping on
+    (length, id) before counting, so no id set is gathered in one place.
+    """
+    gaps = time_gaps(df, step, block_seconds=block_seconds).select(
+        (F.col("tick") - F.col("prev_tick")).alias("gap_s"), "id"
+    )
+    per_vehicle = gaps.groupBy("gap_s", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_vehicle.groupBy("gap_s").agg(
+        F.sum("n").cast("long").alias("n_gaps"), F.count(F.lit(1)).alias("n_vehicles")
+    )
+
+
 def duplicate_samples(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Each (id, tick) held by two or more rows: ``(id, tick, n_rows, n_versions)``.
 

@@ -123,6 +123,11 @@ def duplicate_samples(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_samples(_vehicles(spark, folder))
 
 
+def gap_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle gaps counted by their length in seconds."""
+    return audits.gap_length_histogram(_vehicles(spark, folder))
+
+
 def step_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of per-step distance."""
     return audits.step_distance_quantiles(_vehicles(spark, folder))
@@ -280,6 +285,11 @@ def trace_persons_text(spark: SparkSession, folder: str) -> DataFrame:
     return trace.trace_persons_text(_trace_lines(spark, folder))
 
 
+def trace_bad_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine: trace elements that are cut off or malformed."""
+    return trace.trace_bad_elements(_trace_lines(spark, folder))
+
+
 def trace_lane_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle observations per lane, straight from the raw traces."""
     return audits.counts_by(trace_vehicles(spark, folder), "lane")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadscan.operators import audits
 from roadscan.plans.reports import write_report
 from roadscan.sources import csvlines, trace
-from roadscan.sources.files import read_observations, write_observations
+from roadscan.sources.files import read_observations, write_observations_by_kind
 
 
 def _save(df: DataFrame, path: str, mode: str) -> DataFrame:
@@ -60,19 +60,28 @@ def jumps_job(
     return _csv_job(lines, out, mode, lambda r: audits.position_jumps(r, tolerance), "jumps")
 
 
-def trace_to_csv(lines: DataFrame, out: str, mode: str = "overwrite", block_lines: int = trace.BLOCK_LINES) -> DataFrame:
+def trace_to_csv(
+    lines: DataFrame,
+    out: str,
+    mode: str = "overwrite",
+    block_lines: int = trace.BLOCK_LINES,
+    keep_table: bool = True,
+) -> DataFrame:
     """Convert trace lines into vehicle and person tables and write both as CSV.
 
-    The trace is parsed once into ``<out>/observations`` (Parquet, with ``kind`` and
-    ``file``); ``<out>/vehicle`` and ``<out>/person`` then hold the headerless CSV
-    ``id,x,y,angle,speed,pos,<lane|edge>,time``.  Returns the observations table.
+    ``<out>/csv/kind=vehicle`` and ``<out>/csv/kind=person`` hold the headerless CSV
+    ``id,x,y,angle,speed,pos,<lane|edge>,time``, written in one pass.  With
+    ``keep_table`` the parsed rows are first saved as ``<out>/observations``
+    (Parquet, with ``kind`` and ``file``) and returned; otherwise the trace is parsed
+    straight into the CSV and the vehicle CSV is returned, read back.
     """
-    obs = _save(trace.trace_observations(lines, block_lines), f"{out}/observations", mode)
-    for kind, place in (("vehicle", "lane"), ("person", "edge")):
-        write_observations(
-            obs.where(F.col("kind") == kind).withColumnRenamed("place", place), f"{out}/{kind}", mode, kind
-        )
-    return obs
+    parsed = trace.trace_observations(lines, block_lines)
+    if keep_table:
+        parsed = _save(parsed, f"{out}/observations", mode)
+    write_observations_by_kind(parsed, f"{out}/csv", mode)
+    if keep_table:
+        return parsed
+    return read_observations(lines.sparkSession, f"{out}/csv/kind=vehicle", "vehicle")
 
 
 def audit_reports(vehicles: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
@@ -100,6 +109,5 @@ def audit_reports(vehicles: DataFrame, out: str, mode: str = "overwrite") -> Dat
 
 def trace_audit(lines: DataFrame, out: str, mode: str = "overwrite", block_lines: int = trace.BLOCK_LINES) -> DataFrame:
     """The whole chain: traces to CSV, then the four reports from the vehicle CSV."""
-    trace_to_csv(lines, out, mode, block_lines)
-    vehicles = read_observations(lines.sparkSession, f"{out}/vehicle", "vehicle")
+    vehicles = trace_to_csv(lines, out, mode, block_lines, keep_table=False)
     return audit_reports(vehicles, f"{out}/reports", mode)

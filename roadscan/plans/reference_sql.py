@@ -87,6 +87,10 @@ o AS (SELECT lane, count(*)::BIGINT AS n_obs FROM vehicle_obs GROUP BY lane)
 SELECT j.lane, j.n_jumps, o.n_obs FROM j LEFT JOIN o ON j.lane IS NOT DISTINCT FROM o.lane"""
 )
 
+GAP_LENGTH_HISTOGRAM = f"""
+SELECT tick - prev_tick AS gap_s, count(*)::BIGINT AS n_gaps, count(DISTINCT id)::BIGINT AS n_vehicles
+FROM ({TIME_GAPS}) GROUP BY tick - prev_tick"""
+
 DUPLICATE_SAMPLES = """
 WITH t AS (SELECT *, trunc(time)::BIGINT AS tick FROM vehicle_obs WHERE time IS NOT NULL),
 v AS (SELECT id, tick, count(*) AS n FROM t

@@ -47,6 +47,17 @@ def write_observations(df: DataFrame, path: str, mode: str = "error", kind: str
     df.select(*FIELDS[kind]).write.mode(mode).options(**_CSV).csv(path)
 
 
+def write_observations_by_kind(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write mixed vehicle/person rows as CSV, one folder per kind, in one pass.
+
+    ``df`` has ``kind, id, x, y, angle, speed, pos, place, time``; the vehicle rows
+    land in ``<path>/kind=vehicle`` and the person rows in ``<path>/kind=person``,
+    each as headerless ``id,x,y,angle,speed,pos,<lane|edge>,time``.
+    """
+    cols = ["kind", "id", "x", "y", "angle", "speed", "pos", "place", "time"]
+    df.select(*cols).write.mode(mode).partitionBy("kind").options(**_CSV).csv(path)
+
+
 def read_observations(
     spark: SparkSession, path: str, kind: str = "vehicle", mode: str = "FAILFAST", multi_line: bool = False
 ) -> DataFrame:

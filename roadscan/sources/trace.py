@@ -215,10 +215,13 @@ def _elements(marked: DataFrame) -> DataFrame:
         F.col("h.step").alias("step"),
         F.col("h.time_text").alias("time_text"),
     )
-    complete = (
+    return whole.unionByName(broken).withColumn("complete", _complete())
+
+
+def _complete() -> Column:
+    return (
         (F.col("kind") == "vehicle") & F.col("element").rlike(_ELEMENT.format(tag="vehicle"))
     ) | ((F.col("kind") == "person") & F.col("element").rlike(_ELEMENT.format(tag="person")))
-    return whole.unionByName(broken).where(complete)
 
 
 def trace_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -228,7 +231,19 @@ def trace_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     position struct of the last timestep tag before the element (null before the
     first) and ``time_text`` the time attribute of the last opening timestep tag.
     """
-    return _elements(_marked(lines, block_lines))
+    return _elements(_marked(lines, block_lines)).where("complete").drop("complete")
+
+
+def trace_bad_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Vehicle and person elements that are not complete: ``(file, line_no, kind, text)``.
+
+    Cut off at the end of a file, not self-closing, or with a malformed attribute;
+    ``line_no`` is the line the element starts on and ``text`` its text as read
+    (line breaks inside it kept).  Complements the converted rows the way the CSV
+    quarantine complements valid lines.
+    """
+    el = _elements(_marked(lines, block_lines))
+    return el.where(~F.col("complete")).select("file", "line_no", "kind", F.col("element").alias("text"))
 
 
 def _fields_text(elements: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -295,7 +310,7 @@ def trace_timesteps(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     tag and the next timestep tag in the file; the preamble row has a null time.
     """
     marked = _marked(lines, block_lines)
-    elements = _elements(marked)
+    elements = _elements(marked).where("complete")
     counts = elements.groupBy(
         "file", F.col("step.line_no").alias("s_line"), F.col("step.idx").alias("s_idx")
     ).agg(

@@ -27,6 +27,7 @@ CASES = {
     "jumps_across_gaps": (catalog.jumps_across_gaps, sql.JUMPS_ACROSS_GAPS),
     "lane_jump_counts": (catalog.lane_jump_counts, sql.LANE_JUMP_COUNTS),
     "duplicate_samples": (catalog.duplicate_samples, sql.DUPLICATE_SAMPLES),
+    "gap_length_histogram": (catalog.gap_length_histogram, sql.GAP_LENGTH_HISTOGRAM),
     "vehicle_audit_summary": (catalog.vehicle_audit_summary, sql.VEHICLE_AUDIT_SUMMARY),
     "vehicle_audit_reports": (catalog.vehicle_audit_reports, sql.VEHICLE_AUDIT_REPORTS),
     "report_lanes": (catalog.report_lanes, sql.REPORT_LANES),

@@ -158,8 +158,31 @@ def test_matches_brute_force(spark, data_root, scale, block):
     assert Counter(map(tuple, steps)) == Counter(map(tuple, exp_steps))
 
 
+def test_bad_elements_are_the_incomplete_ones(spark):
+    lines = _lines(spark, {"odd.xml": ODD})
+    bad = trace.trace_bad_elements(lines, 2).collect()
+    assert [(r.line_no, r.kind, r.text.strip()) for r in bad] == [(15, "vehicle", '<vehicle id="5" x="1.5" y="2.5" angle="0" spe')]
+
+
 def test_observations_hold_both_kinds(spark):
     lines = _lines(spark, {"t.xml": BASIC})
     obs = trace.trace_observations(lines).collect()
     assert Counter(r.kind for r in obs) == Counter({"vehicle": 3, "person": 1})
     assert {r.place for r in obs} == {"e1_0", ":j1_0_0", "e7"}
+
+
+def test_trace_audit_chain_matches_direct_audits(spark, sf0001, scratch):
+    from roadscan.operators import audits
+    from roadscan.plans import jobs
+
+    lines = read_table(spark, sf0001, "trace_lines")
+    got = {r.report: r.n_lines for r in jobs.trace_audit(lines, os.path.join(scratch, "a")).collect()}
+    v = trace.trace_vehicles(lines)
+    assert got == {
+        "lanes": audits.counts_by(v, "lane").count(),
+        "stuck": audits.stuck_spots(v).count(),
+        "gaps": audits.time_gaps(v).count(),
+        "jumps": audits.position_jumps(v).count(),
+    }
+    back = spark.read.text(os.path.join(scratch, "a", "csv", "kind=person")).count()
+    assert back == trace.trace_persons(lines).count()
