@@ -41,6 +41,8 @@ JUMP_TOLERANCE = 10.0
 BLOCK_SECONDS = 600
 # Groups of more copies than this expand over several tasks.
 SPREAD_ABOVE = 1 << 20
+# A vehicle's tick block with more distinct rows than this is walked per second.
+HOT_BLOCK_ROWS = 4_000_000
 
 
 def with_tick(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -136,6 +138,28 @@ def time_gaps(
     return out
 
 
+def _tick_blocks(distinct: DataFrame, block_seconds: int) -> DataFrame:
+    """Add ``_tb``, the walk block of each distinct row: its tick block, or its own
+    second when that block is hot.
+
+    Blocks are named by their first tick, so they stay in walk order.  A vehicle
+    holding a large share of the data within one block (an id reused by many runs,
+    say) has that block cut into one-second blocks.  The hot-block table has at most
+    (distinct rows / HOT_BLOCK_ROWS) entries, a bound that makes broadcasting it safe.
+    """
+    coarse = F.floor(F.col("tick") / block_seconds) * block_seconds
+    keyed = distinct.withColumn("_coarse", coarse)
+    hot = (
+        keyed.groupBy("id", "_coarse")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > HOT_BLOCK_ROWS)
+        .select("id", "_coarse", F.lit(True).alias("_hot"))
+    )
+    marked = keyed.join(F.broadcast(hot), ["id", "_coarse"], "left")
+    block = F.when(F.col("_hot"), F.col("tick")).otherwise(F.col("_coarse"))
+    return marked.withColumn("_tb", F.coalesce(block, F.lit(0).cast("long"))).drop("_coarse", "_hot")
+
+
 def _step_pairs(
     df: DataFrame,
     compat: bool,
@@ -165,8 +189,8 @@ def _step_pairs(
     order = ["tick", "time", "x", "y", "speed", *extra]
     distinct = rows.groupBy("id", *order).agg(F.count(F.lit(1)).alias("n"))
     walked = with_previous(
-        distinct, ["id"], order, ["tick", "x", "y"], F.floor(F.col("tick") / block_seconds), prev="p"
-    )
+        _tick_blocks(distinct, block_seconds), ["id"], order, ["tick", "x", "y"], "_tb", prev="p"
+    ).drop("_tb")
     capped = not compat
     walked = walked.select(
         "*",
