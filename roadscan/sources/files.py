@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadscan.sources.csvlines import FIELDS, observation_schema
 
@@ -59,14 +60,23 @@ def write_observations_by_kind(df: DataFrame, path: str, mode: str = "error") ->
 
 
 def read_observations(
-    spark: SparkSession, path: str, kind: str = "vehicle", mode: str = "FAILFAST", multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    kind: str = "vehicle",
+    mode: str = "FAILFAST",
+    multi_line: bool = False,
+    raw: bool = False,
 ) -> DataFrame:
     """Read a folder of observation CSV with the fixed 8-field schema (no inference).
 
-    Files stay splittable unless ``multi_line`` is set, which is only needed when a
-    quoted value holds a line break.
+    With ``raw`` every field is read as the text written (``6.10`` stays ``6.10``),
+    for text-exact keys and lossless rewriting.  Files stay splittable unless
+    ``multi_line`` is set, which is only needed when a quoted value holds a line break.
     """
-    reader = spark.read.schema(observation_schema(kind)).options(**_CSV).option("mode", mode)
+    schema = observation_schema(kind)
+    if raw:
+        schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    reader = spark.read.schema(schema).options(**_CSV).option("mode", mode)
     return reader.option("multiLine", "true" if multi_line else "false").csv(path)
 
 

@@ -339,3 +339,60 @@ def trace_timesteps(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
         F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
         F.coalesce("n_persons", F.lit(0)).cast("long").alias("n_persons"),
     )
+
+
+# Record separator for reading raw trace files one timestep at a time.
+TIMESTEP_SEPARATOR = "<timestep "
+_ELEMENTS = r'<(?:vehicle|person)(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*\s*/>'
+
+
+def read_trace_files(spark, path: str) -> DataFrame:
+    """Raw XML trace files as one row per timestep: ``(file, time, opening, body)``.
+
+    Files are read with ``<timestep `` as the record separator, so the scan splits
+    like any text file and needs no shuffle (gzip files are read whole, as always).
+    The text before a file's first timestep is a row with null ``time``; ``opening``
+    is false for a self-closing ``<timestep .../>``; ``body`` is the text after the
+    tag, up to the next timestep.
+    """
+    raw = spark.read.option("lineSep", TIMESTEP_SEPARATOR).text(path)
+    rec = raw.select(F.input_file_name().alias("file"), F.col("value").alias("rec"))
+    # A timestep record starts with the rest of its tag: text up to a '>' with no '<'.
+    head = F.regexp_extract("rec", r'^((?:[^"<>]|"[^"]*")*>)', 1)
+    is_step = F.length(head) > 0
+    return rec.select(
+        "file",
+        F.when(is_step, decode_entities(_attr(head, "time")).try_cast("double")).alias("time"),
+        F.when(is_step, ~head.rlike(r"/\s*>$")).alias("opening"),
+        F.when(is_step, F.substring("rec", F.length(head) + 1, 1 << 30)).otherwise(F.col("rec")).alias("body"),
+    )
+
+
+def trace_file_elements(steps: DataFrame) -> DataFrame:
+    """Complete elements of ``read_trace_files`` rows: ``(file, kind, element, time_text)``.
+
+    Elements take the time of their timestep.  Elements following a self-closing
+    timestep, which in a well-formed trace do not occur, get a null time here,
+    because records carry no order to find the previous opening timestep; the lines
+    table path (``trace_vehicles``) resolves them exactly.
+    """
+    el = steps.select(
+        "file",
+        F.when(F.col("opening"), F.col("time").cast("string")).alias("time_num"),
+        F.explode(F.regexp_extract_all("body", F.lit(_ELEMENTS), 0)).alias("element"),
+    )
+    kind = F.when(F.col("element").startswith("<vehicle"), "vehicle").otherwise("person")
+    return el.select("file", kind.alias("kind"), "element", F.col("time_num").alias("time_text"))
+
+
+def file_vehicles(spark, path: str) -> DataFrame:
+    """Typed vehicle rows straight from raw trace files (see ``read_trace_files``)."""
+    el = trace_file_elements(read_trace_files(spark, path))
+    return _fields_typed(el.where(F.col("kind") == "vehicle"), VEHICLE_FIELDS)
+
+
+def file_persons(spark, path: str) -> DataFrame:
+    """Typed person rows straight from raw trace files (see ``read_trace_files``)."""
+    el = trace_file_elements(read_trace_files(spark, path))
+    return _fields_typed(el.where(F.col("kind") == "person"), PERSON_FIELDS)
+

@@ -186,3 +186,31 @@ def test_trace_audit_chain_matches_direct_audits(spark, sf0001, scratch):
     }
     back = spark.read.text(os.path.join(scratch, "a", "csv", "kind=person")).count()
     assert back == trace.trace_persons(lines).count()
+
+
+def test_raw_trace_files(spark, scratch):
+    folder = os.path.join(scratch, "traces")
+    os.makedirs(folder)
+    for name, text in {"odd.xml": ODD, "t.xml": BASIC}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    from_files = trace.file_vehicles(spark, folder).withColumn("file", F.regexp_extract("file", r"([^/]+)$", 1))
+    from_lines = trace.trace_vehicles(_lines(spark, {"odd.xml": ODD, "t.xml": BASIC}))
+    got = bag(from_files.collect())
+    expected = bag(from_lines.collect())
+    # The element after the self-closing timestep has no time when read as records.
+    expected[("odd.xml", "4", 1.4, 2.4, 0.0, 1.0, 0.0, "e4", 6.0)] -= 1
+    expected[("odd.xml", "4", 1.4, 2.4, 0.0, 1.0, 0.0, "e4", None)] += 1
+    assert got == +expected
+    steps = trace.read_trace_files(spark, folder).where(F.col("time").isNotNull()).count()
+    assert steps == 4 + 4
+
+
+def test_raw_csv_read_keeps_text(spark, scratch):
+    from roadscan.sources.files import read_observations
+
+    path = os.path.join(scratch, "v.csv")
+    with open(path, "w") as fh:
+        fh.write("7,6.10,49.6,1,2,3,e1_0,5.50\n")
+    (r,) = read_observations(spark, path, raw=True).collect()
+    assert (r.x, r.time) == ("6.10", "5.50")
