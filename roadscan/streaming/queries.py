@@ -13,8 +13,9 @@ replaced if the batch is replayed), so a replay never adds rows twice.
 * ``time_gaps`` / ``position_jumps`` - per-vehicle state (``applyInPandasWithState``)
   emitting signed changes, so late rows correct earlier output.
 
-``run_*`` helpers start a stream with ``availableNow`` (process what is there, then
-stop) and ``read_*`` helpers read the final result from the sink.
+Each stream function runs with the ``availableNow`` trigger (process what has
+arrived, then stop; run it again to pick up new files), and the ``read_*``
+functions read the current result from the sink.
 """
 
 from __future__ import annotations
@@ -133,11 +134,15 @@ def read_stuck_spots(spark: SparkSession, out: str, place: str = "lane") -> Data
     )
 
 
-def time_gaps(obs: DataFrame, out: str, checkpoint: str, step: int = 1) -> None:
-    """Per-vehicle tick state; each batch writes the signed changes of the gap multiset."""
+def time_gaps(obs: DataFrame, out: str, checkpoint: str, step: int = 1, horizon: int | None = None) -> None:
+    """Per-vehicle tick state; each batch writes the signed changes of the gap multiset.
+
+    ``horizon`` (simulation seconds) bounds each vehicle's state; see
+    ``roadscan.streaming.state``.
+    """
     rows = obs.where(F.col("time").isNotNull()).select("id", tick("time").alias("tick"))
     changes = rows.groupBy("id").applyInPandasWithState(
-        st.gaps_update(step), st.GAP_OUTPUT, st.GAP_STATE, "append", GroupStateTimeout.NoTimeout
+        st.gaps_update(step, horizon), st.GAP_OUTPUT, st.GAP_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run(changes, _per_batch(out), checkpoint)
 
@@ -148,8 +153,14 @@ def read_time_gaps(spark: SparkSession, out: str) -> DataFrame:
     return replicate_rows(net, "_k")
 
 
-def position_jumps(obs: DataFrame, out: str, checkpoint: str, tolerance: float = 10.0) -> None:
-    """Per-vehicle row state; each batch writes the signed changes of the jump multiset."""
+def position_jumps(
+    obs: DataFrame, out: str, checkpoint: str, tolerance: float = 10.0, horizon: int | None = None
+) -> None:
+    """Per-vehicle row state; each batch writes the signed changes of the jump multiset.
+
+    ``horizon`` (simulation seconds) bounds each vehicle's state; see
+    ``roadscan.streaming.state``.
+    """
     rows = obs.where(F.col("time").isNotNull()).select(
         "id",
         tick("time").alias("tick"),
@@ -162,7 +173,7 @@ def position_jumps(obs: DataFrame, out: str, checkpoint: str, tolerance: float =
         F.coalesce("speed", F.lit(0.0)).alias("speed"),
     )
     changes = rows.groupBy("id").applyInPandasWithState(
-        st.jumps_update(tolerance), st.JUMP_OUTPUT, st.JUMP_STATE, "append", GroupStateTimeout.NoTimeout
+        st.jumps_update(tolerance, horizon), st.JUMP_OUTPUT, st.JUMP_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run(changes, _per_batch(out), checkpoint)
 
@@ -211,15 +222,24 @@ def stream_stuck_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return read_stuck_spots(spark, f"{base}/out")
 
 
+# Simulation seconds of each track kept as streaming state by the named queries:
+# rows may arrive this late and still be placed exactly.
+TRACK_HORIZON = 7200
+
+
 def stream_time_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Time gaps over streamed vehicle_obs, corrected for late rows; returns the final gaps."""
     base = fresh_path(spark, "stream_time_gaps")
-    time_gaps(read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint")
+    time_gaps(
+        read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint", horizon=TRACK_HORIZON
+    )
     return read_time_gaps(spark, f"{base}/out")
 
 
 def stream_position_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Position jumps over streamed vehicle_obs, corrected for late rows; returns the final jumps."""
     base = fresh_path(spark, "stream_position_jumps")
-    position_jumps(read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint")
+    position_jumps(
+        read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint", horizon=TRACK_HORIZON
+    )
     return read_position_jumps(spark, f"{base}/out")

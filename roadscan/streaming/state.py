@@ -10,6 +10,13 @@ store, so a restart resumes from the last committed batch.
 
 These functions run inside ``applyInPandasWithState`` (Arrow batches, one call per
 vehicle per micro-batch); the heavy lifting is vectorised numpy.
+
+``horizon`` bounds the state: after each batch a vehicle keeps only rows whose tick
+is within ``horizon`` seconds of its newest tick, plus the last older row as the
+predecessor of the first kept one.  Pairs among dropped rows were already emitted
+and never change again, so results stay exact for rows arriving at most
+``horizon`` seconds late (by simulation time); with ``horizon=None`` the whole
+track is kept and any lateness is exact.
 """
 
 from __future__ import annotations
@@ -52,7 +59,16 @@ def _gap_pairs(ticks: np.ndarray, counts: np.ndarray, step: int) -> pd.DataFrame
     return out.groupby(["prev_tick", "tick"], as_index=False)["c"].sum()
 
 
-def gaps_update(step: int):
+def _keep_recent(rows: pd.DataFrame, horizon: int | None) -> pd.DataFrame:
+    """Rows (sorted by tick) within ``horizon`` of the newest tick, plus one anchor."""
+    if horizon is None or rows.empty:
+        return rows
+    ticks = rows["tick"].to_numpy()
+    first = int(np.searchsorted(ticks, ticks.max() - horizon, side="left"))
+    return rows.iloc[max(first - 1, 0):]
+
+
+def gaps_update(step: int, horizon: int | None = None):
     """The ``applyInPandasWithState`` function of the streaming gap audit."""
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -67,7 +83,8 @@ def gaps_update(step: int):
         merged = pd.concat([old, add]).groupby("tick", as_index=False)["n"].sum().sort_values("tick")
         before = _gap_pairs(old["tick"].to_numpy(), old["n"].to_numpy(), step)
         after = _gap_pairs(merged["tick"].to_numpy(), merged["n"].to_numpy(), step)
-        state.update((merged["tick"].tolist(), merged["n"].tolist()))
+        kept = _keep_recent(merged, horizon)
+        state.update((kept["tick"].tolist(), kept["n"].tolist()))
         out = _diff(before, after, ["prev_tick", "tick"])
         out.insert(0, "id", vid)
         yield out[["id", "prev_tick", "tick", "delta"]]
@@ -113,7 +130,7 @@ def _sorted(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(["tick", "time", "xn", "x", "yn", "y", "sn", "speed"], na_position="last", kind="stable")
 
 
-def jumps_update(tolerance: float):
+def jumps_update(tolerance: float, horizon: int | None = None):
     """The ``applyInPandasWithState`` function of the streaming jump audit."""
     keys = [c for c in JUMP_COLUMNS if c != "n"]
 
@@ -132,7 +149,8 @@ def jumps_update(tolerance: float):
         merged = _sorted(merged)
         before = _jumps(_sorted(old.astype({"xn": bool, "yn": bool, "sn": bool})), tolerance)
         after = _jumps(merged, tolerance)
-        state.update(tuple(merged[c].tolist() for c in JUMP_COLUMNS))
+        kept = _keep_recent(merged, horizon)
+        state.update(tuple(kept[c].tolist() for c in JUMP_COLUMNS))
         out = _diff(before, after, ["tick", "distance_m", "speed"])
         out.insert(0, "id", vid)
         yield out[["id", "tick", "distance_m", "speed", "delta"]]

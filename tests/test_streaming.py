@@ -99,3 +99,16 @@ def test_stream_ingest(spark, data_root, scratch):
     assert bag(got.collect()) == bag(csvlines.observation_rows(table, "vehicle").collect())
     bad = spark.read.parquet(os.path.join(out, "bad_lines")).drop("batch")
     assert bag(bad.collect()) == bag(csvlines.bad_lines(table, "vehicle").collect())
+
+
+def test_bounded_state_is_exact_within_horizon(spark, vehicles_pdf, scratch):
+    src = os.path.join(scratch, "in")
+    _split(vehicles_pdf, src, 6)
+    batch = _batch(spark, vehicles_pdf)
+    # Rows here arrive at most a few hundred simulated seconds late.
+    out, ck = os.path.join(scratch, "g"), os.path.join(scratch, "gck")
+    sq.time_gaps(sq.read_stream(spark, src), out, ck, horizon=1000)
+    assert bag(sq.read_time_gaps(spark, out).collect()) == bag(audits.time_gaps(batch).collect())
+    out, ck = os.path.join(scratch, "j"), os.path.join(scratch, "jck")
+    sq.position_jumps(sq.read_stream(spark, src), out, ck, horizon=1000)
+    assert bag(sq.read_position_jumps(spark, out).collect(), 6) == bag(audits.position_jumps(batch).collect(), 6)
