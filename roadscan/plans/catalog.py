@@ -14,14 +14,13 @@ under the session's ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadscan.operators import audits
 from roadscan.plans import jobs
-from roadscan.plans.reports import report_lines, write_report
+from roadscan.plans.reports import write_report
 from roadscan.plans.workspace import fresh_path
 from roadscan.sources import csvlines, trace
-from roadscan.sources.files import read_table, write_observations, write_text
+from roadscan.sources.files import read_table, write_observations
 
 
 def _vehicles(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ to replace earlier output, ``overwrite`` replaces it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadscan.sources.csvlines import FIELDS, observation_schema
