@@ -108,6 +108,12 @@ def audit_reports(vehicles: DataFrame, out: str, mode: str = "overwrite") -> Dat
 
 
 def trace_audit(lines: DataFrame, out: str, mode: str = "overwrite", block_lines: int = trace.BLOCK_LINES) -> DataFrame:
-    """The whole chain: traces to CSV, then the four reports from the vehicle CSV."""
-    vehicles = trace_to_csv(lines, out, mode, block_lines, keep_table=False)
+    """The whole chain: traces to CSV, then the four reports of the vehicle rows.
+
+    The trace is parsed once into ``<out>/observations``; the CSV folders and the
+    four audits all read that table (columnar and pruned), so no text is parsed
+    twice.  The CSV round trip is lossless, so the audits see the rows the CSV holds.
+    """
+    obs = trace_to_csv(lines, out, mode, block_lines, keep_table=True)
+    vehicles = obs.where(F.col("kind") == "vehicle").withColumnRenamed("place", "lane")
     return audit_reports(vehicles, f"{out}/reports", mode)
