@@ -79,3 +79,12 @@ def test_lane_count_job_writes_report_and_quarantine(spark, scratch):
     assert [r.line_no for r in spark.read.parquet(os.path.join(out, "bad_lines")).collect()] == [1]
     again = jobs.lane_count_job(lines, out)
     assert again.count() == 2
+
+
+def test_compat_reports_print_integer_ids_and_float_values(spark):
+    rows = [("007", 6.1, 49.6, 13.89, "a", 0.0), ("007", 6.102, 49.6, 13.89, "a", 1.0), ("007", 6.104, 49.6, 13.89, "a", 4.0)]
+    v = vehicles(spark, rows)
+    gaps = [r.line for r in report_lines(audits.time_gaps(v, compat=True), "gaps_compat").collect()]
+    assert gaps == ["id: 7 1-4"]
+    jumps = sorted(r.line for r in report_lines(audits.position_jumps(v, compat=True), "jumps_compat").collect())
+    assert jumps[0].startswith("7 - 1 d: 144.1") and jumps[0].endswith(" s: 13.890000343322754")
