@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadscan.llm import mixing, quality, secrets, sharding
+from roadscan.llm import jaccard, mixing, phrases, quality, secrets, sharding
 from roadscan.plans.workspace import fresh_path, materialize
 from roadscan.sources.files import read_table
 
@@ -17,6 +17,18 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.summary(found)
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and whether it is contaminated."""
+    index = phrases.build_index(read_table(spark, folder, "documents"))
+    index = materialize(index, fresh_path(spark, "phrase-index"))
+    return phrases.summary(phrases.search(index, read_table(spark, folder, "benchmark")))
+
+
+def shingle_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal texts that every document belongs to."""
+    return jaccard.link_documents(read_table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     docs = read_table(spark, folder, "documents")
