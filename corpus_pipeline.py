@@ -1,4 +1,4 @@
-"""A training corpus in stages: quality rules, mixing and sharding.
+"""A training corpus in stages: quality rules, near-duplicates, benchmark passages, mixing, sharding.
 
 ``STAGES`` lists ``(name, function)``; each function takes ``(spark, docs, folder)``
 and returns the documents for the next stage.  ``run`` applies them to the
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadscan.llm import mixing, quality, sharding
+from roadscan.llm import jaccard, mixing, phrases, quality, sharding
 from roadscan.plans.workspace import fresh_path, materialize
 from roadscan.sources.files import read_table
 
@@ -22,6 +22,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
+def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-equal texts."""
+    return jaccard.keep_first(docs)
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that are not contaminated with benchmark passages."""
+    index = materialize(phrases.build_index(docs), fresh_path(spark, "phrase-index"))
+    found = phrases.summary(phrases.search(index, read_table(spark, folder, "benchmark")))
+    bad = found.where("contaminated").select(F.col("doc_id").alias("bad_id"))
+    return docs.join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents repeated or left out so that sources meet their target weights."""
     return mixing.mix(docs)
@@ -34,6 +47,8 @@ def place(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good),
+    ("n-gram Jaccard join", keep_distinct),
+    ("benchmark decontamination", drop_benchmark),
     ("mixing sources to target weights", mix_sources),
     ("sharding", place),
 ]
