@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadscan.llm import jaccard, mixing, phrases, quality, secrets, sharding
+from roadscan.llm import classifier, jaccard, mixing, phrases, quality, secrets, sharding, substrings, tokenfiles
 from roadscan.plans.workspace import fresh_path, materialize
 from roadscan.sources.files import read_table
 
@@ -51,3 +51,22 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document from its most similar labelled documents."""
+    docs = read_table(spark, folder, "documents")
+    return classifier.score(docs, classifier.fit(docs, read_table(spark, folder, "labels")))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to coded files, and read back their place and checksum."""
+    path = fresh_path(spark, "tokens")
+    tokenfiles.write(read_table(spark, folder, "documents"), path, tokenfiles.default_tokenizer())
+    return tokenfiles.read(spark.read.parquet(path)).drop("ids")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings that earlier documents have."""
+    left = substrings.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -73,6 +73,14 @@ def words(texts: list[bytes], alphabet: np.ndarray = SPACED) -> tuple[np.ndarray
     return hashes, np.searchsorted(start, stops, "right")
 
 
+def runs(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each run of ``width`` consecutive bytes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _power("up", _BASE, len(data))[: len(data)], out=total[1:])
+    n = max(0, len(data) - width + 1)
+    return mix((total[width : width + n] - total[:n]) * _power("down", _INVERSE, n)[:n])
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` consecutive words."""
     n = max(0, len(hashes) - width + 1)
