@@ -3,20 +3,21 @@
 Two documents link when their sets of 5-word shingles have a Jaccard similarity of
 0.75 or more.  Documents with equal sets form one class, and classes are compared:
 
-1. Two linked sets share one of their rarest quarter of shingles, whatever the order
-   of rarity is, as long as all use the same.  Shingles are ordered by a counting
-   table of fixed size over the whole corpus, so common passages come last.
-   Classes that share such a shingle fall into one candidate group.
+1. Two linked sets share one of their rarest shingles, whatever the order of rarity is,
+   as long as all use the same.  Shingles are ordered by a counting table of fixed size
+   over the whole corpus, so common passages come last.  Classes that share such a
+   shingle, and whose sizes and places of it allow a link, fall into one group.
 2. A group's classes, ordered by set size, are cut into bands of bounded total size.
    Two bands whose sizes can link at all meet in a tile.
-3. In a tile, hashed bitmaps bound each overlap from above; what passes is decided by
-   intersecting the sorted sets.  Pairs already connected are not looked at again, so
-   a tile returns a spanning forest of its links, never all pairs.
+3. Tiles first hold hashed bitmaps only, which bound each overlap from above and split
+   the groups further.  Tiles of what is left intersect the sorted sets themselves.
+   Pairs already connected are not looked at again, so a tile returns a spanning forest
+   of its links, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,9 @@ NUMERATOR, DENOMINATOR = 3, 4
 SLOTS = 1 << 22
 PIECES = 64
 
-#: Most shingles in one band of a tile, apart from a single larger set.
-BAND = 1 << 20
+#: Most shingles in one band of a tile of sets or of bitmaps, apart from a single larger set.
+SET_BAND = 1 << 20
+BIT_BAND = 1 << 21
 
 
 def _texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
@@ -52,22 +54,30 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(tokens.mix(total).view(np.int64)[0]) or 1
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """The set's shingles hashed to 2 to 4 bits each, at least 64 bits."""
+    flags = np.zeros(64 << max(0, int(len(shingles) * 2 - 1) // 64).bit_length(), bool)
+    flags[shingles & np.uint64(len(flags) - 1)] = True
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size and fingerprint, then the task's shingle counts in pieces."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("piece", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("bits", pa.binary()), ("piece", pa.int32()), ("counts", pa.binary())])
     seen = np.zeros(SLOTS, np.uint32)
     for batch in batches:
-        sizes, prints = [], []
+        sizes, prints, bits = [], [], []
         for s in tokens.shingles(_texts(batch["text"]), WIDTH):
             sizes.append(len(s))
             prints.append(_fingerprint(s))
+            bits.append(_bitmap(s))
             np.add.at(seen, s & np.uint64(SLOTS - 1), np.uint32(1))
         n = len(sizes)
-        yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
+        yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
     if seen.any():
         parts = [x.tobytes() for x in np.split(seen, PIECES)]
         empty = pa.nulls(PIECES, pa.int64())
-        yield pa.record_batch([empty, empty, empty, pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())], schema=schema)
+        yield pa.record_batch([empty, empty, empty, pa.nulls(PIECES, pa.binary()), pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())], schema=schema)
 
 
 def _summed(group: pd.DataFrame) -> pd.DataFrame:
@@ -79,50 +89,80 @@ def _summed(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"piece": [group["piece"].iloc[0]], "level": [level.tobytes()]})
 
 
-def _tile_links(group: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the links between the sets of one tile."""
-    group = group.drop_duplicates("node").sort_values(["n", "node"])
-    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+def _can_link(a: int | np.ndarray, b: int | np.ndarray, both: int | np.ndarray) -> bool | np.ndarray:
+    return DENOMINATOR * both >= NUMERATOR * (a + b - both)
+
+
+def _forest(group: pd.DataFrame, likely: Callable[[int, np.ndarray], Iterable[int]]) -> pd.DataFrame:
+    """A spanning forest of one tile; ``likely(i, near)`` gives the rows of ``near`` linked to ``i``.
+
+    Rows come in order of set size.  In a tile of two bands only pairs across them count.
+    """
     size, node, band = (group[c].to_numpy() for c in ("n", "node", "band"))
-    count = len(sets)
-    bits = 1 << int(np.clip(np.ceil(np.log2(size[-1] * 2 + 1)), 8, 14))
-    root = np.arange(count)
-    links = []
-    bitmaps = np.zeros((count, bits // 64), np.uint64)
-    for i, s in enumerate(sets):
-        flags = np.zeros(bits, bool)
-        flags[s & np.uint64(bits - 1)] = True
-        bitmaps[i] = np.packbits(flags).view(np.uint64)
-    across = band[0] != band[-1] or len(np.unique(band)) > 1
-    for i in range(count - 1):
-        stop = np.searchsorted(size, size[i] * DENOMINATOR // NUMERATOR, "right")
+    root, links, across = np.arange(len(size)), [], band.min() != band.max()
+    for i in range(len(size) - 1):
+        stop = int(np.searchsorted(size, size[i] * DENOMINATOR // NUMERATOR, "right"))
         near = np.arange(i + 1, stop)
-        near = near[root[near] != root[i]]
-        if across:
-            near = near[band[near] != band[i]]
-        # Slices keep the bitmaps of a large band from being copied at once.
-        for part in np.array_split(near, len(near) * bits // (1 << 26) + 1):
-            only = np.bitwise_count(bitmaps[i] & ~bitmaps[part]).sum(1, dtype=np.int64)
-            other = np.bitwise_count(~bitmaps[i] & bitmaps[part]).sum(1, dtype=np.int64)
-            most = np.minimum(size[i] - only, size[part] - other)
-            for j in part[DENOMINATOR * most >= NUMERATOR * (size[i] + size[part] - most)]:
-                if root[j] == root[i]:
-                    continue
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if DENOMINATOR * both >= NUMERATOR * (size[i] + size[j] - both):
-                    links.append((node[i], node[j]))
-                    root[root == root[j]] = root[i]
+        near = near[(root[near] != root[i]) & ((band[near] != band[i]) | (not across))]
+        for j in likely(i, near) if len(near) else ():
+            if root[j] != root[i]:
+                links.append((node[i], node[j]))
+                root[root == root[j]] = root[i]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _bit_links(group: pd.DataFrame) -> pd.DataFrame:
+    """Links that the bitmaps of one tile do not rule out."""
+    group = group.sort_values(["n", "node"])
+    size, maps = group["n"].to_numpy(), [np.frombuffer(b, np.uint64) for b in group["bits"]]
+    width = np.array([len(m) for m in maps])
+    own = {w: np.stack([m for m in maps if len(m) == w]) for w in np.unique(width).tolist()}
+    first = {w: int(np.searchsorted(width, w)) for w in own}
+    # A set up to a third larger may have a map twice as wide, which folds in half.
+    half = {w: m[:, : w // 2] | m[:, w // 2 :] for w, m in own.items()}
+
+    def likely(i: int, near: np.ndarray) -> Iterator[int]:
+        for w, table in ((width[i], own), (2 * width[i], half)):
+            same = near[width[near] == w]
+            for part in np.array_split(same, len(same) * width[i] // (1 << 20) + 1):
+                if len(part):
+                    other = table[w][part - first[w]]
+                    only = np.bitwise_count(maps[i] & ~other).sum(1, dtype=np.int64)
+                    rest = np.bitwise_count(~maps[i] & other).sum(1, dtype=np.int64)
+                    yield from part[_can_link(size[i], size[part], np.minimum(size[i] - only, size[part] - rest))]
+
+    return _forest(group, likely)
+
+
+def _set_links(group: pd.DataFrame) -> pd.DataFrame:
+    """Links between the sets of one tile."""
+    group = group.sort_values(["n", "node"])
+    size, sets = group["n"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+
+    def likely(i: int, near: np.ndarray) -> Iterator[int]:
+        # All near sets are looked up in set i at once.
+        for part in np.array_split(near, int(size[near].sum()) // SET_BAND + 1):
+            if len(part):
+                values = np.concatenate([sets[j] for j in part])
+                at = np.minimum(np.searchsorted(sets[i], values), size[i] - 1)
+                both = np.add.reduceat((sets[i][at] == values).astype(np.int64), np.cumsum(size[part]) - size[part])
+                yield from part[_can_link(size[i], size[part], both)]
+
+    return _forest(group, likely)
+
+
 def _candidates(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``a, b``: each set that shares a rare shingle with others, and the smallest of them."""
+    """``a, b``: sets that share a rare shingle, each with the next smaller set that has it.
+
+    With ``i`` shingles ahead of a shared one, a set of ``n`` can share ``n - i`` at most.
+    That bounds the size of its partner (``reach``).
+    """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, done = shared.value, set()
         for batch in batches:
-            keys, nodes = [], []
+            keys, nodes, sizes, reach = [], [], [], []
             for s in tokens.shingles(_texts(batch["text"]), WIDTH):
                 node = _fingerprint(s)
                 if not node or node in done:
@@ -134,27 +174,31 @@ def _candidates(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 first = s[np.argsort(level[s & np.uint64(SLOTS - 1)], kind="stable")[:take]]
                 keys.append(first)
                 nodes.append(np.full(take, node, np.int64))
+                sizes.append(np.full(take, n, np.int32))
+                reach.append(((n - np.arange(take)) * (NUMERATOR + DENOMINATOR) // NUMERATOR - n).astype(np.int32))
             if keys:
-                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(nodes)], names=["shingle", "node"])
+                columns = [np.concatenate(keys).view(np.int64), *map(np.concatenate, (nodes, sizes, reach))]
+                yield pa.record_batch(columns, names=["shingle", "node", "n", "reach"])
 
-    posted = docs.select("text").mapInArrow(rare, "shingle long, node long")
-    same = Window.partitionBy("shingle")
-    hub = posted.withColumn("hub", F.min("node").over(same)).where("hub <> node")
-    return hub.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    posted = docs.select("text").mapInArrow(rare, "shingle long, node long, n int, reach int")
+    order = Window.partitionBy("shingle").orderBy("n", "node")
+    smaller = order.rowsBetween(Window.unboundedPreceding, -1)
+    chained = posted.withColumn("b", F.lag("node").over(order)).withColumn("far", F.max("reach").over(smaller))
+    return chained.where("far >= n and node <> b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def _tiles(groups: DataFrame) -> DataFrame:
-    """``doc_id, node, n, band, tiles`` for the sets of the candidate groups."""
+def _tiles(groups: DataFrame, most: int) -> DataFrame:
+    """``groups`` (``component, node, n``) with the ``band`` and ``tiles`` of each set."""
     ahead = Window.partitionBy("component").orderBy("n", "node")
-    bands = groups.withColumn("band", F.floor((F.sum("n").over(ahead) - F.col("n")) / BAND).cast("int"))
+    bands = groups.withColumn("band", F.floor((F.sum("n").over(ahead) - F.col("n")) / most).cast("int"))
     spans = bands.groupBy("component", "band").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     other = spans.select(F.col("component").alias("c"), F.col("band").alias("upper"), F.col("low").alias("next"))
     meet = spans.join(other, (F.col("component") == F.col("c")) & (F.col("band") <= F.col("upper")))
     meet = meet.where(DENOMINATOR * F.col("high") >= NUMERATOR * F.col("next"))
     tile = F.xxhash64("component", "band", "upper")
-    ends = meet.select("component", tile.alias("tile"), F.explode(F.array_distinct(F.array("band", "upper"))).alias("at"))
-    ends = ends.groupBy("component", "at").agg(F.collect_list("tile").alias("tiles")).withColumnRenamed("component", "c")
-    return bands.join(ends, (bands["component"] == ends["c"]) & (bands["band"] == ends["at"])).select("doc_id", "node", "n", "band", "tiles")
+    ends = meet.select(F.col("component").alias("c"), tile.alias("tile"), F.explode(F.array_distinct(F.array("band", "upper"))).alias("at"))
+    ends = ends.groupBy("c", "at").agg(F.collect_list("tile").alias("tiles"))
+    return bands.join(ends, (bands["component"] == ends["c"]) & (bands["band"] == ends["at"])).drop("c", "at", "component")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +215,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    kinds = "doc_id long, n long, set long, piece int, counts binary"
+    kinds = "doc_id long, n long, set long, bits binary, piece int, counts binary"
     survey = materialize(docs.mapInArrow(_survey, kinds), fresh_path(spark, "shingle-survey"))
     pieces = survey.where("piece is not null").select("piece", "counts").groupBy("piece").applyInPandas(_summed, "piece int, level binary")
     # One byte for each slot: SLOTS bytes, whatever the corpus.
@@ -182,13 +226,23 @@ def link_documents(docs: DataFrame) -> DataFrame:
     levels = np.frombuffer(b"".join(summed[k] for k in range(PIECES)), np.uint8)
 
     classes = every.where("set <> 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"))
-    groups = components(_candidates(docs, levels)).join(classes, F.col("node") == F.col("set"))
-    tiles = _tiles(groups.select("component", "node", "n", F.col("first_id").alias("doc_id")))
-    tiles = materialize(tiles.withColumnRenamed("doc_id", "first_id"), fresh_path(spark, "tiles"))
-    sets = docs.join(tiles, F.col("doc_id") == F.col("first_id")).select("tiles", "node", "n", "band", "text")
+    bits = survey.where("set <> 0").select(F.col("doc_id").alias("bits_id"), "bits")
+
+    def grouped(links: DataFrame, most: int) -> DataFrame:
+        nodes = components(materialize(links, fresh_path(spark, "links")))
+        found = nodes.join(classes, nodes["node"] == classes["set"]).select("component", "node", "n", "first_id")
+        return materialize(_tiles(found, most), fresh_path(spark, "tiles"))
+
+    def within(tiles: DataFrame, check: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+        return tiles.withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("tile").applyInPandas(check, "a long, b long")
+
+    tiles = grouped(_candidates(docs, levels), BIT_BAND)
+    mapped = tiles.join(bits, tiles["first_id"] == bits["bits_id"]).select("tiles", "node", "n", "band", "bits")
+    tiles = grouped(within(mapped, _bit_links), SET_BAND)
+    # The same plan at every size: the tiles grow with the corpus and are never broadcast.
+    sets = docs.join(tiles.hint("merge"), docs["doc_id"] == tiles["first_id"]).select("tiles", "node", "n", "band", "text")
     sets = sets.mapInArrow(_sets, "tiles array<long>, node long, n long, band int, shingles binary")
-    links = sets.withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("tile").applyInPandas(_tile_links, "a long, b long")
-    linked = components(materialize(links, fresh_path(spark, "links"))).withColumnRenamed("component", "of")
+    linked = components(materialize(within(sets, _set_links), fresh_path(spark, "links"))).withColumnRenamed("component", "of")
 
     member = classes.join(linked, F.col("set") == F.col("node"), "left").withColumn("of", F.coalesce("of", "set"))
     smallest = member.groupBy("of").agg(F.min("first_id").alias("component_id")).withColumnRenamed("of", "named")
