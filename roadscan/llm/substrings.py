@@ -168,6 +168,23 @@ def _splitters(docs: DataFrame) -> np.ndarray:
     return leads[:: max(1, len(leads) // BUCKETS)]
 
 
+def _by_id(docs: DataFrame) -> DataFrame:
+    """``docs`` written once in buckets of ``doc_id``, so that no join moves the texts again.
+
+    The catalog entry only serves to read the buckets and goes at once; the files stay in
+    the work folder.
+    """
+    spark = docs.sparkSession
+    path = fresh_path(spark, "texts")
+    name = "texts_" + path.rsplit("-", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = docs.write.bucketBy(buckets, "doc_id").sortBy("doc_id").option("path", path).option("compression", "zstd")
+    written.saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for ``docs`` (``doc_id, text``).
 
@@ -175,7 +192,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"))
+    docs = _by_id(docs.select("doc_id", text.alias("text")))
     key = F.xxhash64("text").alias("text_key")
     size = F.octet_length("text").cast("long").alias("n_bytes")
     posted = docs.select("text", key).mapInArrow(_keys, "gram long, text_key long")
