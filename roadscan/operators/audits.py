@@ -39,10 +39,10 @@ GAP_STEP = 1
 JUMP_TOLERANCE = 10.0
 # Width, in seconds, of the tick blocks used to walk one vehicle's track in parallel.
 BLOCK_SECONDS = 600
+# Columns that order one vehicle's observations.
+STEP_ORDER = ("tick", "time", "x", "y", "speed")
 # Groups of more copies than this expand over several tasks.
 SPREAD_ABOVE = 1 << 20
-# A vehicle's tick block with more distinct rows than this is walked per second.
-HOT_BLOCK_ROWS = 4_000_000
 
 
 def with_tick(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -107,7 +107,12 @@ def time_gaps(
     """
     rows = df.where(F.col("time").isNotNull()).select(_id(compat).alias("id"), "time")
     per_tick = with_tick(rows, compat).groupBy("id", "tick").agg(F.count(F.lit(1)).alias("n"))
+    out = gaps_of_counts(per_tick, step, block_seconds)
+    return out.where(F.col("prev_tick") != -1) if compat else out
 
+
+def gaps_of_counts(per_tick: DataFrame, step: int = GAP_STEP, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """``time_gaps`` from the number of observations ``n`` of each ``(id, tick)``."""
     walked = with_previous(
         per_tick, ["id"], ["tick"], ["tick"], F.floor(F.col("tick") / block_seconds), prev="p"
     )
@@ -132,32 +137,7 @@ def time_gaps(
     piles = per_tick.where(F.lit(step != 0) & (F.col("n") - 1 > SPREAD_ABOVE)).select(
         "id", F.col("tick").alias("prev_tick"), "tick", (F.col("n") - 1).alias("_k")
     )
-    out = expand_rows(pairs, "_k").unionByName(spread_rows(piles, "_k", SPREAD_ABOVE))
-    if compat:
-        out = out.where(F.col("prev_tick") != -1)
-    return out
-
-
-def _tick_blocks(distinct: DataFrame, block_seconds: int) -> DataFrame:
-    """Add ``_tb``, the walk block of each distinct row: its tick block, or its own
-    second when that block is hot.
-
-    Blocks are named by their first tick, so they stay in walk order.  A vehicle
-    holding a large share of the data within one block (an id reused by many runs,
-    say) has that block cut into one-second blocks.  The hot-block table has at most
-    (distinct rows / HOT_BLOCK_ROWS) entries, a bound that makes broadcasting it safe.
-    """
-    coarse = F.floor(F.col("tick") / block_seconds) * block_seconds
-    keyed = distinct.withColumn("_coarse", coarse)
-    hot = (
-        keyed.groupBy("id", "_coarse")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > HOT_BLOCK_ROWS)
-        .select("id", "_coarse", F.lit(True).alias("_hot"))
-    )
-    marked = keyed.join(F.broadcast(hot), ["id", "_coarse"], "left")
-    block = F.when(F.col("_hot"), F.col("tick")).otherwise(F.col("_coarse"))
-    return marked.withColumn("_tb", F.coalesce(block, F.lit(0).cast("long"))).drop("_coarse", "_hot")
+    return expand_rows(pairs, "_k").unionByName(spread_rows(piles, "_k", SPREAD_ABOVE))
 
 
 def _step_pairs(
@@ -186,11 +166,16 @@ def _step_pairs(
         )
     else:
         rows = rows.select("id", tick("time").alias("tick"), "time", "x", "y", "speed", *extra)
-    order = ["tick", "time", "x", "y", "speed", *extra]
-    distinct = rows.groupBy("id", *order).agg(F.count(F.lit(1)).alias("n"))
-    walked = with_previous(
-        _tick_blocks(distinct, block_seconds), ["id"], order, ["tick", "x", "y"], "_tb", prev="p"
-    ).drop("_tb")
+    distinct = rows.groupBy("id", *STEP_ORDER, *extra).agg(F.count(F.lit(1)).alias("n"))
+    return _walk(distinct, compat, extra, block_seconds)
+
+
+def _walk(
+    distinct: DataFrame, compat: bool = False, extra: tuple[str, ...] = (), block_seconds: int = BLOCK_SECONDS
+) -> tuple[DataFrame, DataFrame]:
+    """Pair each distinct row with the one before it; piles of copies come apart from the rest."""
+    block = F.floor(F.col("tick") / block_seconds)
+    walked = with_previous(distinct, ["id"], [*STEP_ORDER, *extra], ["tick", "x", "y"], block, prev="p")
     capped = not compat
     walked = walked.select(
         "*",
@@ -285,7 +270,15 @@ def jumps_with_steps(
     ``extra`` columns of the later row are carried along (for example ``lane``); they
     also break ties between rows equal in tick, time, x, y and speed.
     """
-    pairs = _step_pairs(df, compat, extra=extra, block_seconds=block_seconds)
+    return _jumps(_step_pairs(df, compat, extra=extra, block_seconds=block_seconds), tolerance, compat, extra)
+
+
+def jumps_of_counts(distinct: DataFrame, tolerance: float = JUMP_TOLERANCE) -> DataFrame:
+    """``position_jumps`` from the count ``n`` of each distinct ``(id, tick, time, x, y, speed)``."""
+    return _jumps(_walk(distinct), tolerance).select("id", "tick", "distance_m", "speed")
+
+
+def _jumps(pairs: tuple[DataFrame, DataFrame], tolerance: float, compat: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     prev_ok, self_ok = _jump_filters(compat, tolerance)
 
     def cols(prev_tick, dist):

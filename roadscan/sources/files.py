@@ -11,6 +11,7 @@ to replace earlier output, ``overwrite`` replaces it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadscan.sources.csvlines import FIELDS, observation_schema
@@ -69,14 +70,22 @@ def read_observations(
     """Read a folder of observation CSV with the fixed 8-field schema (no inference).
 
     With ``raw`` every field is read as the text written (``6.10`` stays ``6.10``),
-    for text-exact keys and lossless rewriting.  Files stay splittable unless
+    for text-exact keys and lossless rewriting.  A time written as ``empty`` (before a
+    trace's first timestep) is null.  Files stay splittable unless
     ``multi_line`` is set, which is only needed when a quoted value holds a line break.
     """
     schema = observation_schema(kind)
-    if raw:
-        schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text = [f.name for f in schema.fields if raw or f.name == "time"]
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in schema.fields])
     reader = spark.read.schema(schema).options(**_CSV).option("mode", mode)
-    return reader.option("multiLine", "true" if multi_line else "false").csv(path)
+    rows = reader.option("multiLine", "true" if multi_line else "false").csv(path)
+    if raw:
+        return rows
+    time = F.when(F.col("time") != "empty", F.col("time"))
+    if mode == "FAILFAST":
+        wrong = time.isNotNull() & time.try_cast("double").isNull()
+        time = F.when(wrong, F.raise_error(F.concat(F.lit("not a time: "), time))).otherwise(time)
+    return rows.withColumn("time", time.try_cast("double"))
 
 
 def write_text(lines: DataFrame, path: str, mode: str = "error") -> None:

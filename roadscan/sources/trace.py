@@ -39,12 +39,15 @@ NUMERIC_FIELDS = ("x", "y", "angle", "speed", "pos")
 # Lines per block of the per-file ordered scan.
 BLOCK_LINES = 20_000
 
+# Repeated groups below are possessive: Java's matcher otherwise recurses once per
+# repetition, and a long tag or comment overflows its stack.
+
 # One attribute: name, optional blanks around '=', then a double-quoted value.
 _ATTR = r'([^\s=<>/"]+)\s*=\s*"([^"]*)"'
 # A complete self-closing element of the given tag name.
-_ELEMENT = r'^<{tag}(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*\s*/>'
+_ELEMENT = r'^<{tag}(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*+\s*/>'
 # A tag head that ends within its piece: a '>' outside quotes.
-_CLOSED = r'^<(?:[^">]|"[^"]*")*>'
+_CLOSED = r'^<(?:[^">]++|"[^"]*+")*+>'
 
 
 def _attr(text: Column, name: str) -> Column:
@@ -146,8 +149,9 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
     # close it before the next '<'), so it is dropped before the shuffle.  Blank lines
     # and real continuation text are kept; other tags stay as barriers without text.
     p = p.where(F.col("is_tag") | (F.col("n_pieces") == 1) | ~F.col("piece").rlike(r"^\s*$"))
-    ts = F.col("kind") == "timestep"
-    opening = ts & ~F.col("piece").rlike(r"/\s*>\s*$") & F.col("closed")
+    # A timestep tag cut off by the end of its file is not a timestep.
+    ts = (F.col("kind") == "timestep") & F.col("closed")
+    opening = ts & ~F.col("piece").rlike(r"/\s*>\s*$")
     pos = [F.col("line_no"), F.col("idx")]
     p = p.select(
         "file",
@@ -317,7 +321,7 @@ def trace_timesteps(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
         F.count(F.when(F.col("kind") == "vehicle", 1)).alias("n_vehicles"),
         F.count(F.when(F.col("kind") == "person", 1)).alias("n_persons"),
     )
-    steps = marked.where(F.col("kind") == "timestep").select(
+    steps = marked.where((F.col("kind") == "timestep") & F.col("closed")).select(
         "file",
         F.col("line_no").alias("s_line"),
         F.col("idx").alias("s_idx"),
@@ -343,7 +347,7 @@ def trace_timesteps(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
 
 # Record separator for reading raw trace files one timestep at a time.
 TIMESTEP_SEPARATOR = "<timestep "
-_ELEMENTS = r'<(?:vehicle|person)(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*\s*/>'
+_ELEMENTS = r'<(?:vehicle|person)(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*+\s*/>'
 
 
 def read_trace_files(spark, path: str) -> DataFrame:
@@ -358,13 +362,13 @@ def read_trace_files(spark, path: str) -> DataFrame:
     raw = spark.read.option("lineSep", TIMESTEP_SEPARATOR).text(path)
     rec = raw.select(F.input_file_name().alias("file"), F.col("value").alias("rec"))
     # A timestep record starts with the rest of its tag: text up to a '>' with no '<'.
-    head = F.regexp_extract("rec", r'^((?:[^"<>]|"[^"]*")*>)', 1)
+    head = F.regexp_extract("rec", r'^((?:[^"<>]++|"[^"]*+")*+>)', 1)
     is_step = F.length(head) > 0
     return rec.select(
         "file",
         F.when(is_step, decode_entities(_attr(head, "time")).try_cast("double")).alias("time"),
         F.when(is_step, ~head.rlike(r"/\s*>$")).alias("opening"),
-        F.when(is_step, F.substring("rec", F.length(head) + 1, 1 << 30)).otherwise(F.col("rec")).alias("body"),
+        F.when(is_step, F.substring("rec", F.length(head) + 1, F.length("rec"))).otherwise(F.col("rec")).alias("body"),
     )
 
 

@@ -10,8 +10,8 @@ replaced if the batch is replayed), so a replay never adds rows twice.
 * ``ingest_traces``  - convert whole trace files (lines) to vehicle observations.
 * ``lane_counts``    - running counts per lane (Spark's streaming aggregation).
 * ``stuck_spots``    - running count/min/max per spot; spots reaching the threshold.
-* ``time_gaps`` / ``position_jumps`` - per-vehicle state (``applyInPandasWithState``)
-  emitting signed changes, so late rows correct earlier output.
+* ``time_gaps`` / ``position_jumps`` - running counts per distinct observation; the
+  reader walks the latest counts, so rows may arrive in any order and however late.
 
 Each stream function runs with the ``availableNow`` trigger (process what has
 arrived, then stop; run it again to pick up new files), and the ``read_*``
@@ -22,14 +22,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadscan.functions.columns import tick
 from roadscan.operators import audits
-from roadscan.operators.scan import replicate_rows
 from roadscan.plans.workspace import fresh_path
 from roadscan.sources import csvlines, trace
-from roadscan.streaming import state as st
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -134,54 +131,31 @@ def read_stuck_spots(spark: SparkSession, out: str, place: str = "lane") -> Data
     )
 
 
-def time_gaps(obs: DataFrame, out: str, checkpoint: str, step: int = 1, horizon: int | None = None) -> None:
-    """Per-vehicle tick state; each batch writes the signed changes of the gap multiset.
+def _latest(counts: DataFrame) -> DataFrame:
+    """Each key's latest count: counts only grow, so it is the largest written."""
+    return counts.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.max("n").alias("n"))
 
-    ``horizon`` (simulation seconds) bounds each vehicle's state; see
-    ``roadscan.streaming.state``.
-    """
-    rows = obs.where(F.col("time").isNotNull()).select("id", tick("time").alias("tick"))
-    changes = rows.groupBy("id").applyInPandasWithState(
-        st.gaps_update(step, horizon), st.GAP_OUTPUT, st.GAP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(changes, _per_batch(out), checkpoint)
 
+def time_gaps(obs: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep the number of observations of each vehicle's tick; each batch writes those it changed."""
+    rows = obs.where(F.col("time").isNotNull()).select("id", tick("time").alias("tick"))
+    _run(rows.groupBy("id", "tick").agg(F.count(F.lit(1)).alias("n")), _per_batch(out), checkpoint, mode="update")
 
-def read_time_gaps(spark: SparkSession, out: str) -> DataFrame:
-    t = _read_batches(spark, out, st.GAP_OUTPUT)
-    net = t.groupBy("id", "prev_tick", "tick").agg(F.sum("delta").alias("_k"))
-    return replicate_rows(net, "_k")
 
+def read_time_gaps(spark: SparkSession, out: str, step: int = 1) -> DataFrame:
+    return audits.gaps_of_counts(_latest(_read_batches(spark, out, "id string, tick bigint, n bigint")), step)
 
-def position_jumps(
-    obs: DataFrame, out: str, checkpoint: str, tolerance: float = 10.0, horizon: int | None = None
-) -> None:
-    """Per-vehicle row state; each batch writes the signed changes of the jump multiset.
 
-    ``horizon`` (simulation seconds) bounds each vehicle's state; see
-    ``roadscan.streaming.state``.
-    """
-    rows = obs.where(F.col("time").isNotNull()).select(
-        "id",
-        tick("time").alias("tick"),
-        "time",
-        F.col("x").isNotNull().alias("xn"),
-        F.coalesce("x", F.lit(0.0)).alias("x"),
-        F.col("y").isNotNull().alias("yn"),
-        F.coalesce("y", F.lit(0.0)).alias("y"),
-        F.col("speed").isNotNull().alias("sn"),
-        F.coalesce("speed", F.lit(0.0)).alias("speed"),
-    )
-    changes = rows.groupBy("id").applyInPandasWithState(
-        st.jumps_update(tolerance, horizon), st.JUMP_OUTPUT, st.JUMP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(changes, _per_batch(out), checkpoint)
+def position_jumps(obs: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep the count of each distinct observation; each batch writes those it changed."""
+    rows = obs.where(F.col("time").isNotNull()).withColumn("tick", tick("time"))
+    counts = rows.groupBy("id", *audits.STEP_ORDER).agg(F.count(F.lit(1)).alias("n"))
+    _run(counts, _per_batch(out), checkpoint, mode="update")
 
 
-def read_position_jumps(spark: SparkSession, out: str) -> DataFrame:
-    t = _read_batches(spark, out, st.JUMP_OUTPUT)
-    net = t.groupBy("id", "tick", "distance_m", "speed").agg(F.sum("delta").alias("_k"))
-    return replicate_rows(net, "_k")
+def read_position_jumps(spark: SparkSession, out: str, tolerance: float = 10.0) -> DataFrame:
+    schema = "id string, tick bigint, time double, x double, y double, speed double, n bigint"
+    return audits.jumps_of_counts(_latest(_read_batches(spark, out, schema)), tolerance)
 
 
 # --- named queries over a folder of tables ------------------------------------------
@@ -222,24 +196,15 @@ def stream_stuck_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return read_stuck_spots(spark, f"{base}/out")
 
 
-# Simulation seconds of each track kept as streaming state by the named queries:
-# rows may arrive this late and still be placed exactly.
-TRACK_HORIZON = 7200
-
-
 def stream_time_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Time gaps over streamed vehicle_obs, corrected for late rows; returns the final gaps."""
     base = fresh_path(spark, "stream_time_gaps")
-    time_gaps(
-        read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint", horizon=TRACK_HORIZON
-    )
+    time_gaps(read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint")
     return read_time_gaps(spark, f"{base}/out")
 
 
 def stream_position_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Position jumps over streamed vehicle_obs, corrected for late rows; returns the final jumps."""
     base = fresh_path(spark, "stream_position_jumps")
-    position_jumps(
-        read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint", horizon=TRACK_HORIZON
-    )
+    position_jumps(read_stream(spark, _source(folder, "vehicle_obs")), f"{base}/out", f"{base}/checkpoint")
     return read_position_jumps(spark, f"{base}/out")

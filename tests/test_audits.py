@@ -244,13 +244,3 @@ def test_large_piles_of_copies_spread(spark, monkeypatch):
     assert bag(steps) == bag([("1", 1, 1, 0.0, 12.0)] * 6 + [("1", 1, 2, 0.0, 12.0), ("1", 2, 2, 0.0, 12.0)])
     jumps = audits.position_jumps(vehicles(spark, rows), tolerance=11.0).collect()
     assert len(jumps) == 8
-
-
-def test_hot_blocks_walk_per_second(spark, monkeypatch):
-    monkeypatch.setattr(audits, "HOT_BLOCK_ROWS", 3)
-    rows = [("1", 6.1 + i * 1e-4, 49.6, 10.0, "a", float(t)) for t in range(5) for i in range(3)]
-    rows += [("2", 6.1, 49.6, 0.0, "a", 0.0), ("2", 6.2, 49.6, 0.0, "a", 700.0)]
-    expected = audits.step_distances(vehicles(spark, rows), block_seconds=10_000).collect()
-    monkeypatch.setattr(audits, "HOT_BLOCK_ROWS", 3)
-    got = audits.step_distances(vehicles(spark, rows), block_seconds=600).collect()
-    assert bag(got) == bag(expected) and len(got) == 15

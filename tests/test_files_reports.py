@@ -88,3 +88,10 @@ def test_compat_reports_print_integer_ids_and_float_values(spark):
     assert gaps == ["id: 7 1-4"]
     jumps = sorted(r.line for r in report_lines(audits.position_jumps(v, compat=True), "jumps_compat").collect())
     assert jumps[0].startswith("7 - 1 d: 144.1") and jumps[0].endswith(" s: 13.890000343322754")
+
+
+def test_empty_time_reads_as_null(spark, scratch):
+    path = f"{scratch}/rows.csv"
+    with open(path, "w") as f:
+        f.write("1,6.1,49.6,0.0,1.0,2.0,e1_0,empty\n1,6.1,49.6,0.0,1.0,2.0,e1_0,3.0\n")
+    assert sorted(r["time"] or 0.0 for r in read_observations(spark, path).collect()) == [0.0, 3.0]

@@ -61,7 +61,8 @@ def test_stream_audits_match_batch(spark, vehicles_pdf, scratch, parts):
         assert bag(got.collect(), 6) == bag(expected.collect(), 6), run.__name__
 
 
-def test_stream_restart_resumes(spark, vehicles_pdf, scratch):
+@pytest.mark.parametrize("name", ["lane_counts", "stuck_spots", "time_gaps", "position_jumps"])
+def test_stream_restart_resumes(spark, vehicles_pdf, scratch, name):
     staged = os.path.join(scratch, "staged")
     paths = _split(vehicles_pdf, staged, 6)
     src = os.path.join(scratch, "in")
@@ -70,9 +71,10 @@ def test_stream_restart_resumes(spark, vehicles_pdf, scratch):
     for group in (paths[:2], paths[2:]):
         for p in group:
             os.link(p, os.path.join(src, os.path.basename(p)))
-        sq.time_gaps(sq.read_stream(spark, src), out, ck)
-    expected = audits.time_gaps(_batch(spark, vehicles_pdf))
-    assert bag(sq.read_time_gaps(spark, out).collect()) == bag(expected.collect())
+        getattr(sq, name)(sq.read_stream(spark, src), out, ck)
+    audit = {"lane_counts": audits.counts_by}.get(name) or getattr(audits, name)
+    got = getattr(sq, f"read_{name}")(spark, out)
+    assert bag(got.collect()) == bag(audit(_batch(spark, vehicles_pdf)).collect())
 
 
 def test_stream_ingest(spark, data_root, scratch):
@@ -101,14 +103,15 @@ def test_stream_ingest(spark, data_root, scratch):
     assert bag(bad.collect()) == bag(csvlines.bad_lines(table, "vehicle").collect())
 
 
-def test_bounded_state_is_exact_within_horizon(spark, vehicles_pdf, scratch):
+def test_late_rows_are_placed_however_late(spark, scratch):
     src = os.path.join(scratch, "in")
-    _split(vehicles_pdf, src, 6)
-    batch = _batch(spark, vehicles_pdf)
-    # Rows here arrive at most a few hundred simulated seconds late.
-    out, ck = os.path.join(scratch, "g"), os.path.join(scratch, "gck")
-    sq.time_gaps(sq.read_stream(spark, src), out, ck, horizon=1000)
-    assert bag(sq.read_time_gaps(spark, out).collect()) == bag(audits.time_gaps(batch).collect())
-    out, ck = os.path.join(scratch, "j"), os.path.join(scratch, "jck")
-    sq.position_jumps(sq.read_stream(spark, src), out, ck, horizon=1000)
-    assert bag(sq.read_position_jumps(spark, out).collect(), 6) == bag(audits.position_jumps(batch).collect(), 6)
+    os.makedirs(src)
+    for k, ticks in enumerate([[0, 10], [20000], [5]]):
+        rows = pd.DataFrame({"id": "7", "x": 6.1, "y": 49.6, "angle": 0.0, "speed": 20.0, "pos": 0.0, "lane": "a", "time": [float(t) for t in ticks]})
+        rows.to_parquet(os.path.join(src, f"part-{k}.parquet"), index=False)
+    out = os.path.join(scratch, "gaps")
+    sq.time_gaps(sq.read_stream(spark, src), out, os.path.join(scratch, "gaps_ck"))
+    assert bag(sq.read_time_gaps(spark, out).collect()) == bag([("7", 0, 5), ("7", 5, 10), ("7", 10, 20000)])
+    out = os.path.join(scratch, "jumps")
+    sq.position_jumps(sq.read_stream(spark, src), out, os.path.join(scratch, "jumps_ck"))
+    assert bag(sq.read_position_jumps(spark, out).collect()) == bag([("7", t, 0.0, 20.0) for t in (5, 10, 20000)])

@@ -214,3 +214,18 @@ def test_raw_csv_read_keeps_text(spark, scratch):
         fh.write("7,6.10,49.6,1,2,3,e1_0,5.50\n")
     (r,) = read_observations(spark, path, raw=True).collect()
     assert (r.x, r.time) == ("6.10", "5.50")
+
+
+def test_long_tags_and_cut_off_timesteps(spark):
+    attributes = " ".join(f'a{i}="1"' for i in range(5000))
+    text = [
+        "<!-- " + "long comment " * 4000 + "-->",
+        '<timestep time="1.00">',
+        f'<vehicle id="1" x="6.1" y="49.6" angle="0.0" speed="1.0" pos="2.0" lane="e1_0" {attributes}/>',
+        "</timestep>",
+        '<timestep time="2.00"',
+    ]
+    lines = spark.createDataFrame([("a.xml", i + 1, t) for i, t in enumerate(text)], "file string, line_no bigint, text string")
+    assert [(r["id"], r["time"]) for r in trace.trace_vehicles(lines).collect()] == [("1", 1.0)]
+    steps = {tuple(r) for r in trace.trace_timesteps(lines).collect()}
+    assert steps == {("a.xml", None, 0, 0), ("a.xml", 1.0, 1, 0)}
