@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadscan.llm import tokens
+
 #: Ids in a word by selector; the width is 60 divided by it.  Selector 15 is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
@@ -36,8 +39,8 @@ END_ID = 2
 #: Encoded words kept by a worker before it starts afresh.
 CACHED_WORDS = 1 << 20
 
-#: Encoded words by tokenizer, kept while a Python worker lives.
-_known: dict[int, dict[bytes, bytes]] = {}
+#: Tokenizers and the words they have encoded, kept while a Python worker lives.
+_loaded: dict[int, tuple] = {}
 
 FILE = "part int, doc_ids array<long>, counts array<long>, words binary, blocks binary, large binary"
 
@@ -103,7 +106,10 @@ def write(docs: DataFrame, path: str, tokenizer: str) -> None:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        coder, known = Tokenizer.from_str(model.value), _known.setdefault(zlib.crc32(model.value.encode()), {})
+        name = zlib.crc32(model.value.encode())
+        if name not in _loaded:
+            _loaded[name] = Tokenizer.from_str(model.value), {}
+        coder, known = _loaded[name]
         end, part = np.uint32(END_ID).tobytes(), TaskContext.get().partitionId()
         ids, texts, size = [], [], 0
 
@@ -113,22 +119,25 @@ def write(docs: DataFrame, path: str, tokenizer: str) -> None:
             columns = [pa.array([part], pa.int32()), pa.array([ids], pa.list_(pa.int64())), counts, *packed]
             return pa.record_batch(columns, names=["part", "doc_ids", "counts", "words", "blocks", "large"])
 
+        # Tasks already use all cores; threads of their own would only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
-            for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
-                words = (text or b"").split()
-                new = list(set(words).difference(known))
-                if new:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        new = list(set(words))
-                    coded = coder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    known.update(zip(new, (np.array(c.ids, np.uint32).tobytes() for c in coded), strict=True))
-                ids.append(i)
-                texts.append(b"".join(map(known.__getitem__, words)) + end)
-                size += len(texts[-1]) // 4
-                if size >= ROW_IDS:
-                    yield row()
-                    ids, texts, size = [], [], 0
+            every = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+            for at, some in tokens.chunks(every):
+                split = [t.split() for t in some]
+                new = list(set().union(*split).difference(known))
+                if len(known) + len(new) > CACHED_WORDS:
+                    known.clear()
+                    new = list(set().union(*split))
+                coded = coder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded, strict=True))
+                for i, words in zip(batch["doc_id"][at : at + len(some)].to_pylist(), split, strict=True):
+                    ids.append(i)
+                    texts.append(b"".join(map(known.__getitem__, words)) + end)
+                    size += len(texts[-1]) // 4
+                    if size >= ROW_IDS:
+                        yield row()
+                        ids, texts, size = [], [], 0
         if ids:
             yield row()
 
