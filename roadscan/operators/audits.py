@@ -85,7 +85,8 @@ def stuck_spots(
 
 
 def _id(compat: bool):
-    return int32_id("id") if compat else F.col("id")
+    # No alias on the plain column: it would keep Spark from sharing one scan between branches.
+    return int32_id("id").alias("id") if compat else F.col("id")
 
 
 def time_gaps(
@@ -105,7 +106,7 @@ def time_gaps(
     Under ``compat`` ids must be 32-bit integers, ticks pass through single precision
     and a pair whose earlier tick is -1 is not reported.
     """
-    rows = df.where(F.col("time").isNotNull()).select(_id(compat).alias("id"), "time")
+    rows = df.where(F.col("time").isNotNull()).select(_id(compat), "time")
     per_tick = with_tick(rows, compat).groupBy("id", "tick").agg(F.count(F.lit(1)).alias("n"))
     out = gaps_of_counts(per_tick, step, block_seconds)
     return out.where(F.col("prev_tick") != -1) if compat else out

@@ -111,12 +111,13 @@ def with_previous(
     shuffled, blk = _with_block(df, block)
     shuffled, kcols = _keyed(shuffled, by, null_safe)
     keys = [*kcols, blk]
-    payload = F.struct(*[F.col(c) for c in carry])
 
     inside = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    # Plain columns, not a struct: a struct would be built before the shuffle, for this use only.
+    before_it = F.struct(*[F.lag(c).over(inside).alias(c) for c in carry])
     local = shuffled.select(
         "*",
-        F.lag(payload).over(inside).alias("_lag"),
+        F.when(F.lag(F.lit(1)).over(inside).isNotNull(), before_it).alias("_lag"),
         F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
     )
     # Each block's last row, read off the same window: no extra scan or aggregate.

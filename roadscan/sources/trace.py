@@ -137,14 +137,15 @@ def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
     """
     # Non-null key columns (a struct is never null; the block is coalesced) keep the
     # join inside the scan from adding filters that would split the shared shuffle.
+    # The file's name travels in its key only, so that every use of the lines reads the
+    # same columns and one shuffle serves them all.
     blocked = lines.select(
-        "file",
         "line_no",
         "text",
         F.struct("file").alias("_fk"),
         F.coalesce(F.floor(F.col("line_no") / block_lines), F.lit(0).cast("long")).alias("_lb"),
     ).repartition("_fk", "_lb")
-    p = trace_pieces(blocked)
+    p = trace_pieces(blocked.withColumn("file", F.col("_fk.file")))
     # Indentation before a tag carries nothing (a broken element's continuation must
     # close it before the next '<'), so it is dropped before the shuffle.  Blank lines
     # and real continuation text are kept; other tags stay as barriers without text.

@@ -43,10 +43,9 @@ def test_lane_counts_prunes_and_aggregates_partially(spark, sf0001):
     assert plan.count("FileScan") == 1
 
 
-def test_gap_walk_reads_only_id_and_time(spark, sf0001):
-    plan = _final_plan(catalog.time_gaps(spark, sf0001))
-    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
-    assert schemas == {"struct<id:string,time:double>"}
+def test_gap_walk_scans_id_and_time_once(spark, sf001):
+    plan = _final_plan(catalog.time_gaps(spark, sf001))
+    assert re.findall(r"ReadSchema: (struct<[^>]*>)", plan) == ["struct<id:string,time:double>"]
     assert "PushedFilters: [IsNotNull(time)" in plan
 
 
@@ -55,10 +54,11 @@ def test_step_walk_scans_once(spark, sf0001):
     assert plan.count("FileScan") == 1
 
 
-def test_trace_branches_share_one_scan_of_lines(spark, sf0001):
-    plan = _final_plan(catalog.trace_lane_counts(spark, sf0001))
+@pytest.mark.parametrize("name", ["trace_vehicles", "trace_lane_counts"])
+def test_trace_branches_share_one_scan_and_shuffle_of_lines(spark, sf001, name):
+    plan = _final_plan(getattr(catalog, name)(spark, sf001))
     assert plan.count("FileScan") == 1
-    assert "Reused" in plan
+    assert plan.count("REPARTITION_BY_COL") - len(re.findall("ReusedExchange.*REPARTITION_BY_COL", plan)) == 1
 
 
 def test_csv_parsing_is_map_only(spark, sf0001):
