@@ -29,6 +29,9 @@ MOST_COPIES = 3
 #: Expected number of documents folded in one block of the reduction tree.
 BLOCK = 128
 
+#: Documents in one file of a folded level, at least; the upper levels of the tree are small.
+FILE_UNITS = 1 << 14
+
 
 def targets(sizes: DataFrame) -> DataFrame:
     """``source, source_size, target`` for documents with ``source`` and ``size``.
@@ -133,12 +136,13 @@ def copies(sizes: DataFrame, seed: int = 17) -> DataFrame:
         fresh_path(spark, "mix-wanted"),
     )
     todo = wanted.where((F.col("p") > 0) & (F.col("size") > 0)).select("source", "key", "size", "p").distinct()
-    largest = todo.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+    largest, units = todo.groupBy("source").count().agg(F.max("count"), F.sum("count")).first()
     settled, level = None, 0
     while largest:
         blocks = max(1, -(-largest // BLOCK))
         level += 1
-        done = materialize(_fold(todo, F.lit(blocks), seed + level), fresh_path(spark, "mix-level"))
+        folded = _fold(todo, F.lit(blocks), seed + level).coalesce(max(1, -(-units // FILE_UNITS)))
+        done = materialize(folded, fresh_path(spark, "mix-level"))
         closed = done.where(~F.col("open"))
         todo = done.where("open").select("source", "key", "size", "p")
         settled = closed if settled is None else settled.unionByName(closed)
@@ -147,6 +151,8 @@ def copies(sizes: DataFrame, seed: int = 17) -> DataFrame:
             last = todo.withColumn("p", (F.col("p") >= 0.5).cast("double"))
             settled = settled.unionByName(last.withColumn("open", F.lit(False)))
             break
+        # Each block of each source leaves one open unit at most.
+        units = done.where("open").count()
         largest = blocks
     if settled is None:
         return wanted.withColumn("copies", F.when(F.col("size") > 0, F.col("whole")).otherwise(0)).drop("whole", "p", "key")
