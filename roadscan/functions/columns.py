@@ -55,18 +55,16 @@ def single(c: Column | str) -> Column:
     return _col(c).cast("float").cast("double")
 
 
-def int32_id(id_col: Column | str) -> Column:
-    """Parse a text id as a 32-bit decimal integer, failing the query otherwise.
+def number_id(id_col: Column | str) -> Column:
+    """An id as the original jobs compared it: by its number, given in plain form.
 
-    Accepts an optional sign and decimal digits, so '007' and '7' are the same id.
-    Anything else (letters, blanks, values out of range) raises.
+    A 32-bit decimal integer with an optional sign loses its sign and leading zeros
+    where they carry nothing, so '007' and '+7' are both '7'.  The original jobs could
+    not read other ids; they keep their exact text.
     """
     c = _col(id_col)
-    parsed = F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
-    return F.when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit("id is not a 32-bit integer: "), F.coalesce(c, F.lit("null")))).cast("int"),
-    ).otherwise(parsed)
+    number = F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
+    return F.coalesce(number.cast("string"), c)
 
 
 def haversine_m(

@@ -7,7 +7,7 @@ seconds.  Results are unordered DataFrames; ``roadscan.plans.reports`` renders a
 orders report text.
 
 ``compat=True`` reproduces the original batch jobs exactly where they differ from
-the clean semantics: ids parsed as 32-bit integers, time and coordinates passed
+the clean semantics: integer ids compared as numbers, time and coordinates passed
 through single precision, and zero/-1 sentinels standing for "no previous row".
 
 Scale notes.  Counts and stuck spots are plain aggregates; Spark aggregates each
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from roadscan.functions.columns import (
     disagrees,
     haversine_m,
-    int32_id,
+    number_id,
     single,
     tick,
     tick_single,
@@ -86,7 +86,7 @@ def stuck_spots(
 
 def _id(compat: bool):
     # No alias on the plain column: it would keep Spark from sharing one scan between branches.
-    return int32_id("id").alias("id") if compat else F.col("id")
+    return number_id("id").alias("id") if compat else F.col("id")
 
 
 def time_gaps(
@@ -103,7 +103,7 @@ def time_gaps(
 
     Each (id, tick) is counted first (partial aggregation collapses copies), the walk
     then runs over distinct ticks only, and repeated ticks are expanded at the end.
-    Under ``compat`` ids must be 32-bit integers, ticks pass through single precision
+    Under ``compat`` integer ids compare as numbers, ticks pass through single precision
     and a pair whose earlier tick is -1 is not reported.
     """
     rows = df.where(F.col("time").isNotNull()).select(_id(compat), "time")
@@ -157,7 +157,7 @@ def _step_pairs(
     rows = df.where(F.col("time").isNotNull())
     if compat:
         rows = rows.select(
-            int32_id("id").alias("id"),
+            number_id("id").alias("id"),
             tick_single("time").alias("tick"),
             "time",
             single("x").alias("x"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadscan.operators import audits
+from roadscan.operators import audits, traffic
 from roadscan.plans import jobs
 from roadscan.plans.reports import write_report
 from roadscan.plans.workspace import fresh_path
@@ -322,3 +322,46 @@ def trace_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 def trace_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Traces to CSV to the four reports; one row per report with its line count."""
     return jobs.trace_audit(_trace_lines(spark, folder), fresh_path(spark, "trace_audit"))
+
+
+# --- traffic and tracks -----------------------------------------------------------
+
+
+def lane_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles, their time and mean speed per lane and quarter hour."""
+    return traffic.lane_traffic(_vehicles(spark, folder))
+
+
+def lane_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often vehicles pass directly from one lane to another."""
+    return traffic.lane_transitions(_vehicles(spark, folder))
+
+
+def close_following(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that would reach the one ahead within 3 seconds."""
+    return traffic.close_following(_vehicles(spark, folder))
+
+
+def vehicle_person_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles and pedestrians that came within 50 metres of each other."""
+    return traffic.encounters(_vehicles(spark, folder), _persons(spark, folder))
+
+
+def clean_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write cleaned vehicle rows and a quarantine; returns all rows with their status."""
+    return jobs.clean_tracks_job(_vehicles(spark, folder), fresh_path(spark, "clean_tracks_job"))
+
+
+def complete_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a position for every whole second of each vehicle's track."""
+    return jobs.complete_tracks_job(_vehicles(spark, folder), fresh_path(spark, "complete_tracks_job"))
+
+
+def trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every vehicle trip in the traces, and trips per pair of end lanes."""
+    return jobs.trip_job(_trace_lines(spark, folder), fresh_path(spark, "trip_job"))
+
+
+def csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all CSV lines into one observation table; one report row per file."""
+    return jobs.csv_load_job(_csv_lines(spark, folder), fresh_path(spark, "csv_load_job"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadscan.operators import audits
+from roadscan.operators import audits, tracks
 from roadscan.plans.reports import write_report
 from roadscan.sources import csvlines, trace
 from roadscan.sources.files import read_observations, write_observations_by_kind
@@ -117,3 +117,49 @@ def trace_audit(lines: DataFrame, out: str, mode: str = "overwrite", block_lines
     obs = trace_to_csv(lines, out, mode, block_lines, keep_table=True)
     vehicles = obs.where(F.col("kind") == "vehicle").withColumnRenamed("place", "lane")
     return audit_reports(vehicles, f"{out}/reports", mode)
+
+
+def _partitioned(df: DataFrame, path: str, by: str, mode: str) -> DataFrame:
+    """Write one folder per value of the text column ``by``; returns all rows read back."""
+    df.write.mode(mode).partitionBy(by).parquet(path)
+    columns = [c for c in df.columns if c != by]
+    return df.sparkSession.read.schema(df.select(*columns, by).schema).parquet(path)
+
+
+def clean_tracks_job(vehicles: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+    """Sort vehicle rows into clean and unusable ones, written in one pass.
+
+    ``<out>/tracks/status=clean`` is the cleaned observation table, and the other folders
+    beside it are the quarantine, one per reason.  Returns all rows with their ``status``.
+    """
+    return _partitioned(tracks.clean_tracks(vehicles), f"{out}/tracks", "status", mode)
+
+
+def complete_tracks_job(vehicles: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+    """Write a position for every whole second of each vehicle's track to ``<out>/result``."""
+    return _save(tracks.complete_tracks(vehicles), f"{out}/result", mode)
+
+
+def trip_job(lines: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+    """Vehicle trips from trace lines.
+
+    Writes the trips to ``<out>/result`` and the number of trips per pair of end lanes to
+    ``<out>/origin_destination``.
+    """
+    vehicles = _save(trace.trace_vehicles(lines), f"{out}/observations", mode)
+    result = _save(tracks.trips(vehicles), f"{out}/result", mode)
+    pairs = result.groupBy("from_lane", "to_lane").agg(F.count(F.lit(1)).alias("n_trips"))
+    pairs.write.mode(mode).parquet(f"{out}/origin_destination")
+    return result
+
+
+def csv_load_job(lines: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+    """Load vehicle and person CSV lines into one observation table.
+
+    Writes the valid rows of both kinds with ``kind`` and ``file`` to
+    ``<out>/observations``, bad lines to ``<out>/bad_lines`` and a report with one row per
+    file to ``<out>/result``, which is returned.
+    """
+    csvlines.all_rows(lines).write.mode(mode).parquet(f"{out}/observations")
+    csvlines.bad_lines(lines).write.mode(mode).parquet(f"{out}/bad_lines")
+    return _save(csvlines.load_report(lines), f"{out}/result", mode)

@@ -128,7 +128,7 @@ REPORT_GAPS = f"SELECT 'id: ' || id || ' ' || prev_tick::VARCHAR || '-' || tick:
 
 # --- raw CSV lines ----------------------------------------------------------------
 
-_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _CSV = rf"""
 WITH c AS (SELECT file, line_no, text, regexp_replace(text, '\r$', '') AS clean FROM csv_lines),
 f AS (SELECT *, string_split(clean, ',') AS f, regexp_matches(clean, '^\s*$') AS blank FROM c),
@@ -175,3 +175,105 @@ LANE_COUNT_JOB = _counts(_CSV_VEHICLES, "lane")
 STUCK_JOB = _stuck(_CSV_VEHICLES, "lane")
 GAPS_JOB = _gaps(_CSV_VEHICLES)
 JUMPS_JOB = _jumps(_CSV_VEHICLES)
+
+# --- traffic and tracks -------------------------------------------------------------
+
+
+def _metres(a: str, b: str) -> str:
+    """Haversine metres between the positions of the row aliases ``a`` and ``b``."""
+    h = (
+        f"sin(radians({b}.y - {a}.y) / 2) ** 2 + cos(radians({a}.y)) * cos(radians({b}.y))"
+        f" * sin(radians({b}.x - {a}.x) / 2) ** 2"
+    )
+    return f"2 * 6371000.0 * asin(sqrt(least(1.0, {h})))"
+
+
+_TIMED = "time IS NOT NULL AND NOT isnan(time) AND time >= 0"
+_PLACED = f"{_TIMED} AND x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y) AND x <> 0 AND y <> 0"
+
+LANE_TRAFFIC = f"""
+WITH s AS (SELECT lane, id, trunc(time)::BIGINT AS tick,
+                  avg(DISTINCT CASE WHEN NOT isnan(speed) THEN speed END) AS speed
+           FROM vehicle_obs WHERE lane IS NOT NULL AND {_TIMED} GROUP BY ALL)
+SELECT lane, tick - tick % 900 AS interval_start, count(DISTINCT id) AS n_vehicles,
+       count(*) AS vehicle_seconds, avg(speed) AS mean_speed
+FROM s GROUP BY ALL"""
+
+LANE_TRANSITIONS = f"""
+WITH d AS (SELECT DISTINCT id, time, lane FROM vehicle_obs WHERE lane IS NOT NULL AND {_TIMED}),
+l AS (SELECT *, lag(lane) OVER w AS from_lane, lag(time) OVER w AS before FROM d
+      WINDOW w AS (PARTITION BY id ORDER BY time, lane))
+SELECT from_lane, lane AS to_lane, count(*) AS n_moves, count(DISTINCT id) AS n_vehicles
+FROM l WHERE from_lane <> lane AND time - before <= 1 GROUP BY ALL"""
+
+CLOSE_FOLLOWING = f"""
+WITH r AS (SELECT DISTINCT id, lane, time, pos, speed FROM vehicle_obs
+           WHERE lane IS NOT NULL AND {_TIMED} AND NOT isnan(pos) AND NOT isnan(speed)),
+p AS (SELECT a.*, b.id AS leader_id, b.pos AS lead_pos, b.speed AS lead_speed,
+             min(b.pos) OVER (PARTITION BY a.id, a.lane, a.time, a.pos, a.speed) AS nearest
+      FROM r a JOIN r b ON a.lane = b.lane AND a.time = b.time AND a.id <> b.id AND b.pos > a.pos)
+SELECT lane, time, id, leader_id, lead_pos - pos AS gap_m, speed - lead_speed AS closing_speed,
+       (lead_pos - pos) / (speed - lead_speed) AS contact_s
+FROM p WHERE lead_pos = nearest AND speed > lead_speed AND (lead_pos - pos) / (speed - lead_speed) < 3"""
+
+VEHICLE_PERSON_ENCOUNTERS = f"""
+WITH v AS (SELECT * FROM vehicle_obs WHERE {_PLACED}), p AS (SELECT * FROM person_obs WHERE {_PLACED}),
+m AS (SELECT v.id AS vehicle_id, p.id AS person_id, v.time AS time, {_metres("v", "p")} AS d
+      FROM v JOIN p ON v.time = p.time)
+SELECT vehicle_id, person_id, count(DISTINCT time) AS n_times, min(time) AS first_time,
+       max(time) AS last_time, min(d) AS min_distance_m
+FROM m WHERE d <= 50 GROUP BY ALL"""
+
+
+def _wrong(a: str, b: str) -> str:
+    """Whether the step from ``a`` to ``b`` disagrees with the speed of ``b``."""
+    error = f"abs({_metres(a, b)} / ({b}.time - {a}.time) - {b}.speed)"
+    return f"coalesce(NOT isnan({b}.speed) AND {error} > 10, false)"
+
+
+CLEAN_TRACKS = f"""
+WITH r AS (SELECT DISTINCT * FROM vehicle_obs),
+u AS (SELECT *, count(*) OVER (PARTITION BY id, time) AS n FROM r WHERE {_PLACED}),
+g AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY time) AS k FROM u WHERE n = 1),
+j AS (SELECT c.*, CASE WHEN {_wrong("p", "c")} AND {_wrong("c", "s")} AND NOT {_wrong("p", "s")}
+                       THEN 'stray' ELSE 'clean' END AS status
+      FROM g c LEFT JOIN g p ON p.id = c.id AND p.k = c.k - 1 LEFT JOIN g s ON s.id = c.id AND s.k = c.k + 1
+      WHERE p.id IS NOT NULL AND s.id IS NOT NULL
+      UNION ALL SELECT c.*, 'clean' FROM g c
+      WHERE c.k = 1 OR c.k = (SELECT max(k) FROM g WHERE g.id = c.id))
+SELECT *, CASE WHEN {_TIMED} THEN 'no_position' ELSE 'no_time' END AS status FROM r
+WHERE NOT coalesce({_PLACED}, false)
+UNION ALL SELECT * EXCLUDE (n), 'conflict' FROM u WHERE n > 1
+UNION ALL SELECT * EXCLUDE (n, k) FROM j"""
+
+COMPLETE_TRACKS = f"""
+WITH d AS (SELECT DISTINCT id, time, x, y FROM vehicle_obs WHERE {_PLACED}),
+s AS (SELECT id, time, avg(x) AS x, avg(y) AS y FROM d GROUP BY ALL),
+t AS (SELECT id, unnest(range(ceil(min(time))::BIGINT, floor(max(time))::BIGINT + 1)) AS tick FROM s GROUP BY id),
+b AS (SELECT t.*, s.time AS t0, s.x AS x0, s.y AS y0 FROM t ASOF JOIN s ON t.id = s.id AND t.tick::DOUBLE >= s.time),
+n AS (SELECT b.*, s.time AS t1, s.x AS x1, s.y AS y1 FROM b ASOF JOIN s ON b.id = s.id AND b.tick::DOUBLE <= s.time)
+SELECT id, tick, CASE WHEN t0 = tick THEN x0 ELSE x0 + (x1 - x0) * (tick - t0) / (t1 - t0) END AS x,
+       CASE WHEN t0 = tick THEN y0 ELSE y0 + (y1 - y0) * (tick - t0) / (t1 - t0) END AS y, t0 <> tick AS filled
+FROM n"""
+
+CSV_LOAD = (
+    _CSV
+    + """
+SELECT file, count(*) AS n_lines, count_if(blank) AS n_blank, count_if(valid) AS n_valid,
+       count_if(NOT blank AND NOT valid) AS n_bad, count_if(valid AND f[8] = 'empty') AS n_no_time,
+       min(CASE WHEN valid AND f[8] <> 'empty' THEN trim(f[8])::DOUBLE END) AS first_time,
+       max(CASE WHEN valid AND f[8] <> 'empty' THEN trim(f[8])::DOUBLE END) AS last_time
+FROM v GROUP BY file"""
+)
+
+#: Over the vehicle rows of all traces as the view ``trace_rows``.
+TRIPS = f"""
+WITH r AS (SELECT DISTINCT file, id, time, lane, x, y, speed FROM trace_rows WHERE id IS NOT NULL AND time IS NOT NULL),
+l AS (SELECT file, id, first(lane ORDER BY time, lane) AS from_lane, first(lane ORDER BY time DESC, lane) AS to_lane
+      FROM r WHERE lane IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY file, id ORDER BY time, x, y) AS k FROM r WHERE x IS NOT NULL AND y IS NOT NULL),
+m AS (SELECT b.file, b.id, sum({_metres("a", "b")}) AS d FROM o a JOIN o b ON a.file = b.file AND a.id = b.id AND b.k = a.k + 1 GROUP BY ALL),
+e AS (SELECT file, id, min(time) AS depart, max(time) AS arrive, count(DISTINCT CASE WHEN speed = 0 THEN time END) AS standing_s
+      FROM r GROUP BY ALL)
+SELECT file, id, depart, arrive, from_lane, to_lane, coalesce(d, 0) AS distance_m, standing_s
+FROM e LEFT JOIN l USING (file, id) LEFT JOIN m USING (file, id)"""

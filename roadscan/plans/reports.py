@@ -57,20 +57,17 @@ def format_report(df: DataFrame, kind: str) -> tuple[DataFrame, list[Column]]:
         return out, [F.col("_k0")]
     if kind in ("gaps", "gaps_compat"):
         line = F.concat(F.lit("id: "), _text("id"), F.lit(" "), _text("prev_tick"), F.lit("-"), _text("tick"))
-        return _id_ordered(df, line, kind == "gaps_compat", extra="prev_tick")
+        return _id_ordered(df, line, extra="prev_tick")
     if kind in ("jumps", "jumps_compat"):
         d = F.col("distance_m") if kind == "jumps_compat" else F.round("distance_m", 3)
         line = F.concat(
             _text("id"), F.lit(" - "), _text("tick"), F.lit(" d: "), number_text(d), F.lit(" s: "), number_text("speed")
         )
-        return _id_ordered(df, line, kind == "jumps_compat", extra="distance_m")
+        return _id_ordered(df, line, extra="distance_m")
     raise ValueError(f"unknown report kind {kind!r}; expected one of {KINDS}")
 
 
-def _id_ordered(df: DataFrame, line: Column, int_ids: bool, extra: str) -> tuple[DataFrame, list[Column]]:
-    if int_ids:
-        out = df.select(line.alias("line"), F.col("id").alias("_k0"), F.col("tick").alias("_k1"), F.col(extra).alias("_k2"))
-        return out, [F.col("_k0"), F.col("_k1"), F.col("_k2")]
+def _id_ordered(df: DataFrame, line: Column, extra: str) -> tuple[DataFrame, list[Column]]:
     out = df.select(
         line.alias("line"),
         int_order("id").alias("_k0"),

@@ -28,8 +28,8 @@ FIELDS = {
 }
 NUMERIC = ("x", "y", "angle", "speed", "pos")
 
-# A decimal number with optional sign and surrounding blanks (no exponent).
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+# A decimal number: optional sign, digits with at most one point, optional exponent.
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _NUMBER_OR_NAN = rf"^\s*(?:{_DECIMAL}|NaN)\s*$"
 _TIME = rf"^\s*{_DECIMAL}\s*$"
 # The word written for observations that precede the first timestep.
@@ -145,3 +145,31 @@ def valid_text_rows(lines: DataFrame, kind: str = "vehicle") -> DataFrame:
         t.alias("time_text"),
         F.when(t == F.lit(EMPTY_TIME), F.lit(None)).otherwise(F.trim(t)).try_cast("double").alias("time"),
     )
+
+
+def all_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of the valid lines of all files: ``(kind, file, line_no, id, ..., place, time)``.
+
+    ``kind`` is the folder of the file, and ``place`` the lane of a vehicle or the edge of
+    a person.
+    """
+    valid = classify_lines(lines).where(F.col("status") == "valid")
+    kind = F.substring_index("file", "/", 1).alias("kind")
+    return valid.select(kind, "file", "line_no", *_typed(("id", *NUMERIC, "place", "time")))
+
+
+def load_report(lines: DataFrame) -> DataFrame:
+    """Per file: its lines by kind, the rows without a time, and the times it spans.
+
+    ``(file, n_lines, n_blank, n_valid, n_bad, n_no_time, first_time, last_time)``.
+    """
+    c = classify_lines(lines)
+    valid = F.col("status") == "valid"
+    time = F.when(valid & (_field(7) != EMPTY_TIME), F.trim(_field(7)).try_cast("double"))
+    return c.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("blank", "valid", "bad")],
+        F.count_if(valid & (_field(7) == EMPTY_TIME)).alias("n_no_time"),
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+    )

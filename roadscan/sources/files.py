@@ -18,7 +18,7 @@ from roadscan.sources.csvlines import FIELDS, observation_schema
 
 # CSV options shared by the writer and the reader: no header, RFC 4180 quoting
 # (a quote inside a value is doubled), values kept exactly (no trimming), nulls
-# as empty fields.
+# as empty fields and empty text as two quotes.
 _CSV = {
     "header": "false",
     "sep": ",",
@@ -30,6 +30,9 @@ _CSV = {
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
+# The reader turns an unquoted empty field into this mark, and the mark into null, so
+# that a quoted empty field stays an empty text.
+_READ = _CSV | {"nullValue": "\x00", "emptyValue": ""}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,7 +46,7 @@ def write_observations(df: DataFrame, path: str, mode: str = "error", kind: str
     Columns are written in the fixed order ``id,x,y,angle,speed,pos,<place>,time``.
     Doubles use the shortest text that reads back as the same double (``7.0``,
     ``13.89``, ``NaN``); a null is an empty field; a value holding a comma, quote or
-    line break is quoted with inner quotes doubled.
+    line break is quoted with inner quotes doubled; an empty text is ``""``.
     """
     df.select(*FIELDS[kind]).write.mode(mode).options(**_CSV).csv(path)
 
@@ -77,7 +80,7 @@ def read_observations(
     schema = observation_schema(kind)
     text = [f.name for f in schema.fields if raw or f.name == "time"]
     schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in schema.fields])
-    reader = spark.read.schema(schema).options(**_CSV).option("mode", mode)
+    reader = spark.read.schema(schema).options(**_READ).option("mode", mode)
     rows = reader.option("multiLine", "true" if multi_line else "false").csv(path)
     if raw:
         return rows

@@ -72,7 +72,7 @@ def test_time_gaps_default(spark, block):
 
 def test_time_gaps_compat(spark):
     got = audits.time_gaps(_gap_table(spark), compat=True).collect()
-    expected = [(1, 2, 5), (2, 3, 3), (4, 0, 0), (6, 16777216, 16777216), (10, 7, 9)]
+    expected = [("1", 2, 5), ("2", 3, 3), ("4", 0, 0), ("6", 16777216, 16777216), ("10", 7, 9)]
     assert bag(got) == bag(expected)
 
 
@@ -82,15 +82,15 @@ def test_time_gaps_copies_are_a_multiset(spark):
     assert bag(got) == bag([("1", 3, 3), ("1", 3, 3), ("1", 4, 4), ("1", 4, 9)])
 
 
-def test_time_gaps_compat_rejects_text_ids(spark):
-    rows = [("veh0", 0.0, 0.0, 0.0, "a", 1.0), ("7", 0.0, 0.0, 0.0, "a", 2.0)]
-    with pytest.raises(Exception, match="32-bit integer"):
-        audits.time_gaps(vehicles(spark, rows), compat=True).collect()
+def test_time_gaps_compat_keeps_other_ids_as_text(spark):
+    rows = [(i, 0.0, 0.0, 0.0, "a", t) for i in ("veh0", "veh00", "99999999999") for t in (1.0, 4.0)]
+    expected = [("veh0", 1, 4), ("veh00", 1, 4), ("99999999999", 1, 4)]
+    assert bag(audits.time_gaps(vehicles(spark, rows), compat=True).collect()) == bag(expected)
 
 
 def test_time_gaps_compat_merges_leading_zero_ids(spark):
-    rows = [("007", 0.0, 0.0, 0.0, "a", 1.0), ("7", 0.0, 0.0, 0.0, "a", 5.0)]
-    assert bag(audits.time_gaps(vehicles(spark, rows), compat=True).collect()) == bag([(7, 1, 5)])
+    rows = [("007", 0.0, 0.0, 0.0, "a", 1.0), ("+7", 0.0, 0.0, 0.0, "a", 5.0)]
+    assert bag(audits.time_gaps(vehicles(spark, rows), compat=True).collect()) == bag([("7", 1, 5)])
 
 
 # (id, previous row, row) as (x, y, speed, time); metres rounded to 3 places.
@@ -139,11 +139,11 @@ def test_position_jumps(spark):
 
 def test_position_jumps_compat(spark):
     got = {r.id: r for r in audits.position_jumps(_jump_table(spark), compat=True).collect()}
-    assert sorted(got) == [2, 3, 5, 7]
-    assert round(got[2].distance_m, 3) == 144.159
-    assert round(got[5].distance_m, 3) == 138.741
+    assert sorted(got) == ["2", "3", "5", "7"]
+    assert round(got["2"].distance_m, 3) == 144.159
+    assert round(got["5"].distance_m, 3) == 138.741
     # Speed passes through single precision.
-    assert got[2].speed == pytest.approx(13.890000343322754, abs=0)
+    assert got["2"].speed == pytest.approx(13.890000343322754, abs=0)
 
 
 def test_copies_pair_at_zero_distance(spark):

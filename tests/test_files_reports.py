@@ -95,3 +95,9 @@ def test_empty_time_reads_as_null(spark, scratch):
     with open(path, "w") as f:
         f.write("1,6.1,49.6,0.0,1.0,2.0,e1_0,empty\n1,6.1,49.6,0.0,1.0,2.0,e1_0,3.0\n")
     assert sorted(r["time"] or 0.0 for r in read_observations(spark, path).collect()) == [0.0, 3.0]
+
+
+def test_null_and_empty_text_stay_apart_in_csv(spark, scratch):
+    rows = vehicles(spark, [("", 6.1, 49.6, None, "", 1.0), ("1", None, 49.6, 2.0, None, None), ('a,"b', 0.5, 49.6, 2.0, "x", 3.0)])
+    write_observations(rows, f"{scratch}/rows")
+    assert bag(read_observations(spark, f"{scratch}/rows").collect()) == bag(rows.collect())

@@ -43,6 +43,12 @@ CASES = {
     "stuck_job": (catalog.stuck_job, sql.STUCK_JOB),
     "gaps_job": (catalog.gaps_job, sql.GAPS_JOB),
     "jumps_job": (catalog.jumps_job, sql.JUMPS_JOB),
+    "lane_transitions": (catalog.lane_transitions, sql.LANE_TRANSITIONS),
+    "close_following": (catalog.close_following, sql.CLOSE_FOLLOWING),
+    "vehicle_person_encounters": (catalog.vehicle_person_encounters, sql.VEHICLE_PERSON_ENCOUNTERS),
+    "clean_tracks_job": (catalog.clean_tracks_job, sql.CLEAN_TRACKS),
+    "complete_tracks_job": (catalog.complete_tracks_job, sql.COMPLETE_TRACKS),
+    "csv_load_job": (catalog.csv_load_job, sql.CSV_LOAD),
 }
 
 
@@ -56,6 +62,21 @@ def tables(request, data_root):
     con.close()
 
 
+def test_lane_traffic_matches_sql(spark, tables):
+    # Means are compared closely but not rounded: the order of a sum changes their last digits.
+    folder, con = tables
+    keyed = lambda rows: {tuple(r[:4]): -1 if r[4] is None else r[4] for r in rows}
+    assert keyed(catalog.lane_traffic(spark, folder).collect()) == pytest.approx(keyed(con.execute(sql.LANE_TRAFFIC).fetchall()), rel=1e-9)
+
+
+def test_trips_match_sql(spark, tables, scratch):
+    folder, con = tables
+    catalog.trace_vehicles(spark, folder).write.parquet(f"{scratch}/rows")
+    con.execute(f"CREATE OR REPLACE VIEW trace_rows AS SELECT * FROM '{scratch}/rows/*.parquet'")
+    got = catalog.trip_job(spark, folder).collect()
+    assert got and bag(got, 4) == bag(con.execute(sql.TRIPS).fetchall(), 4)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, tables, name):
     folder, con = tables
