@@ -49,16 +49,17 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(words, first word of each block, ids above 60 bits)`` of unsigned 64-bit ids."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    selector = np.full(n, ESCAPE, np.int64)
+    selector = np.full(n, ESCAPE, np.int8)
     block_end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
+    left = block_end - np.arange(n)
     # From few wide ids to many narrow ones; the last that fits packs most.
     for s in range(len(COUNTS) - 1, -1, -1):
         count = int(COUNTS[s])
-        wide = np.concatenate(([0], np.cumsum(ids >> np.uint64(60 // count) != 0)))
-        stop = np.arange(n) + count
-        fits = stop <= block_end
-        fits[fits] = wide[stop[fits]] == wide[np.flatnonzero(fits)]
-        selector[fits] = s
+        wide = np.concatenate(([0], np.cumsum(ids >> np.uint64(60 // count) != 0, dtype=np.int32)))
+        fits = (wide[count:] == wide[:-count]) & (left[: max(0, n - count + 1)] >= count)
+        selector[: len(fits)][fits] = s
+        if count > 1 and not fits.any():
+            break  # more and narrower ids fit nowhere either
     step = np.append(COUNTS, [1, 1])[selector]
     # All blocks advance together, one word at a time.
     used, at = np.zeros(n, bool), np.arange(0, n, BLOCK)
