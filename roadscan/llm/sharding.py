@@ -1,16 +1,20 @@
 """Balanced label propagation: linked documents share shards, shards stay even.
 
 Documents carry links (any key that several documents share, such as their exact
-text).  In each round a linked document moves towards the shard that holds most
-of its neighbours, as far as that shard's quota has room.  Documents without
-links then fill the shards up to equal sizes, the large ones first.
-
-Only one row per shard ever reaches the driver; everything else is joins and
-aggregates over narrow rows without texts.
+text).  The few groups of linked documents that are large beside a shard are placed
+first, each on as few shards as its bytes need.  Every other group then moves to the
+shard that holds most of it, as far as that shard has room; those left out ask again,
+until none can move.  Groups without a neighbour on an open shard, and documents
+without links, then fill the shards up to equal sizes, the large ones first.
+
+Only a bounded number of rows reaches the driver: one per shard, and one per large
+group.  Everything else is joins and aggregates over narrow rows without texts.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +23,6 @@ from pyspark.sql import functions as F
 from roadscan.plans.workspace import fresh_path, materialize
 
 SHARDS = 24
-ROUNDS = 3
 
 #: A document's size is its text's bytes and this many for its id.
 ROW_BYTES = 8
@@ -27,70 +30,108 @@ ROW_BYTES = 8
 #: Running totals are taken in this many hashed parts, which are then added up.
 PARTS = 1024
 
-#: A group of linked documents above this share of a shard may be divided.
-DIVISIBLE = 1 / 16
+#: A group of linked documents with this share of a shard's bytes or rows is large.
+LARGE = 1 / 200
+
+#: A shard may exceed its quota by this share to keep a large group whole.
+SLACK = 1 / 200
 
 #: Documents fill the shards in these classes: smallest size as a share of a shard.
 CLASSES = (1 / 50, 1 / 1000, 0.0)
 
 
-def _chance(seed: int, key: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) / float(1 << 52)
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(PARTS)).cast("int")
-
-
-def _before(df: DataFrame, value: Column, within: list[str]) -> DataFrame:
+def _before(df: DataFrame, value: Column, within: list[str], key: str = "doc_id") -> DataFrame:
     """``df`` with ``before``: the total of ``value`` over the rows ahead in its group.
 
-    Rows are ordered by a hashed part, then by id.  Each part runs on its own and
+    Rows are ordered by a hashed part, then by ``key``.  Each part runs on its own and
     starts from the total of the parts ahead of it.
     """
-    df = df.withColumn("part", _part()).withColumn("value", value)
+    part = F.pmod(F.xxhash64(F.lit(7), key), F.lit(PARTS)).cast("int")
+    df = df.withColumn("part", part).withColumn("value", value)
     totals = df.groupBy(*within, "part").agg(F.sum("value").alias("total"))
     ahead = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*within, "part", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("start"))
-    inside = Window.partitionBy(*within, "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*within, "part").orderBy(key, "size").rowsBetween(Window.unboundedPreceding, -1)
     own = df.withColumn("own", F.coalesce(F.sum("value").over(inside), F.lit(0)))
     return own.join(totals, [*within, "part"]).withColumn("before", F.col("start") + F.col("own")).drop("part", "value", "start", "own")
 
 
-def _loads(df: DataFrame, shards: int, by: str = "shard") -> list[int]:
-    got = {r[0]: r[1] for r in df.groupBy(by).agg(F.sum("size")).collect()}
+def _loads(df: DataFrame, shards: int) -> list[int]:
+    got = {r[0]: r[1] for r in df.groupBy("shard").agg(F.sum("size")).collect()}
     return [got.get(s, 0) for s in range(shards)]
 
 
+def _added(loads: list[float], df: DataFrame) -> list[float]:
+    return [a + b for a, b in zip(loads, _loads(df, len(loads)), strict=True)]
+
+
 def _lookup(values: list[float], at: Column) -> Column:
     return F.element_at(F.array(*[F.lit(float(v)) for v in values]), at + 1)
 
 
-def _propagate(linked: DataFrame, quota: float, shards: int, seed: int) -> DataFrame:
-    """One round: move documents towards the open shard with most of their neighbours."""
-    spark = linked.sparkSession
-    room = [max(0.0, quota - x) for x in _loads(linked, shards)]
-    tally = linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
-    homes = tally.groupBy("link").agg(
-        F.collect_list(F.struct("bytes", (-F.col("shard")).alias("near"))).alias("homes"), F.sum("bytes").alias("group_bytes")
-    )
-    around = F.transform("homes", lambda h: F.struct(h["bytes"].alias("bytes"), h["near"].alias("near")))
-    best = F.array_max(F.filter(around, lambda h: _lookup(room, -h["near"]) > 0))
-    here = F.array_max(F.filter(around, lambda h: h["near"] == -F.col("shard")))
-    asked = (
-        linked.join(homes, "link")
-        .withColumn("best", best)
-        .withColumn("target", F.when(F.col("best") > here, -F.col("best.near")))
-        .withColumn("whole", F.col("group_bytes") < quota * DIVISIBLE)
-        .drop("homes", "best", "group_bytes")
+def _groups(nodes: DataFrame) -> DataFrame:
+    """``link, size, n, homes`` of every shared link; ``homes`` has its bytes on each shard."""
+    tally = nodes.where("link is not null").groupBy("link", "shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    homes = F.collect_list(F.struct("bytes", "shard")).alias("homes")
+    return tally.groupBy("link").agg(F.sum("bytes").alias("size"), F.sum("n").alias("n"), homes).where("n > 1")
+
+
+def _pack(sizes: list[int], quota: float, shards: int) -> list[list[tuple[int, float]]]:
+    """``(shard, bytes)`` parts of each group, for sizes in falling order.
+
+    A group goes whole to the emptiest shard.  If that has no room for it, it fills the
+    emptiest shards one after the other, which are then as few as can hold it.
+    """
+    room, placed = [quota] * shards, []
+    for left in sizes:
+        parts = []
+        while left > 0:
+            at = max(range(shards), key=room.__getitem__)
+            # Rounding may leave a last group without any room: it stays whole.
+            taken = left if left <= room[at] + SLACK * quota or room[at] <= 0 else room[at]
+            room[at] -= taken
+            left -= taken
+            parts.append((at, taken))
+        placed.append(parts)
+    return placed
+
+
+def _place_large(nodes: DataFrame, large: DataFrame, quota: float, shards: int) -> tuple[DataFrame, DataFrame]:
+    """The documents of the large groups with their shard, and all other documents."""
+    rows = sorted(large.select("link", "size").collect(), key=lambda r: (-r["size"], r["link"]))
+    plan = [
+        {"large": r["link"], "shards": [s for s, _ in parts], "bounds": list(accumulate(b for _, b in parts))[:-1]}
+        for r, parts in zip(rows, _pack([r["size"] for r in rows], quota, shards), strict=True)
+    ]
+    kind = f"array<struct<large:{large.schema['link'].dataType.simpleString()},shards:array<int>,bounds:array<double>>>"
+    table = nodes.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), kind)))
+    found = nodes.drop("shard").join(F.broadcast(table), F.col("link") == F.col("large"), "left")
+    found = materialize(found, fresh_path(nodes.sparkSession, "shard-large"))
+    middle = F.col("before") + F.col("size") / 2
+    shard = F.get("shards", F.size(F.filter("bounds", lambda b: b <= middle)))
+    inside = _before(found.where("large is not null"), F.col("size"), ["link"]).withColumn("shard", shard)
+    extra = ("large", "shards", "bounds")
+    return inside.drop("before", *extra), found.where("large is null").drop(*extra)
+
+
+def _propagate(groups: DataFrame, loads: list[float], quota: float, seed: int) -> DataFrame:
+    """One round: ``groups`` with the ``shard`` that each can move to, null for the others.
+
+    A group asks for the shard with most of its bytes among those with room for all of
+    it.  Ties are drawn, with chances in proportion to the room.
+    """
+    room = [max(0.0, quota - x) for x in loads]
+    draw = lambda s: (F.pmod(F.xxhash64(F.lit(seed), "link", s), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
+    fits = F.filter("homes", lambda h: _lookup(room, h["shard"]) >= F.col("size"))
+    ranked = F.transform(
+        fits, lambda h: F.struct(h["bytes"].alias("bytes"), (F.log(draw(h["shard"])) / _lookup(room, h["shard"])).alias("lot"), h["shard"].alias("shard"))
     )
-    asked = materialize(asked, fresh_path(spark, "shard-asked"))
-    wanted = _loads(asked.where(F.col("target").isNotNull()), shards, "target")
-    rate = [min(1.0, r / w) if w else 0.0 for r, w in zip(room, wanted, strict=True)]
-    # A small group moves together or not at all; a large one moves as far as there is room.
-    lot = F.when(F.col("whole"), _chance(seed, "link")).otherwise(_chance(seed, "doc_id"))
-    moves = F.col("target").isNotNull() & (lot < F.coalesce(_lookup(rate, F.col("target")), F.lit(0.0)))
-    return asked.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target", "whole")
+    asked = groups.withColumn("target", F.array_max(ranked)["shard"])
+    moving = _before(asked.where("target is not null"), F.col("size"), ["target"], "link")
+    moves = F.col("before") + F.col("size") <= _lookup(room, F.col("target"))
+    moved = moving.withColumn("shard", F.when(moves, F.col("target"))).drop("before", "target")
+    stuck = asked.where("target is null").withColumn("shard", F.lit(None).cast("int")).drop("target")
+    return materialize(moved.unionByName(stuck), fresh_path(groups.sparkSession, "shard-round"))
 
 
 def _fill(loads: list[float], total: float) -> list[float]:
@@ -103,34 +144,11 @@ def _fill(loads: list[float], total: float) -> list[float]:
     return [max(0.0, low - x) for x in loads]
 
 
-def assign(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, seed: int = 5) -> DataFrame:
-    """Give every node a ``shard`` and a ``slot``, gapless from 0 in its shard.
-
-    ``nodes`` has ``doc_id, size, link`` and any other columns; a null or unshared
-    ``link`` links nothing.  Equal rows are separate nodes.
-    """
-    spark = nodes.sparkSession
-    shared = nodes.groupBy("link").agg(F.count("*").alias("n")).where("link is not null and n > 1").select(F.col("link").alias("l"))
-    placed = nodes.join(shared, F.col("link") == F.col("l"), "left")
-    start = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).cast("int")
-    placed = placed.withColumn("linked", F.col("l").isNotNull()).drop("l").withColumn("shard", start)
-    placed = materialize(placed, fresh_path(spark, "shard-start"))
-    quota = (placed.agg(F.sum("size")).first()[0] or 0) / shards
-
-    linked, free = placed.where("linked"), placed.where("not linked")
-    for k in range(rounds):
-        linked = _propagate(linked, quota, shards, seed + k)
-    linked = materialize(linked, fresh_path(spark, "shard-linked"))
-
-    # What a shard holds beyond its quota is dealt out again with the free documents.
-    keep = [min(1.0, quota / x) if x else 1.0 for x in _loads(linked, shards)]
-    stays = _chance(seed + rounds, "doc_id") < _lookup(keep, F.col("shard"))
-    done = linked.where(stays)
-    free = free.unionByName(linked.where(~stays))
-    loads, above = _loads(done, shards), None
+def _deal(units: DataFrame, loads: list[float], quota: float, key: str) -> tuple[list[DataFrame], list[float]]:
+    """``units`` with a ``shard`` each so that loads end even, and the new loads."""
+    dealt, above, size = [], None, F.col("size")
     for share in CLASSES:
-        size = F.col("size")
-        chosen = free.where(size >= share * quota if above is None else (size >= share * quota) & (size < above))
+        chosen = units.where(size >= share * quota if above is None else (size >= share * quota) & (size < above))
         above = share * quota
         total = chosen.agg(F.sum("size")).first()[0]
         if total is None:
@@ -138,12 +156,48 @@ def assign(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, seed: i
         bounds = list(accumulate(_fill(loads, total)))[:-1]
         middle = F.col("before") + size / 2
         shard = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= middle)) if bounds else F.lit(0)
-        dealt = _before(chosen, size, []).withColumn("shard", shard.cast("int")).drop("before")
-        dealt = materialize(dealt, fresh_path(spark, "shard-dealt"))
-        loads = [a + b for a, b in zip(loads, _loads(dealt, shards), strict=True)]
-        done = done.unionByName(dealt)
-    slots = _before(done, F.lit(1).cast("long"), ["shard"])
-    return slots.withColumn("slot", F.col("before").cast("long")).drop("before", "linked")
+        placed = _before(chosen, size, [], key).withColumn("shard", shard.cast("int")).drop("before")
+        dealt.append(materialize(placed, fresh_path(units.sparkSession, "shard-dealt")))
+        loads = _added(loads, dealt[-1])
+    return dealt, loads
+
+
+def _settle(groups: DataFrame, loads: list[float], quota: float, seed: int) -> tuple[DataFrame, list[float]]:
+    """``link, shard`` of every group, each whole on one shard, and the new loads."""
+    settled, waiting = [], groups
+    while True:
+        asked = _propagate(waiting, loads, quota, seed + len(settled))
+        settled.append(asked.where("shard is not null"))
+        waiting = asked.where("shard is null").drop("shard")
+        after = _added(loads, settled[-1])
+        if after == loads or waiting.isEmpty():
+            break
+        loads = after
+    dealt, loads = _deal(waiting, after, quota, "link")
+    return reduce(DataFrame.unionByName, settled + dealt).select(F.col("link").alias("l"), "shard"), loads
+
+
+def assign(nodes: DataFrame, shards: int = SHARDS, seed: int = 5) -> DataFrame:
+    """Give every node a ``shard`` and a ``slot``, gapless from 0 in its shard.
+
+    ``nodes`` has ``doc_id, size, link`` and any other columns; a null or unshared
+    ``link`` links nothing.  Equal rows are separate nodes.
+    """
+    spark = nodes.sparkSession
+    start = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).cast("int")
+    nodes = materialize(nodes.withColumn("shard", start), fresh_path(spark, "shard-start"))
+    total, rows = nodes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    quota = total / shards
+
+    groups = materialize(_groups(nodes), fresh_path(spark, "shard-groups"))
+    large = (F.col("size") >= LARGE * quota) | (F.col("n") >= LARGE * rows / shards)
+    done, others = _place_large(nodes, groups.where(large), quota, shards)
+    done = materialize(done, fresh_path(spark, "shard-linked"))
+    homes, loads = _settle(groups.where(~large), _loads(done, shards), quota, seed)
+    others = materialize(others.join(homes, F.col("link") == F.col("l"), "left").drop("l"), fresh_path(spark, "shard-others"))
+    dealt, _ = _deal(others.where("shard is null").drop("shard"), loads, quota, "doc_id")
+    done = reduce(DataFrame.unionByName, [done, others.where("shard is not null"), *dealt])
+    return _before(done, F.lit(1).cast("long"), ["shard"]).withColumn("slot", F.col("before").cast("long")).drop("before")
 
 
 def text_nodes(docs: DataFrame) -> DataFrame:

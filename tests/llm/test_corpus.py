@@ -111,6 +111,29 @@ def test_shards_are_even_and_gapless(spark, docs, no_docs):
     assert sharding.shard(docs).count() == docs.count() and sharding.shard(no_docs).count() == 0
 
 
+def test_equal_texts_share_as_few_shards_as_hold_them(spark):
+    # A third of all rows has one text, 40% are pairs, and the rest is single; rows are equally long.
+    n = F.col("id")
+    key = F.when(n < 4000, 0).when(n < 8800, 1 + F.floor(n / 2)).otherwise(n + 1)
+    copies = spark.range(12000).select(n.alias("doc_id"), F.lpad(key.cast("string"), 92, "x").alias("text"))
+    homes, load = defaultdict(set), Counter()
+    for r in sharding.assign(sharding.text_nodes(copies)).collect():
+        homes[r["link"]].add(r["shard"])
+        load[r["shard"]] += r["size"]
+    assert Counter(map(len, homes.values())) == {1: len(homes) - 1, 8: 1}
+    assert len(load) == 24 and max(load.values()) < 1.02 * min(load.values())
+
+
+def test_pairs_stay_whole_when_every_document_has_a_copy(spark):
+    pairs = spark.range(12000).select(F.col("id").alias("doc_id"), F.lpad(F.floor(F.col("id") / 2).cast("string"), 92, "x").alias("text"))
+    homes, load = defaultdict(set), Counter()
+    for r in sharding.assign(sharding.text_nodes(pairs)).collect():
+        homes[r["link"]].add(r["shard"])
+        load[r["shard"]] += r["size"]
+    assert len(homes) == 6000 and all(len(s) == 1 for s in homes.values())
+    assert max(load.values()) < 1.02 * min(load.values())
+
+
 def test_token_codes_round_trip():
     pick = np.random.default_rng(2)
     for ids in ([], [0] * 3000, pick.integers(0, 50000, 5000), [1 << 63, 5, (1 << 60) - 1, 1 << 60] * 400):
