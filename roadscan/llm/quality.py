@@ -5,12 +5,13 @@ language and source are summarised in quantile sketches: counts per
 logarithmic bucket, which merge by adding, so that Spark's partial aggregation
 builds them and a language's sketch is the sum of its sources'.  A document is
 rejected when one of its rates lies far above what is usual for its language and
-source, or when it fails one of the two fixed base rules.
+source, or when it fails one of the two fixed base rules.  What a source may call
+usual is bounded by the other sources, so that a mostly bad one cannot pass itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadscan.llm.exprs import let, words
@@ -24,6 +25,13 @@ MAX_REPEAT_PERCENT = 50
 RATES = {"symbols": 0.05, "marks": 0.10, "dup_lines": 0.10, "repeats": 0.12}
 FENCE = 4.0
 
+#: A source's limit is at most this many times that of the other sources.  Symbols and marks
+#: per word differ widely between good sources; the other two are shares of a whole.
+BOUNDS = {"symbols": 4.0, "marks": 4.0, "dup_lines": 1.25, "repeats": 1.25}
+
+#: A language's other sources count together with this many documents of the other languages.
+PRIOR = 200
+
 #: Sources with fewer documents than this use the sketch of their whole language.
 MIN_GROUP = 200
 
@@ -125,18 +133,41 @@ def sketches(measured: DataFrame) -> DataFrame:
     )
 
 
-def _quantiles(sketch: DataFrame, by: list[str]) -> DataFrame:
-    """Documents, median and upper quartile of each group's sketch."""
-    ordered = Window.partitionBy(*by, "rate").orderBy("bucket")
-    upto = sketch.withColumn("upto", F.sum("n").over(ordered)).withColumn(
-        "all", F.sum("n").over(Window.partitionBy(*by, "rate"))
-    )
-    value = F.when(F.col("bucket") > 0, SMALLEST * F.pow(F.lit(GAMMA), F.col("bucket"))).otherwise(0.0)
+def _docs(sketch: Column) -> Column:
+    return F.aggregate(sketch, F.lit(0.0), lambda total, e: total + e["n"])
+
 
-    def at(q: float) -> Column:
-        return F.min(F.when(F.col("upto") >= q * F.col("all"), value))
+def _times(sketch: Column, factor: Column) -> Column:
+    return F.transform(sketch, lambda e: F.struct(e["bucket"].alias("bucket"), (e["n"] * factor).alias("n")))
 
-    return upto.groupBy(*by, "rate").agg(F.max("all").alias("docs"), at(0.5).alias("q50"), at(0.75).alias("q75"))
+
+def _worth(sketch: Column, docs: int) -> Column:
+    """``sketch`` scaled to ``docs`` documents; an empty one stays empty."""
+    factor = lambda s: F.when(_docs(s) > 0, docs / _docs(s)).otherwise(0.0)
+    return let(sketch, lambda s: let(factor(s), lambda f: _times(s, f)))
+
+
+def _highest(sketch: Column, spread: Column) -> Column:
+    """The highest accepted value by a sketch: an array of ``bucket, n``, in any order.
+
+    Buckets may occur several times, also with negative counts that take documents out.
+    Without documents, 0 counts as usual.
+    """
+
+    def at(s: Column, docs: Column, q: float) -> Column:
+        # Negative counts sort first in their bucket, so that no sum within it is too high.
+        def step(acc: Column, e: Column) -> Column:
+            upto = acc["upto"] + e["n"]
+            bucket = F.coalesce(acc["bucket"], F.when(upto >= q * docs, e["bucket"]))
+            return F.struct(upto.alias("upto"), bucket.alias("bucket"))
+
+        first = F.struct(F.lit(0.0).alias("upto"), F.lit(None).cast("int").alias("bucket"))
+        bucket = F.aggregate(s, first, step, lambda acc: acc["bucket"])
+        return F.when((docs > 0) & (bucket > 0), SMALLEST * F.pow(F.lit(GAMMA), bucket)).otherwise(0.0)
+
+    both = lambda s, docs: F.struct(at(s, docs, 0.5).alias("q50"), at(s, docs, 0.75).alias("q75"))
+    quartiles = let(F.sort_array(sketch), lambda s: let(_docs(s), lambda docs: both(s, docs)))
+    return let(quartiles, lambda q: q["q75"] + FENCE * F.greatest(q["q75"] - q["q50"], spread))
 
 
 def limits(sketch: DataFrame) -> DataFrame:
@@ -144,19 +175,24 @@ def limits(sketch: DataFrame) -> DataFrame:
 
     A source with fewer than ``MIN_GROUP`` documents takes its language's limits.
     """
-    whole = sketch.groupBy("lang", "rate", "bucket").agg(F.sum("n").alias("n"))
-    own = _quantiles(sketch, ["lang", "source"])
-    lang = _quantiles(whole, ["lang"]).select(
-        F.col("lang").alias("l"), F.col("rate").alias("r"), F.col("q50").alias("l50"), F.col("q75").alias("l75")
-    )
-    both = own.join(lang, own["lang"].eqNullSafe(lang["l"]) & (own["rate"] == lang["r"]))
-    small = F.col("docs") < MIN_GROUP
-    q50, q75 = F.when(small, F.col("l50")).otherwise(F.col("q50")), F.when(small, F.col("l75")).otherwise(F.col("q75"))
 
-    def limit(rate: str, spread: float) -> Column:
-        return F.max(F.when(F.col("rate") == rate, q75 + FENCE * F.greatest(q75 - q50, F.lit(spread)))).alias(f"max_{rate}")
+    def merged(by: list[str], name: str) -> DataFrame:
+        entries = F.collect_list(F.struct("bucket", F.col("n").cast("double").alias("n")))
+        return sketch.groupBy(*by, "rate", "bucket").agg(F.sum("n").alias("n")).groupBy(*by, "rate").agg(entries.alias(name))
+
+    lang = merged(["lang"], "same").withColumnsRenamed({"lang": "l", "rate": "r"})
+    both = merged(["lang", "source"], "own").join(lang, F.col("lang").eqNullSafe(F.col("l")) & (F.col("rate") == F.col("r")))
+    both = both.join(merged([], "every"), "rate")
+    left_out = _times(F.col("own"), F.lit(-1.0))
+    others = F.concat(F.concat("same", left_out), _worth(F.concat("every", left_out), PRIOR))
+
+    def of_rate(values: dict[str, float]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("rate"))
 
-    return both.groupBy("lang", "source").agg(*[limit(k, v) for k, v in RATES.items()])
+    usual = F.when(_docs(F.col("own")) < MIN_GROUP, F.col("same")).otherwise(F.col("own"))
+    highest = F.least(_highest(usual, of_rate(RATES)), of_rate(BOUNDS) * _highest(others, of_rate(RATES)))
+    found = both.select("lang", "source", "rate", highest.alias("highest"))
+    return found.groupBy("lang", "source").agg(*[F.max(F.when(F.col("rate") == k, F.col("highest"))).alias(f"max_{k}") for k in RATES])
 
 
 def judge(measured: DataFrame) -> DataFrame:

@@ -77,6 +77,24 @@ def test_quality_measures(docs, no_docs, rows):
     assert quality.judge(quality.measure(no_docs)).count() == 0
 
 
+def _measured(spark, sources):
+    """Made-up measures: ``source: (documents, share of them that stand out, symbols, repeated lines)`` of 100 each."""
+    rows = [
+        (k * 10000 + i, "en", name, 100, *((symbols, lines) if i < share * n else (0, 0)), 100, 0, 0)
+        for k, (name, (n, share, symbols, lines)) in enumerate(sources.items())
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows, "doc_id long, lang string, source string, n_words long, n_symbols long, n_dup_lines long, n_lines long, n_marks long, n_repeat_words long")
+
+
+def test_bad_source_does_not_set_its_own_limits(spark):
+    good = {"a": (500, 0, 0, 0), "b": (500, 0, 0, 0)}
+    for junk in ((290, 0), (0, 60)):
+        for others in (good, {}):
+            out = quality.judge(_measured(spark, others | {"bad": (400, 0.3, *junk)})).where("not kept").collect()
+            assert len(out) == 120 and all(r["source"] == "bad" and r["n_symbols"] + r["n_dup_lines"] > 0 for r in out)
+
+
 def test_secrets_scan_only_what_is_new(spark, docs, rows):
     ledger = fresh_path(spark, "ledger")
     got = {r["doc_id"]: r["spans"] for r in secrets.summary(secrets.scan(docs, ledger)).collect()}
