@@ -29,11 +29,11 @@ FENCE = 4.0
 #: per word differ widely between good sources; the other two are shares of a whole.
 BOUNDS = {"symbols": 4.0, "marks": 4.0, "dup_lines": 1.25, "repeats": 1.25}
 
-#: A language's other sources count together with this many documents of the other languages.
+#: A language's other sources count together with this many documents of all other sources.
 PRIOR = 200
 
-#: Sources with fewer documents than this use the sketch of their whole language.
-MIN_GROUP = 200
+#: The other sources' limit weighs as much in a source's own as this many of its documents.
+WEIGHT = 20
 
 #: Relative width of a sketch bucket, and the smallest rate told apart from 0.
 GAMMA = 1.05
@@ -173,7 +173,8 @@ def _highest(sketch: Column, spread: Column) -> Column:
 def limits(sketch: DataFrame) -> DataFrame:
     """One row per language and source with the highest accepted value of each rate.
 
-    A source with fewer than ``MIN_GROUP`` documents takes its language's limits.
+    It is the mean of the source's own limit, weighted by its documents, and that of the
+    other sources, so that a source gains its own standard gradually as it grows.
     """
 
     def merged(by: list[str], name: str) -> DataFrame:
@@ -189,9 +190,11 @@ def limits(sketch: DataFrame) -> DataFrame:
     def of_rate(values: dict[str, float]) -> Column:
         return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("rate"))
 
-    usual = F.when(_docs(F.col("own")) < MIN_GROUP, F.col("same")).otherwise(F.col("own"))
-    highest = F.least(_highest(usual, of_rate(RATES)), of_rate(BOUNDS) * _highest(others, of_rate(RATES)))
-    found = both.select("lang", "source", "rate", highest.alias("highest"))
+    def blended(other: Column) -> Column:
+        own = F.least(_highest(F.col("own"), of_rate(RATES)), of_rate(BOUNDS) * other)
+        return let(_docs(F.col("own")), lambda n: other + (own - other) * n / (n + WEIGHT))
+
+    found = both.select("lang", "source", "rate", let(_highest(others, of_rate(RATES)), blended).alias("highest"))
     return found.groupBy("lang", "source").agg(*[F.max(F.when(F.col("rate") == k, F.col("highest"))).alias(f"max_{k}") for k in RATES])
 
 

@@ -95,6 +95,12 @@ def test_bad_source_does_not_set_its_own_limits(spark):
             assert len(out) == 120 and all(r["source"] == "bad" and r["n_symbols"] + r["n_dup_lines"] > 0 for r in out)
 
 
+def test_small_source_keeps_its_usual_documents(spark):
+    # Every document of the small sources has many symbols.
+    sources = {"plain": (2000, 0, 0, 0), "few": (60, 1, 40, 0), "more": (199, 1, 40, 0), "most": (200, 1, 40, 0)}
+    assert quality.judge(_measured(spark, sources)).where("not kept").count() == 0
+
+
 def test_secrets_scan_only_what_is_new(spark, docs, rows):
     ledger = fresh_path(spark, "ledger")
     got = {r["doc_id"]: r["spans"] for r in secrets.summary(secrets.scan(docs, ledger)).collect()}
