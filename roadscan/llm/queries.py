@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadscan.llm import classifier, jaccard, mixing, phrases, quality, secrets, sharding, substrings, tokenfiles
+from roadscan.llm import classifier, jaccard, mixing, phrases, quality, secrets, sharding, substrings, tokencounts, tokenfiles
 from roadscan.plans.workspace import fresh_path, materialize
 from roadscan.sources.files import read_table
 
@@ -66,6 +66,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokenfiles.read(spark.read.parquet(path)).drop("ids")
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one training sequence."""
+    return tokencounts.count(read_table(spark, folder, "documents"), tokenfiles.default_tokenizer())
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that earlier documents have."""
     left = substrings.remove_repeats(read_table(spark, folder, "documents"))

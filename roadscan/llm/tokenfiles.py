@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadscan.llm import tokens
+from roadscan.llm.wordtokens import WordTokens
 
 #: Ids in a word by selector; the width is 60 divided by it.  Selector 15 is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -36,11 +37,8 @@ ROW_IDS = 1 << 19
 #: Id written after each document.
 END_ID = 2
 
-#: Encoded words kept by a worker before it starts afresh.
-CACHED_WORDS = 1 << 20
-
-#: Tokenizers and the words they have encoded, kept while a Python worker lives.
-_loaded: dict[int, tuple] = {}
+#: The ids of words by tokenizer, kept while a Python worker lives.
+_loaded: dict[int, WordTokens] = {}
 
 FILE = "part int, doc_ids array<long>, counts array<long>, words binary, blocks binary, large binary"
 
@@ -105,12 +103,11 @@ def write(docs: DataFrame, path: str, tokenizer: str) -> None:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
+        # Tasks already use all cores; threads of their own would only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         name = zlib.crc32(model.value.encode())
         if name not in _loaded:
-            _loaded[name] = Tokenizer.from_str(model.value), {}
-        coder, known = _loaded[name]
+            _loaded[name] = WordTokens(model.value, lambda ids: array("I", ids).tobytes())
         end, part = np.uint32(END_ID).tobytes(), TaskContext.get().partitionId()
         ids, texts, size = [], [], 0
 
@@ -120,18 +117,11 @@ def write(docs: DataFrame, path: str, tokenizer: str) -> None:
             columns = [pa.array([part], pa.int32()), pa.array([ids], pa.list_(pa.int64())), counts, *packed]
             return pa.record_batch(columns, names=["part", "doc_ids", "counts", "words", "blocks", "large"])
 
-        # Tasks already use all cores; threads of their own would only contend.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             every = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
             for at, some in tokens.chunks(every):
                 split = [t.split() for t in some]
-                new = list(set().union(*split).difference(known))
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set().union(*split))
-                coded = coder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded, strict=True))
+                known = _loaded[name].learn(split)
                 for i, words in zip(batch["doc_id"][at : at + len(some)].to_pylist(), split, strict=True):
                     ids.append(i)
                     texts.append(b"".join(map(known.__getitem__, words)) + end)
