@@ -11,10 +11,12 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from roadscan.llm import tokens
+from roadscan.llm import wordtokens
 from roadscan.llm.wordtokens import WordTokens
 
 #: Tokens that fit in one training sequence.
@@ -42,15 +44,14 @@ def count(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> DataFrame:
         if name not in _loaded:
             _loaded[name] = WordTokens(model.value, len)
         for batch in batches:
-            texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
-            numbers = []
-            for _, some in tokens.chunks(texts):
-                split = [t.split() for t in some]
-                known = _loaded[name].learn(split)
-                numbers.extend(sum(map(known.__getitem__, words)) for words in split)
-            sizes = pa.array([len(t) for t in texts], pa.int64())
-            over = pa.array([n > limit for n in numbers], pa.bool_())
-            columns = [batch["doc_id"], sizes, pa.array(numbers, pa.int64()), over]
+            numbers = [np.zeros(0, np.int64)]
+            for texts in wordtokens.chunks(batch["text"]):
+                words, index, ends = wordtokens.split(texts)
+                upto = np.cumsum(np.array(_loaded[name].values(words), np.int64)[index])
+                numbers.append(np.diff(np.concatenate(([0], upto))[ends], prepend=0))
+            numbers = np.concatenate(numbers)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
+            columns = [batch["doc_id"], sizes, pa.array(numbers), pa.array(numbers > limit)]
             yield pa.record_batch(columns, names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadscan.llm import tokens
+from roadscan.llm import wordtokens
 from roadscan.llm.wordtokens import WordTokens
 
 #: Ids in a word by selector; the width is 60 divided by it.  Selector 15 is the escape.
@@ -31,6 +31,10 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
 BLOCK = 1024
 
+#: The first id too wide for each selector, and the narrowest selector of each short id.
+_LIMITS = np.uint64(1) << (60 // COUNTS).astype(np.uint64)
+_NARROWEST = np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), "right").astype(np.int8)
+
 #: Ids in one row of a token file, apart from a single longer document.
 ROW_IDS = 1 << 19
 
@@ -40,23 +44,31 @@ END_ID = 2
 #: The ids of words by tokenizer, kept while a Python worker lives.
 _loaded: dict[int, WordTokens] = {}
 
-FILE = "part int, doc_ids array<long>, counts array<long>, words binary, blocks binary, large binary"
+FILE = "part int, before long, doc_ids array<long>, counts array<long>, words binary, blocks binary, large binary"
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(words, first word of each block, ids above 60 bits)`` of unsigned 64-bit ids."""
     ids = ids.astype(np.uint64)
     n = len(ids)
+    # The narrowest selector of each id, and then of each run of ids as it grows.
+    need = _NARROWEST[np.minimum(ids, np.uint64(len(_NARROWEST) - 1)).astype(np.intp)]
+    wide = np.flatnonzero(ids >= np.uint64(len(_NARROWEST)))
+    need[wide] = np.searchsorted(_LIMITS, ids[wide], "right")
     selector = np.full(n, ESCAPE, np.int8)
     block_end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
-    left = block_end - np.arange(n)
+    left = (block_end - np.arange(n)).astype(np.int16)
+    run, length = need.copy(), 1
     # From few wide ids to many narrow ones; the last that fits packs most.
     for s in range(len(COUNTS) - 1, -1, -1):
-        count = int(COUNTS[s])
-        wide = np.concatenate(([0], np.cumsum(ids >> np.uint64(60 // count) != 0, dtype=np.int32)))
-        fits = (wide[count:] == wide[:-count]) & (left[: max(0, n - count + 1)] >= count)
-        selector[: len(fits)][fits] = s
-        if count > 1 and not fits.any():
+        for k in range(length, min(n, int(COUNTS[s]))):
+            run = np.maximum(run[:-1], need[k:])
+        length = int(COUNTS[s])
+        if length > n:
+            break
+        fits = (run <= s) & (left[: len(run)] >= length)
+        np.copyto(selector[: len(run)], s, where=fits)
+        if length > 1 and not fits.any():
             break  # more and narrower ids fit nowhere either
     step = np.append(COUNTS, [1, 1])[selector]
     # All blocks advance together, one word at a time.
@@ -108,50 +120,55 @@ def write(docs: DataFrame, path: str, tokenizer: str) -> None:
         name = zlib.crc32(model.value.encode())
         if name not in _loaded:
             _loaded[name] = WordTokens(model.value, lambda ids: array("I", ids).tobytes())
-        end, part = np.uint32(END_ID).tobytes(), TaskContext.get().partitionId()
-        ids, texts, size = [], [], 0
-
-        def row() -> pa.RecordBatch:
-            counts = pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64()))
-            packed = [pa.array([x.tobytes()], pa.binary()) for x in encode(np.frombuffer(b"".join(texts), np.uint32))]
-            columns = [pa.array([part], pa.int32()), pa.array([ids], pa.list_(pa.int64())), counts, *packed]
-            return pa.record_batch(columns, names=["part", "doc_ids", "counts", "words", "blocks", "large"])
-
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            every = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
-            for at, some in tokens.chunks(every):
-                split = [t.split() for t in some]
-                known = _loaded[name].learn(split)
-                for i, words in zip(batch["doc_id"][at : at + len(some)].to_pylist(), split, strict=True):
-                    ids.append(i)
-                    texts.append(b"".join(map(known.__getitem__, words)) + end)
-                    size += len(texts[-1]) // 4
-                    if size >= ROW_IDS:
-                        yield row()
-                        ids, texts, size = [], [], 0
-        if ids:
-            yield row()
+            doc_ids = batch["doc_id"]
+            for texts in wordtokens.chunks(batch["text"]):
+                ids, stops = _text_ids(texts, _loaded[name])
+                names, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
+                first = 0
+                while first < len(texts):
+                    at = int(stops[first - 1]) if first else 0
+                    last = max(first + 1, int(np.searchsorted(stops, at + ROW_IDS, "right")))
+                    counts = np.diff(stops[first:last], prepend=at)
+                    packed = [pa.array([x.tobytes()], pa.binary()) for x in encode(ids[at : stops[last - 1]])]
+                    lists = [pa.array([x], pa.list_(pa.int64())) for x in (names[first:last].to_pylist(), counts)]
+                    row = [pa.array([part], pa.int32()), pa.array([before], pa.int64()), *lists, *packed]
+                    yield pa.record_batch(row, names=["part", "before", "doc_ids", "counts", "words", "blocks", "large"])
+                    before += int(stops[last - 1]) - at
+                    first = last
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(tokenize, FILE).write.parquet(path)
 
 
+def _text_ids(texts: pa.Array, coder: WordTokens) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts``, each with an end id, and where each text's ids stop."""
+    words, index, ends = wordtokens.split(texts)
+    found = coder.values(words)
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    start = np.cumsum(size) - size
+    sizes = size[index]
+    upto = np.concatenate(([0], np.cumsum(sizes)))
+    at = np.repeat(start[index] - upto[:-1], sizes) + np.arange(upto[-1])
+    stops = upto[ends]
+    ids = np.insert(np.frombuffer(b"".join(found), np.uint32)[at], stops, END_ID)
+    return ids, stops + np.arange(1, len(stops) + 1)
+
+
 def read(files: DataFrame) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32, ids`` of every document in token files.
 
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian
     unsigned 32-bit integers.
     """
+    # One number for each task that wrote, so the table is small enough for every executor.
     total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    sized = files.withColumn("total", total).withColumn("first_id", F.element_at("doc_ids", 1))
-    rows = sized.select("part", "first_id", "total", F.xxhash64("doc_ids", "counts").alias("row_key"))
-    parts = rows.groupBy("part").agg(F.sum("total").alias("part_total"))
-    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("part_total").over(before(Window.orderBy("part"))), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("part").orderBy("first_id", "row_key")
-    own = F.coalesce(F.sum("total").over(before(inside)), F.lit(0))
-    placed = sized.withColumn("row_key", F.xxhash64("doc_ids", "counts")).withColumn("own", own).join(parts, "part")
+    parts = files.select("part", total.alias("total")).groupBy("part").agg(F.sum("total").alias("total"))
+    ahead = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("part", F.coalesce(ahead, F.lit(0)).alias("ahead"))
+    placed = files.join(F.broadcast(parts), "part").withColumn("at", F.col("ahead") + F.col("before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "n_tokens", "ids_crc32", "ids"]
@@ -164,8 +181,7 @@ def read(files: DataFrame) -> DataFrame:
                 yield pa.record_batch([*[pa.array(c, pa.int64()) for c in columns], pa.array(parts, pa.binary())], names=names)
 
     kinds = "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"
-    placed = placed.select("doc_ids", "counts", "words", "large", (F.col("ahead") + F.col("own")).alias("at"))
-    return placed.mapInArrow(documents, kinds)
+    return placed.select("doc_ids", "counts", "words", "large", "at").mapInArrow(documents, kinds)
 
 
 def default_tokenizer() -> str:

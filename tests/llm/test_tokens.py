@@ -61,5 +61,7 @@ def test_words_are_learnt_again_after_a_full_cache(model, monkeypatch):
     monkeypatch.setattr("roadscan.llm.wordtokens.CACHED_WORDS", 3)
     with open(model, encoding="utf-8") as f:
         words = WordTokens(f.read(), len)
-    first = dict(words.learn([{b"one", b"two"}]))
-    assert words.learn([{b"three", b"four"}, {b"one"}])[b"one"] == first[b"one"]
+    first = words.values(["one", "two", "three", ""])
+    assert first[3] == 0
+    assert words.values(["four", "three", "one"])[1:] == [first[2], first[0]]
+    assert words.values(["one", "four", "", "two"])[::3] == first[:2]
