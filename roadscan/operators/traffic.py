@@ -96,7 +96,9 @@ def close_following(df: DataFrame, within: float = CONTACT_SECONDS) -> DataFrame
     ahead = Window.partitionBy("lane", "time").orderBy("pos")
     new_run = ~F.coalesce(F.col("only_id") == F.lag("only_id").over(ahead), F.lit(False))
     runs = spots.withColumn("run_pos", F.when(new_run, F.col("pos")))
-    after_run = F.min("run_pos").over(ahead.rowsBetween(1, Window.unboundedFollowing))
+    # Counted from the far end, so that the minimum grows row by row.
+    from_end = Window.partitionBy("lane", "time").orderBy(F.desc("pos"))
+    after_run = F.min("run_pos").over(from_end.rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.withColumn("after_run", after_run)
     nexts = runs.select(
         "lane",

@@ -13,7 +13,7 @@ output of an earlier run, ``error`` refuses to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadscan.operators import audits, tracks
@@ -163,3 +163,25 @@ def csv_load_job(lines: DataFrame, out: str, mode: str = "overwrite") -> DataFra
     csvlines.all_rows(lines).write.mode(mode).parquet(f"{out}/observations")
     csvlines.bad_lines(lines).write.mode(mode).parquet(f"{out}/bad_lines")
     return _save(csvlines.load_report(lines), f"{out}/result", mode)
+
+
+def trace_load_job(spark: SparkSession, path: str, out: str, mode: str = "overwrite") -> DataFrame:
+    """Load the XML trace files under ``path`` into one observation table.
+
+    Writes all vehicles and persons with ``kind`` and ``file``, those without a time
+    included, to ``<out>/observations``, and to ``<out>/result`` one row per file: how many
+    of each kind it has, how many without a time, their first and last time, how many
+    elements are cut off and whether the simulation finished.  Returns the latter.
+    """
+    steps = trace.read_trace_files(spark, path)
+    rows = _save(trace.file_observations(steps), f"{out}/observations", mode)
+    loaded = rows.groupBy("file").agg(
+        F.count_if(F.col("kind") == "vehicle").alias("n_vehicles"),
+        F.count_if(F.col("kind") == "person").alias("n_persons"),
+        F.count_if(F.col("time").isNull()).alias("n_no_time"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+    counts = ["n_vehicles", "n_persons", "n_no_time"]
+    report = trace.file_endings(steps).join(loaded, "file", "left").fillna(0, counts)
+    return _save(report.select("file", *counts, "n_cut", "first_time", "last_time", "finished"), f"{out}/result", mode)

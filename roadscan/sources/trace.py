@@ -1,53 +1,49 @@
-"""Floating-car-data XML traces, read from a table of lines.
+"""Floating-car-data XML traces, read from a table of lines or straight from files.
 
 A trace is XML text in which ``<timestep time="T">`` tags precede that second's
-``<vehicle .../>`` and ``<person .../>`` elements.  The input here is a lines table
-``(file, line_no, text)``: one row per line of each trace file.  Each file is read
-in ``line_no`` order as one text, so elements may be broken over lines, several
-elements (or a whole timestep) may share one line, and elements may stand before
-the first timestep.
-
-How it runs without holding a file in one task:
-
-1. Map side, every line is cut at each ``<`` into *pieces*; a piece starting with
-   ``<`` is the head of a tag, the text before a line's first ``<`` continues the
-   tag begun on an earlier line.
-2. One ordered scan per file (``running_max`` in tick-free form: blocks of lines)
-   carries three marks forward: the last tag head (to attach continuation text to a
-   broken element), the last timestep tag (to count elements per timestep) and the
-   last *opening* timestep tag with its time (to time each element).
-3. Elements complete on one line are parsed where they stand; the rare broken ones
-   are stitched by grouping their few pieces.
+``<vehicle .../>`` and ``<person .../>`` elements.  Both inputs are first brought into
+one form, a row per timestep with the text up to the next one:
+
+* a lines table ``(file, line_no, text)`` is put together in blocks of lines, and what
+  stands before a block's first timestep is moved to the block before it, so that
+  elements and tags may be broken over any lines;
+* files are read by Spark's text reader with ``<timestep`` as the line end, which splits
+  large files and needs no shuffle.
+
+Then a timestep's elements are cut out by one pattern and take its time.  Only elements
+that follow a self-closing timestep need the time of an earlier one; they look it up in
+a narrow table of times.  A file is never held in one task, but the text of one timestep is.
 
 Attributes are read by name in any order, extra ones are ignored, a missing one is
 null, and XML entities are decoded in the typed form.  The ``_text`` forms keep every
-value exactly as written.  A timestep tag itself is expected on one line.
+value exactly as written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadscan.functions.columns import strip_cr
-from roadscan.operators.scan import running_max
 
 VEHICLE_FIELDS = ("id", "x", "y", "angle", "speed", "pos", "lane")
 PERSON_FIELDS = ("id", "x", "y", "angle", "speed", "pos", "edge")
 NUMERIC_FIELDS = ("x", "y", "angle", "speed", "pos")
 
-# Lines per block of the per-file ordered scan.
+# Lines put together before timesteps are cut out.
 BLOCK_LINES = 20_000
 
 # Repeated groups below are possessive: Java's matcher otherwise recurses once per
-# repetition, and a long tag or comment overflows its stack.
+# repetition, and a long tag or comment overflows its stack.  No '<' may stand inside a
+# tag, so a quote that is never closed spoils its own tag only.
 
 # One attribute: name, optional blanks around '=', then a double-quoted value.
 _ATTR = r'([^\s=<>/"]+)\s*=\s*"([^"]*)"'
-# A complete self-closing element of the given tag name.
-_ELEMENT = r'^<{tag}(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*+\s*/>'
-# A tag head that ends within its piece: a '>' outside quotes.
-_CLOSED = r'^<(?:[^">]++|"[^"]*+")*+>'
+# A complete self-closing vehicle or person element.
+_ELEMENT = r'<(?:vehicle|person)(?:\s+[^\s=<>/"]+\s*=\s*"[^"<]*")*+\s*/>'
+# The rest of a timestep tag after its name, and a whole tag's beginning.
+_STEP_REST = r'(?=[\s/>])(?:[^"<>]++|"[^"<]*+")*+>'
+_STEP = f"<timestep(?={_STEP_REST})"
 
 
 def _attr(text: Column, name: str) -> Column:
@@ -78,165 +74,72 @@ def decode_entities(c: Column) -> Column:
     return c
 
 
-# Characters that may follow a tag name: XML white space, '/', '>' (or the piece end).
-_AFTER_NAME = (" ", "\t", "\n", "\r", "\x0b", "\x0c", "/", ">", "")
-
-
-def _tag_is(piece: Column, name: str) -> Column:
-    after = F.substring(piece, len(name) + 2, 1)
-    return piece.startswith(f"<{name}") & after.isin(*_AFTER_NAME)
-
+def _timesteps(lines: DataFrame, block_lines: int) -> DataFrame:
+    """A lines table as ``(file.file, block, seq, rest)``, one row per timestep.
 
-def trace_pieces(lines: DataFrame) -> DataFrame:
-    """Cut each line at every ``<``: ``(file, line_no, n_pieces, idx, piece, is_tag, kind, closed)``.
-
-    ``kind`` is vehicle, person or timestep for those tags, '' for other tags and null
-    for continuation text.  Runs map side; the cut is a plain character split and
-    the tag names are prefix tests, so only the closing test uses a pattern.
+    ``rest`` is the text after ``<timestep``, up to the next one; ``seq`` orders a file's
+    timesteps.  The text before the first one is a row with ``seq`` -1.
     """
-    text = strip_cr("text")
-    extra = [c for c in lines.columns if c not in ("file", "line_no", "text")]
-    cut_at = F.split(text, "<", -1)
-    # Every part after the first began with the '<' the split removed.
-    pieces = F.transform(cut_at, lambda p, i: F.when(i == 0, p).otherwise(F.concat(F.lit("<"), p)))
-    parts = lines.select("file", "line_no", *extra, pieces.alias("parts"))
-    cut = parts.select(
-        "file",
-        "line_no",
-        *extra,
-        F.size("parts").alias("n_pieces"),
-        F.posexplode("parts").alias("idx", "piece"),
-    )
-    piece = F.col("piece")
-    is_tag = piece.startswith("<")
-    kind = (
-        F.when(_tag_is(piece, "vehicle"), "vehicle")
-        .when(_tag_is(piece, "person"), "person")
-        .when(_tag_is(piece, "timestep"), "timestep")
-        .when(is_tag, "")
-    )
-    return cut.select(
-        "file",
-        "line_no",
-        *extra,
-        "n_pieces",
-        "idx",
-        "piece",
-        is_tag.alias("is_tag"),
-        kind.alias("kind"),
-        F.when(is_tag, piece.rlike(_CLOSED)).alias("closed"),
+    block = F.coalesce(F.floor(F.col("line_no") / block_lines), F.lit(0).cast("long"))
+    line = F.struct("line_no", strip_cr("text").alias("text"))
+    joined = F.array_join(F.transform(F.sort_array(F.collect_list("line")), lambda x: x["text"]), "\n")
+    # The file is a struct until the end: that is never null, and joins add no filters
+    # that would keep Spark from sharing one scan and shuffle of the lines.
+    texts = lines.select(F.struct("file").alias("file"), block.alias("block"), line.alias("line")).groupBy("file", "block").agg(joined.alias("text"))
+    texts = texts.select("file", "block", F.split("text", _STEP, 2).alias("cut"))
+
+    # What stands before a block's first timestep belongs to the last block that has one.
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    owner = F.coalesce(F.max(F.when(F.size("cut") > 1, F.col("block"))).over(earlier), F.lit(-1).cast("long"))
+    leads = texts.select("file", "block", owner.alias("owner"), F.col("cut")[0].alias("text"))
+    leads = leads.groupBy("file", F.col("owner").alias("block")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block", "text"))), lambda x: x["text"]), "\n").alias("more")
     )
+    own = texts.where(F.size("cut") > 1).select("file", "block", F.col("cut")[1].alias("text")).join(leads, ["file", "block"], "left")
+    steps = own.select("file", "block", F.posexplode(F.split(F.concat_ws("\n", "text", "more"), _STEP, -1)).alias("at", "rest"))
+    steps = steps.select("file", "block", (F.col("block") * (1 << 31) + F.col("at")).alias("seq"), "rest")
+    # A tag broken by the end of a block is only whole now, even before the first timestep.
+    first = leads.where("block = -1").select("file", "block", F.posexplode(F.split("more", _STEP, -1)).alias("at", "rest"))
+    first = first.select("file", "block", (F.col("at") - (1 << 31)).alias("seq"), "rest")
+    return _headed(steps.unionByName(first), F.col("seq") == -(1 << 31))
 
 
-def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Pieces with the three forward-filled marks (see the module notes).
+def _headed(steps: DataFrame, before_first: Column) -> DataFrame:
+    """Adds each timestep's own tag: ``is_step``, ``opening`` and ``time_text``.
 
-    Raw lines are shuffled to their (file, block) first, so the per-line pattern
-    work runs after the shuffle, spread over tasks even when the input arrives in
-    few splits, and the scan's window needs no second shuffle.
+    Text before the first timestep, and after a broken tag, is no timestep.
     """
-    # Non-null key columns (a struct is never null; the block is coalesced) keep the
-    # join inside the scan from adding filters that would split the shared shuffle.
-    # The file's name travels in its key only, so that every use of the lines reads the
-    # same columns and one shuffle serves them all.
-    blocked = lines.select(
-        "line_no",
-        "text",
-        F.struct("file").alias("_fk"),
-        F.coalesce(F.floor(F.col("line_no") / block_lines), F.lit(0).cast("long")).alias("_lb"),
-    ).repartition("_fk", "_lb")
-    p = trace_pieces(blocked.withColumn("file", F.col("_fk.file")))
-    # Indentation before a tag carries nothing (a broken element's continuation must
-    # close it before the next '<'), so it is dropped before the shuffle.  Blank lines
-    # and real continuation text are kept; other tags stay as barriers without text.
-    p = p.where(F.col("is_tag") | (F.col("n_pieces") == 1) | ~F.col("piece").rlike(r"^\s*$"))
-    # A timestep tag cut off by the end of its file is not a timestep.
-    ts = (F.col("kind") == "timestep") & F.col("closed")
-    opening = ts & ~F.col("piece").rlike(r"/\s*>\s*$")
-    pos = [F.col("line_no"), F.col("idx")]
-    p = p.select(
-        "file",
-        "_fk",
-        "line_no",
-        "_lb",
-        "idx",
-        "kind",
-        "closed",
-        F.when(F.col("kind").isin("vehicle", "person", "timestep") | ~F.col("is_tag"), F.col("piece")).alias("piece"),
-        F.when(F.col("is_tag"), F.struct(*pos, F.col("closed").alias("closed"))).alias("m_head"),
-        F.when(ts, F.struct(*pos)).alias("m_step"),
-        F.when(opening, F.struct(*pos, _attr(F.col("piece"), "time").alias("time"))).alias("m_open"),
-    )
-    return running_max(
-        p,
-        ["_fk"],
-        ["line_no", "idx"],
-        ["m_head", "m_step", "m_open"],
-        "_lb",
-        null_safe=False,
-    ).drop("_fk")
-
-
-def _elements(marked: DataFrame) -> DataFrame:
-    """Complete vehicle/person elements: ``(file, line_no, idx, kind, element, step, time_text)``."""
-    head = F.coalesce(F.col("kind").isin("vehicle", "person"), F.lit(False))
-    # Continuation text belongs to the last tag head before it, if that head is open.
-    continues = F.col("kind").isNull() & F.col("m_head_upto").isNotNull() & ~F.col("m_head_upto.closed")
-    # A head's running tag mark is the head itself, so the test is always true for
-    # heads; it keeps both branches below reading the same columns, which lets Spark
-    # share one shuffle of the pieces between them.
-    single = head & F.coalesce(F.col("closed"), F.lit(False)) & F.col("m_head_upto").isNotNull()
-    m = marked.select(
-        "file",
-        "line_no",
-        "idx",
-        "kind",
-        "piece",
-        single.alias("single"),
-        F.when(head, F.struct(F.col("line_no").alias("l"), F.col("idx").alias("i")))
-        .when(continues, F.struct(F.col("m_head_upto.line_no").alias("l"), F.col("m_head_upto.idx").alias("i")))
-        .alias("owner"),
-        F.col("m_step_upto").alias("step"),
-        F.col("m_open_upto.time").alias("time_text"),
-    )
-    whole = m.where("single").select(
-        "file", "line_no", "idx", "kind", F.col("piece").alias("element"), "step", "time_text"
-    )
-    # Broken elements (rare): the open head and its continuation pieces, regrouped.
-    parts = m.where(~F.col("single") & F.col("owner").isNotNull())
-    stitched = parts.groupBy("file", "owner").agg(
-        F.concat_ws(
-            "\n", F.transform(F.sort_array(F.collect_list(F.struct("line_no", "idx", "piece"))), lambda p: p["piece"])
-        ).alias("element"),
-        F.max("kind").alias("kind"),
-        F.max(F.when(F.col("kind").isNotNull(), F.struct("step", "time_text"))).alias("h"),
-    )
-    broken = stitched.where(F.col("kind").isNotNull()).select(
-        "file",
-        F.col("owner.l").alias("line_no"),
-        F.col("owner.i").alias("idx"),
-        "kind",
-        "element",
-        F.col("h.step").alias("step"),
-        F.col("h.time_text").alias("time_text"),
-    )
-    return whole.unionByName(broken).withColumn("complete", _complete())
-
-
-def _complete() -> Column:
-    return (
-        (F.col("kind") == "vehicle") & F.col("element").rlike(_ELEMENT.format(tag="vehicle"))
-    ) | ((F.col("kind") == "person") & F.col("element").rlike(_ELEMENT.format(tag="person")))
+    head = F.when(before_first, "").otherwise(F.regexp_extract("rest", f"^{_STEP_REST}", 0))
+    steps = steps.withColumn("head", head).withColumn("is_step", F.col("head") != "")
+    opening = F.col("is_step") & ~F.col("head").rlike(r"/\s*>$")
+    return steps.withColumn("opening", opening).withColumn("time_text", _attr(F.col("head"), "time")).drop("head")
+
+
+def _with_time(steps: DataFrame) -> DataFrame:
+    """``steps`` with elements, with the time of the last opening timestep up to each."""
+    # Times are read on their own, one number per simulated second, so no text is
+    # sorted or shuffled for them.
+    upto = Window.partitionBy("file").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.last(F.when(F.col("opening"), F.struct("time_text")), ignorenulls=True).over(upto)
+    times = steps.select("file", "seq", last["time_text"].alias("time_text"))
+    late = steps.where(~F.col("opening") & F.col("rest").rlike("<(?:vehicle|person)")).drop("time_text")
+    return steps.where("opening").unionByName(late.join(times, ["file", "seq"], "left"))
+
+
+def _elements(steps: DataFrame) -> DataFrame:
+    """Complete elements of timesteps: ``(file, kind, element, time_text)``."""
+    found = F.explode(F.regexp_extract_all("rest", F.lit(_ELEMENT), 0))
+    el = _with_time(steps).select("file.file", found.alias("element"), "time_text")
+    kind = F.when(F.col("element").startswith("<vehicle"), "vehicle").otherwise("person")
+    return el.select("file", kind.alias("kind"), "element", "time_text")
 
 
 def trace_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Every complete vehicle and person element with its timestep.
+    """Every complete vehicle and person element: ``(file, kind, element, time_text)``.
 
-    Returns ``(file, line_no, idx, kind, element, step, time_text)``: ``step`` is the
-    position struct of the last timestep tag before the element (null before the
-    first) and ``time_text`` the time attribute of the last opening timestep tag.
+    ``time_text`` is the time attribute of the last opening timestep tag before it.
     """
-    return _elements(_marked(lines, block_lines)).where("complete").drop("complete")
+    return _elements(_timesteps(lines, block_lines))
 
 
 def trace_bad_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -247,8 +150,15 @@ def trace_bad_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     (line breaks inside it kept).  Complements the converted rows the way the CSV
     quarantine complements valid lines.
     """
-    el = _elements(_marked(lines, block_lines))
-    return el.where(~F.col("complete")).select("file", "line_no", "kind", F.col("element").alias("text"))
+    # Each tag carries its line number before it, between characters that XML forbids.
+    mark = F.concat(F.lit("\x01"), F.col("line_no").cast("string"), F.lit("\x02<"))
+    steps = _timesteps(lines.withColumn("text", F.replace("text", F.lit("<"), mark)), block_lines)
+    tags = F.regexp_extract_all("rest", F.lit(r"\x01(\d+\x02<(?:vehicle|person)(?![^\s/>\x01])[^\x01]*)"), 1)
+    found = steps.select("file.file", F.explode(tags).alias("tag")).select("file", F.split("tag", "\x02").alias("tag"))
+    text = F.col("tag")[1]
+    kind = F.when(text.startswith("<vehicle"), "vehicle").otherwise("person")
+    bad = found.where(~text.rlike(f"^{_ELEMENT}"))
+    return bad.select("file", F.col("tag")[0].cast("long").alias("line_no"), kind.alias("kind"), text.alias("text"))
 
 
 def _fields_text(elements: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -296,7 +206,11 @@ def trace_observations(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     ``place`` is the lane of a vehicle or the edge of a person.  One scan of the
     trace feeds both kinds.
     """
-    el = _attributes(trace_elements(lines, block_lines))
+    return _observations(trace_elements(lines, block_lines))
+
+
+def _observations(elements: DataFrame) -> DataFrame:
+    el = _attributes(elements)
     n, v = F.col("_names"), F.col("_values")
     place = F.when(F.col("kind") == "vehicle", _lookup(n, v, "lane")).otherwise(_lookup(n, v, "edge"))
     cols = [F.col("kind"), F.col("file")]
@@ -308,96 +222,67 @@ def trace_observations(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     return el.select(*cols)
 
 
+def _counts() -> list[Column]:
+    """Complete elements of a timestep by kind."""
+    found = F.regexp_extract_all("rest", F.lit(_ELEMENT), 0)
+    of_kind = lambda k: F.size(F.filter(found, lambda e: e.startswith(f"<{k}"))).cast("long")
+    return [of_kind("vehicle").alias("n_vehicles"), of_kind("person").alias("n_persons")]
+
+
 def trace_timesteps(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per timestep tag plus one per file for the text before the first.
 
     ``(file, time, n_vehicles, n_persons)``: counts of complete elements between the
-    tag and the next timestep tag in the file; the preamble row has a null time.
+    tag and the next timestep tag in the file; the row for the text before has a null time.
     """
-    marked = _marked(lines, block_lines)
-    elements = _elements(marked).where("complete")
-    counts = elements.groupBy(
-        "file", F.col("step.line_no").alias("s_line"), F.col("step.idx").alias("s_idx")
-    ).agg(
-        F.count(F.when(F.col("kind") == "vehicle", 1)).alias("n_vehicles"),
-        F.count(F.when(F.col("kind") == "person", 1)).alias("n_persons"),
-    )
-    steps = marked.where((F.col("kind") == "timestep") & F.col("closed")).select(
-        "file",
-        F.col("line_no").alias("s_line"),
-        F.col("idx").alias("s_idx"),
-        decode_entities(_attr(F.col("piece"), "time")).try_cast("double").alias("time"),
-    )
-    preambles = lines.select("file").distinct().select(
-        "file", F.lit(None).cast("long").alias("s_line"), F.lit(None).cast("int").alias("s_idx"), F.lit(None).cast("double").alias("time")
-    )
-    tags = steps.unionByName(preambles)
-    key = (
-        (tags["file"] == counts["file"])
-        & tags["s_line"].eqNullSafe(counts["s_line"])
-        & tags["s_idx"].eqNullSafe(counts["s_idx"])
-    )
-    out = tags.join(counts, key, "left")
-    return out.select(
-        tags["file"],
-        "time",
-        F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
-        F.coalesce("n_persons", F.lit(0)).cast("long").alias("n_persons"),
-    )
-
-
-# Record separator for reading raw trace files one timestep at a time.
-TIMESTEP_SEPARATOR = "<timestep "
-_ELEMENTS = r'<(?:vehicle|person)(?:\s+[^\s=<>/"]+\s*=\s*"[^"]*")*+\s*/>'
+    time = decode_entities(F.col("time_text")).try_cast("double")
+    return _timesteps(lines, block_lines).select("file.file", time.alias("time"), *_counts())
 
 
-def read_trace_files(spark, path: str) -> DataFrame:
-    """Raw XML trace files as one row per timestep: ``(file, time, opening, body)``.
+def read_trace_files(spark: SparkSession, path: str) -> DataFrame:
+    """XML trace files as ``(file.file, block, seq, rest, is_step, opening, time_text)``, one row per timestep.
 
-    Files are read with ``<timestep `` as the record separator, so the scan splits
-    like any text file and needs no shuffle (gzip files are read whole, as always).
-    The text before a file's first timestep is a row with null ``time``; ``opening``
-    is false for a self-closing ``<timestep .../>``; ``body`` is the text after the
-    tag, up to the next timestep.
+    The scan splits large files (gzip files are read whole, as always) and shuffles
+    nothing.  ``block`` is where a row's split starts and ``seq`` orders the rows of a
+    file; ``rest`` is the text after ``<timestep``, up to the next one.
     """
-    raw = spark.read.option("lineSep", TIMESTEP_SEPARATOR).text(path)
-    rec = raw.select(F.input_file_name().alias("file"), F.col("value").alias("rec"))
-    # A timestep record starts with the rest of its tag: text up to a '>' with no '<'.
-    head = F.regexp_extract("rec", r'^((?:[^"<>]++|"[^"]*+")*+>)', 1)
-    is_step = F.length(head) > 0
-    return rec.select(
-        "file",
-        F.when(is_step, decode_entities(_attr(head, "time")).try_cast("double")).alias("time"),
-        F.when(is_step, ~head.rlike(r"/\s*>$")).alias("opening"),
-        F.when(is_step, F.substring("rec", F.length(head) + 1, F.length("rec"))).otherwise(F.col("rec")).alias("body"),
+    raw = spark.read.option("lineSep", "<timestep").text(path)
+    # Ids rise along a split, and its start orders the splits of a file.
+    place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"))
+    rows = raw.select(
+        F.struct(F.col("_metadata.file_path").alias("file")).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        place.alias("seq"),
+        F.col("value").alias("rest"),
     )
+    # A file begins with '<?xml' or a tag, never with the rest of a timestep tag.
+    return _headed(rows, F.lit(False))
 
 
-def trace_file_elements(steps: DataFrame) -> DataFrame:
-    """Complete elements of ``read_trace_files`` rows: ``(file, kind, element, time_text)``.
+def file_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """Typed vehicle rows straight from trace files, as ``trace_vehicles`` gives them from lines."""
+    el = _elements(read_trace_files(spark, path))
+    return _fields_typed(el.where(F.col("kind") == "vehicle"), VEHICLE_FIELDS)
 
-    Elements take the time of their timestep.  Elements following a self-closing
-    timestep, which in a well-formed trace do not occur, get a null time here,
-    because records carry no order to find the previous opening timestep; the lines
-    table path (``trace_vehicles``) resolves them exactly.
-    """
-    el = steps.select(
-        "file",
-        F.when(F.col("opening"), F.col("time").cast("string")).alias("time_num"),
-        F.explode(F.regexp_extract_all("body", F.lit(_ELEMENTS), 0)).alias("element"),
-    )
-    kind = F.when(F.col("element").startswith("<vehicle"), "vehicle").otherwise("person")
-    return el.select("file", kind.alias("kind"), "element", F.col("time_num").alias("time_text"))
 
+def file_persons(spark: SparkSession, path: str) -> DataFrame:
+    """Typed person rows straight from trace files, as ``trace_persons`` gives them from lines."""
+    el = _elements(read_trace_files(spark, path))
+    return _fields_typed(el.where(F.col("kind") == "person"), PERSON_FIELDS)
 
-def file_vehicles(spark, path: str) -> DataFrame:
-    """Typed vehicle rows straight from raw trace files (see ``read_trace_files``)."""
-    el = trace_file_elements(read_trace_files(spark, path))
-    return _fields_typed(el.where(F.col("kind") == "vehicle"), VEHICLE_FIELDS)
 
+def file_observations(steps: DataFrame) -> DataFrame:
+    """Vehicles and persons of ``read_trace_files`` rows, as ``trace_observations`` gives them from lines."""
+    return _observations(_elements(steps))
 
-def file_persons(spark, path: str) -> DataFrame:
-    """Typed person rows straight from raw trace files (see ``read_trace_files``)."""
-    el = trace_file_elements(read_trace_files(spark, path))
-    return _fields_typed(el.where(F.col("kind") == "person"), PERSON_FIELDS)
 
+def file_endings(steps: DataFrame) -> DataFrame:
+    """``(file, n_cut, finished)`` of every file in ``read_trace_files`` rows.
+
+    ``n_cut`` counts vehicle and person tags that do not end in ``/>`` before the next
+    tag or the end of the file; a simulation that stopped early also leaves no closing
+    root tag, so the file is not ``finished``.
+    """
+    cut = F.regexp_count("rest", F.lit(r"<(?:vehicle|person)\s(?![^<]*/>)"))
+    ended = F.contains("rest", F.lit("</fcd-export>"))
+    return steps.groupBy("file.file").agg(F.sum(cut).alias("n_cut"), F.max(ended).alias("finished"))

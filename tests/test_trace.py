@@ -198,12 +198,29 @@ def test_raw_trace_files(spark, scratch):
     from_lines = trace.trace_vehicles(_lines(spark, {"odd.xml": ODD, "t.xml": BASIC}))
     got = bag(from_files.collect())
     expected = bag(from_lines.collect())
-    # The element after the self-closing timestep has no time when read as records.
-    expected[("odd.xml", "4", 1.4, 2.4, 0.0, 1.0, 0.0, "e4", 6.0)] -= 1
-    expected[("odd.xml", "4", 1.4, 2.4, 0.0, 1.0, 0.0, "e4", None)] += 1
-    assert got == +expected
-    steps = trace.read_trace_files(spark, folder).where(F.col("time").isNotNull()).count()
-    assert steps == 4 + 4
+    assert got == expected
+    persons = trace.file_persons(spark, folder).drop("file")
+    assert bag(persons.collect()) == bag(trace.trace_persons(_lines(spark, {"odd.xml": ODD, "t.xml": BASIC})).drop("file").collect())
+    assert trace.read_trace_files(spark, folder).where("is_step").count() == 4 + 4
+
+
+def test_time_carries_over_file_splits(spark, scratch):
+    # Self-closing timesteps with elements after them, over many splits of one file.
+    texts = [f'<timestep time="{t}.00"{"/" if t % 7 else ""}>\n<vehicle id="{t}" x="1"\n y="2"/>' for t in range(3, 400)]
+    with open(os.path.join(scratch, "t.xml"), "w") as fh:
+        fh.write("<fcd-export>" + "\n".join(texts))
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    old = [spark.conf.get(k) for k in limits]
+    try:
+        for k in limits:
+            spark.conf.set(k, "1000")
+        rows = trace.file_vehicles(spark, scratch)
+        got = {int(r.id): r.time for r in rows.collect()}
+        assert trace.read_trace_files(spark, scratch).select("block").distinct().count() > 10
+    finally:
+        for k, v in zip(limits, old, strict=True):
+            spark.conf.set(k, v)
+    assert got == {t: t // 7 * 7.0 if t >= 7 else None for t in range(3, 400)}
 
 
 def test_raw_csv_read_keeps_text(spark, scratch):
