@@ -3,11 +3,15 @@
 Records are hashed, and so are ordered ranges of offsets: a leaf covers
 ``LEAF_BYTES`` of an archive, a node the ranges of ``FANOUT`` children.  Two replicas
 with equal roots are equal.  Where roots differ, only the children of differing nodes
-are compared, level by level, down to the records that are damaged.
+are compared, level by level, down to the leaves that differ.  Below these, records are
+matched by archive and page, and their digests tell which are damaged.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +76,9 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Damaged records of ``replica``: ``archive, offset, page_id, length, fault``.
 
     Both sides are record digests.  ``fault`` is ``altered``, ``missing`` (from the
-    replica) or ``extra``.  Equal replicas, and empty ones, give no rows.
+    replica) or ``extra``; ``offset`` and ``length`` are the original's where it has the
+    record.  A record lost from the middle, or grown longer, is one fault.  Repeated
+    records are compared by number.  Equal replicas, and empty ones, give no rows.
     """
     sides = [materialize(d, fresh_path(d.sparkSession, "digests")) for d in (original, replica)]
     trees = [tree(d) for d in sides]
@@ -84,10 +90,27 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         found = _differing(*nodes, ["archive", "node"])
         suspects = found.select(F.coalesce("a.archive", "b.archive").alias("in_archive"), F.coalesce("a.node", "b.node").alias("in_node"))
         suspects = materialize(suspects, fresh_path(original.sparkSession, "suspects"))
-    records = [_below(d, F.floor(F.col("offset") / LEAF_BYTES), suspects) for d in sides]
+    return _faults(*[_below(d, F.floor(F.col("offset") / LEAF_BYTES), suspects) for d in sides])
+
+
+def _faults(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """Records that differ, matched by what they are, not where: a lost one shifts all later ones."""
+    record, same = ["archive", "page_id"], ["archive", "page_id", "digest"]
+
+    def numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
+
+    def matched(keys: list[str]) -> Column:
+        return reduce(and_, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, "copy"]])
+
+    a, b = (numbered(d, same) for d in (original, replica))
+    # Intact copies cancel out one by one; what is left of a record pairs up as altered.
+    left = a.alias("a").join(b.alias("b"), matched(same), "left_anti")
+    right = b.alias("b").join(a.alias("a"), matched(same), "left_anti")
+    pairs = numbered(left, record).alias("a").join(numbered(right, record).alias("b"), matched(record), "full")
     fault = F.when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "extra").otherwise("altered")
     either = [F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("archive", "offset", "page_id", "length")]
-    return _differing(*records, ["archive", "offset"]).select(*either, fault.alias("fault"))
+    return pairs.select(*either, fault.alias("fault"))
 
 
 def _below(rows: DataFrame, parent: Column, suspects: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ NUMERATOR, DENOMINATOR = 3, 4
 #: Slots of the counting table (a power of 2), and the pieces it is summed in.
 SLOTS = 1 << 22
 PIECES = 64
+#: Tasks' tables added up at once.
+TABLES = 64
 
 #: Most shingles in one band of a tile of sets or of bitmaps, apart from a single larger set.
 SET_BAND = 1 << 20
@@ -63,8 +66,8 @@ def _bitmap(shingles: np.ndarray) -> bytes:
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size and fingerprint, then the task's shingle counts in pieces."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("bits", pa.binary()), ("piece", pa.int32()), ("counts", pa.binary())])
-    seen = np.zeros(SLOTS, np.uint32)
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("bits", pa.binary()), ("part", pa.int32()), ("piece", pa.int32()), ("counts", pa.binary())])
+    part, seen = TaskContext.get().partitionId(), np.zeros(SLOTS, np.uint32)
     for batch in batches:
         sizes, prints, bits = [], [], []
         for s in tokens.shingles(_texts(batch["text"]), WIDTH):
@@ -73,20 +76,47 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits.append(_bitmap(s))
             np.add.at(seen, s & np.uint64(SLOTS - 1), np.uint32(1))
         n = len(sizes)
-        yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
+        yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
     if seen.any():
         parts = [x.tobytes() for x in np.split(seen, PIECES)]
         empty = pa.nulls(PIECES, pa.int64())
-        yield pa.record_batch([empty, empty, empty, pa.nulls(PIECES, pa.binary()), pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())], schema=schema)
+        yield pa.record_batch([empty, empty, empty, pa.nulls(PIECES, pa.binary()), pa.array([part] * PIECES, pa.int32()), pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())], schema=schema)
 
 
-def _summed(group: pd.DataFrame) -> pd.DataFrame:
-    """The counts of one piece, as the logarithm in one byte."""
-    total = np.zeros(SLOTS // PIECES)
+def _added(group: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one piece over some tasks, up to the largest 32-bit number."""
+    total = np.zeros(SLOTS // PIECES, np.uint64)
     for c in group["counts"]:
         total += np.frombuffer(c, np.uint32)
-    level = np.minimum(255, np.log2(1 + total) * 6).astype(np.uint8)
-    return pd.DataFrame({"piece": [group["piece"].iloc[0]], "level": [level.tobytes()]})
+    counts = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
+    return pd.DataFrame({"part": [group["part"].iloc[0] // TABLES], "piece": [group["piece"].iloc[0]], "counts": [counts.tobytes()]})
+
+
+def _logarithms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    level = lambda c: np.minimum(255, np.log2(1 + np.frombuffer(c, np.uint32).astype(float)) * 6).astype(np.uint8).tobytes()
+    for batch in batches:
+        yield pd.DataFrame({"piece": batch["piece"], "level": batch["counts"].map(level)})
+
+
+def _levels(counts: DataFrame) -> np.ndarray | None:
+    """How frequent the shingles of each slot are, as a logarithm in one byte; None without any.
+
+    ``counts`` (``part, piece, counts``) holds a table of each task, in pieces.  They are
+    added up in levels, ``TABLES`` at a time, so no group grows with the number of tasks.
+    """
+    spark = counts.sparkSession
+    last = counts.agg(F.max("part")).first()[0]
+    if last is None:
+        return None
+    while True:
+        groups = counts.groupBy("piece", F.floor(F.col("part") / TABLES))
+        counts = materialize(groups.applyInPandas(_added, "part int, piece int, counts binary"), fresh_path(spark, "shingle-counts"))
+        if last < TABLES:
+            break
+        last //= TABLES
+    # One byte for each slot: SLOTS bytes, whatever the corpus.
+    levels = {r["piece"]: r["level"] for r in counts.select("piece", "counts").mapInPandas(_logarithms, "piece int, level binary").collect()}
+    return np.frombuffer(b"".join(levels[k] for k in range(PIECES)), np.uint8)
 
 
 def _can_link(a: int | np.ndarray, b: int | np.ndarray, both: int | np.ndarray) -> bool | np.ndarray:
@@ -215,15 +245,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    kinds = "doc_id long, n long, set long, bits binary, piece int, counts binary"
+    kinds = "doc_id long, n long, set long, bits binary, part int, piece int, counts binary"
     survey = materialize(docs.mapInArrow(_survey, kinds), fresh_path(spark, "shingle-survey"))
-    pieces = survey.where("piece is not null").select("piece", "counts").groupBy("piece").applyInPandas(_summed, "piece int, level binary")
-    # One byte for each slot: SLOTS bytes, whatever the corpus.
-    summed = {r["piece"]: r["level"] for r in pieces.collect()}
+    levels = _levels(survey.where("piece is not null").select("part", "piece", "counts"))
     every = survey.where("piece is null").select("doc_id", "n", "set")
-    if not summed:
+    if levels is None:
         return every.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    levels = np.frombuffer(b"".join(summed[k] for k in range(PIECES)), np.uint8)
 
     classes = every.where("set <> 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"))
     bits = survey.where("set <> 0").select(F.col("doc_id").alias("bits_id"), "bits")
@@ -253,6 +280,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest ``doc_id``; columns unchanged."""
+    """One document of each component, the one with the smallest ``doc_id``; columns unchanged.
+
+    A ``doc_id`` names one document: of rows that repeat it one stays.
+    """
     found = link_documents(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(found, docs["doc_id"] == found["copy_id"], "left_anti")
+    first = docs.join(found, docs["doc_id"] == found["copy_id"], "left_anti")
+    # Only the rows of repeated ids are shuffled to compare them.
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id")
+    same = first["doc_id"] == repeated["repeated_id"]
+    return first.join(repeated, same, "left_anti").unionByName(first.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))

@@ -166,7 +166,7 @@ def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, columns unchanged."""
     spark = docs.sparkSession
     sizes = materialize(sized(docs), fresh_path(spark, "mix-sizes"))
-    plan = copies(sizes).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["mixed_id"]))
-    repeated = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    plan = copies(sizes).where("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_mix_copies")).distinct()
+    joined = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_mix_id")))
+    repeated = joined.withColumn("_mix_copies", F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))))
+    return repeated.select(docs.columns)

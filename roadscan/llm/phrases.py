@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ WINDOW = 13
 #: A document is contaminated when this share of its words (1 in ...) lies in passages.
 ONE_IN = 20
 
+#: Words between the rarest word of a passage and any other for a proximity match.
+REACH = 2 * WINDOW
+
 #: Text bytes of one index row, apart from a single longer text.
 SEGMENT_BYTES = 1 << 23
 
 #: Benchmark text bytes searched for in one pass; larger benchmarks take more passes.
 BLOCK_BYTES = 1 << 24
 
-INDEX = "doc_ids array<long>, starts array<int>, counts array<int>, terms binary, first binary, positions binary"
-FOUND = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>, near array<string>"
+INDEX = "segment long, doc_ids array<long>, starts array<int>, counts array<int>, terms binary, first binary, positions binary"
+FOUND = "segment long, place int, doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>, near array<string>"
 
 
 def _segment(ids: list, texts: list[bytes]) -> list:
@@ -42,15 +47,15 @@ def _segment(ids: list, texts: list[bytes]) -> list:
         h, ends = tokens.words(part, tokens.ALPHANUMERIC)
         hashes.append(h)
         counts.append(np.diff(ends, prepend=0))
-    words, count = np.concatenate(hashes), np.concatenate(counts)
+    words, sizes = np.concatenate(hashes), np.concatenate(counts)
     # One unused position after each document keeps phrases from crossing.
-    starts = np.cumsum(count + 1) - count - 1
-    positions = np.arange(len(words)) + np.repeat(np.arange(len(count)), count)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    positions = np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(words, kind="stable")
     ordered = words[order]
     first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, int)
     packed = [ordered[first].tobytes(), first.astype(np.uint32).tobytes(), positions[order].astype(np.uint32).tobytes()]
-    return [ids, starts.astype(np.int32), count.astype(np.int32), *packed]
+    return [ids, starts.astype(np.int32), sizes.astype(np.int32), *packed]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -58,11 +63,14 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size = [], [], 0
+        # A number for each row, the same if a task runs again.
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def row() -> pa.RecordBatch:
-            kinds = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()]
-            names = ["doc_ids", "starts", "counts", "terms", "first", "positions"]
-            return pa.record_batch([pa.array([v], k) for v, k in zip(_segment(ids, texts), kinds, strict=True)], names=names)
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()]
+            names = ["segment", "doc_ids", "starts", "counts", "terms", "first", "positions"]
+            values = [next(numbers), *_segment(ids, texts)]
+            return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=names)
 
         for batch in batches:
             for i, t in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
@@ -96,11 +104,15 @@ class _Segment:
         self.positions = np.frombuffer(row["positions"], np.uint32).astype(np.int64)
         self.first = np.append(np.frombuffer(row["first"], np.uint32), len(self.positions)).astype(np.int64)
 
-    def lists(self, passage: np.ndarray) -> list[tuple[int, np.ndarray]] | None:
-        """``(offset, positions)`` of each word, rarest first; None if one never occurs."""
-        at = np.minimum(np.searchsorted(self.terms, passage), len(self.terms) - 1)
-        if not len(self.terms) or (self.terms[at] != passage).any():
-            return None
+    def present(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages whose words all occur, and each word's place among the terms."""
+        if not len(self.terms) or not len(words):
+            return np.zeros(0, int), np.zeros(0, int)
+        at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
+        return np.flatnonzero(np.logical_and.reduceat(self.terms[at] == words, begins)), at
+
+    def lists(self, at: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """``(offset, positions)`` of each word of a passage, rarest first."""
         order = np.argsort(self.first[at + 1] - self.first[at], kind="stable").tolist()
         return [(k, self.positions[self.first[at[k]] : self.first[at[k] + 1]]) for k in order]
 
@@ -116,15 +128,20 @@ def _phrase(lists: list[tuple[int, np.ndarray]]) -> np.ndarray:
     return starts
 
 
-def _close(lists: list[tuple[int, np.ndarray]], reach: int) -> np.ndarray:
-    """Where the rarest word has every other one within ``reach`` words, in any order."""
+def _close(lists: list[tuple[int, np.ndarray]], reach: int, starts: np.ndarray) -> np.ndarray:
+    """Documents where the rarest word has every other one within ``reach`` words, in any order."""
     centre = lists[0][1]
+    place = np.searchsorted(starts, centre, "right")
+    low = np.maximum(centre - reach, starts[place - 1])
+    high = np.minimum(centre + reach, np.append(starts[1:], np.iinfo(np.int64).max)[place - 1] - 1)
     for _, positions in lists[1:]:
-        after = np.searchsorted(positions, centre)
-        right = positions[np.minimum(after, len(positions) - 1)]
-        left = positions[np.maximum(after - 1, 0)]
-        centre = centre[np.minimum(abs(right - centre), abs(left - centre)) <= reach]
-    return centre
+        # Some position lies in [low, high] if the first one from low on does.
+        first = positions[np.minimum(np.searchsorted(positions, low), len(positions) - 1)]
+        keep = (first >= low) & (first <= high)
+        low, high, place = low[keep], high[keep], place[keep]
+        if not len(low):
+            break
+    return np.unique(place - 1)
 
 
 def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int = 0) -> DataFrame:
@@ -133,7 +150,10 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int
     A passage is ``window`` consecutive words of an item, or all words of a shorter one.
     Returns ``doc_id, n_words``, ``spans`` (merged runs of words inside passages, end
     exclusive), ``items`` (those with such passages) and, if ``reach`` is set, ``near``:
-    items with a passage whose words all lie within ``reach`` words of its rarest one.
+    items with a passage whose words all occur in the document, in any order, within
+    ``reach`` words of the one that is rarest in the document's segment.  Every row of the
+    indexed table gives one row, repeated ones and those without words included; null
+    item texts have no passages.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
@@ -144,40 +164,42 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW, reach: int
         block = keyed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         part = _search_block(index, _passages([(r["item_id"], r["text"].encode()) for r in block], window), reach)
         found = part if found is None else found.unionByName(part)
-    return found if blocks == 1 else _merged(found)
+    return (found if blocks == 1 else _merged(found)).drop("segment", "place")
 
 
 def _search_block(index: DataFrame, passages: list, reach: int) -> DataFrame:
-    shared = index.sparkSession.sparkContext.broadcast(passages)
+    lengths = np.array([len(words) for words, _ in passages], np.int64)
+    words = np.concatenate([words for words, _ in passages]) if passages else np.zeros(0, np.uint64)
+    shared = index.sparkSession.sparkContext.broadcast((words, np.cumsum(lengths) - lengths, [names for _, names in passages]))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
-            ("doc_id", pa.int64()), ("n_words", pa.int64()),
+            ("segment", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
             ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
             ("items", pa.list_(pa.string())), ("near", pa.list_(pa.string())),
         ])
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(_found(row, shared.value, reach), schema=schema)
+                yield pa.RecordBatch.from_pylist(_found(row, *shared.value, reach), schema=schema)
 
     return index.mapInArrow(look, FOUND)
 
 
-def _found(row: dict, passages: list, reach: int) -> list[dict]:
-    segment, starts = _Segment(row), np.array(row["starts"])
+def _found(row: dict, words: np.ndarray, begins: np.ndarray, names: list[list[str]], reach: int) -> list[dict]:
+    segment, starts = _Segment(row), np.array(row["starts"], np.int64)
     edges, items, near = np.zeros(sum(row["counts"]) + len(starts) + 1, np.int64), defaultdict(set), defaultdict(set)
-    for passage, names in passages:
-        lists = segment.lists(passage)
-        if lists is None:
-            continue
+    present, terms = segment.present(words, begins)
+    ends = np.append(begins[1:], len(words))
+    for k in present.tolist():
+        lists = segment.lists(terms[begins[k] : ends[k]])
         at = _phrase(lists)
         np.add.at(edges, at, 1)
-        np.add.at(edges, at + len(passage), -1)
+        np.add.at(edges, at + len(lists), -1)
         for d in np.unique(np.searchsorted(starts, at, "right") - 1).tolist():
-            items[d].update(names)
+            items[d].update(names[k])
         if reach:
-            for d in np.unique(np.searchsorted(starts, _close(lists, reach), "right") - 1).tolist():
-                near[d].update(names)
+            for d in _close(lists, reach, starts).tolist():
+                near[d].update(names[k])
     inside = np.concatenate(([0], np.cumsum(edges) > 0, [0])).astype(np.int8)
     turn = np.diff(inside)
     begin, end = np.flatnonzero(turn > 0), np.flatnonzero(turn < 0)
@@ -185,7 +207,7 @@ def _found(row: dict, passages: list, reach: int) -> list[dict]:
     for d, a, b in zip((np.searchsorted(starts, begin, "right") - 1).tolist(), begin.tolist(), end.tolist(), strict=True):
         spans[d].append({"start": a - starts[d], "end": b - starts[d]})
     return [
-        {"doc_id": i, "n_words": n, "spans": spans.get(d, []), "items": sorted(items.get(d, ())), "near": sorted(near.get(d, ()))}
+        {"segment": row["segment"], "place": d, "doc_id": i, "n_words": n, "spans": spans.get(d, []), "items": sorted(items.get(d, ())), "near": sorted(near.get(d, ()))}
         for d, (i, n) in enumerate(zip(row["doc_ids"], row["counts"], strict=True))
     ]
 
@@ -197,11 +219,11 @@ def _merged(found: DataFrame) -> DataFrame:
             concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, s.end)))),
             concat(done, array(s))))""")
     every = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy("doc_id", "n_words").agg(runs.alias("spans"), every("items"), every("near"))
+    return found.groupBy("segment", "place", "doc_id", "n_words").agg(runs.alias("spans"), every("items"), every("near"))
 
 
 def summary(found: DataFrame) -> DataFrame:
-    """Per document: words inside passages, items found, and whether it is contaminated."""
+    """Per document: words inside passages, items found and near, and whether it is contaminated."""
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     counted = found.withColumn("n_hit", hit)
     return counted.select(
@@ -211,4 +233,5 @@ def summary(found: DataFrame) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (ONE_IN * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        F.size("near").cast("long").alias("n_near"),
     )

@@ -21,7 +21,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in benchmark passages, and whether it is contaminated."""
     index = phrases.build_index(read_table(spark, folder, "documents"))
     index = materialize(index, fresh_path(spark, "phrase-index"))
-    return phrases.summary(phrases.search(index, read_table(spark, folder, "benchmark")))
+    return phrases.summary(phrases.search(index, read_table(spark, folder, "benchmark"), reach=phrases.REACH))
 
 
 def shingle_links(spark: SparkSession, folder: str) -> DataFrame:

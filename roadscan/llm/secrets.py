@@ -1,8 +1,8 @@
 """Incremental secret scans over content-addressed text versions.
 
 A version (a document, or one historical state of a file) is addressed by the
-SHA-256 of its text, its blob.  A ledger table records which rules have run over
-which blob and what they found.  A scan reads only texts whose blob still lacks a
+SHA-256 of its text, its blob.  A ledger table has a row for each blob and version
+of a rule that has run over it, with what was found.  A scan reads only texts whose blob still lacks a
 rule, each distinct blob once, adds the findings to the ledger, and joins the
 ledger back to every version that holds the blob.  A changed rule gets a new
 version and runs again; the others do not.
@@ -43,6 +43,9 @@ RULES = (
     Rule("hex", 1, r"([0-9a-f]{32,})", 1, 32),
 )
 
+#: Name for the blob beside the documents' own columns.
+_ADDRESS = "_text_sha256"
+
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
 
@@ -72,45 +75,47 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
 
 
 def unseen(versions: DataFrame, ledger: DataFrame | None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Distinct blobs that lack a rule: ``blob, text, seen`` (names of rules already run)."""
+    """Distinct blobs that lack a rule: ``blob, text, seen`` (names of current rules already run)."""
     blobs = versions.groupBy("blob").agg(F.first("text").alias("text"))
     none = F.expr("cast(array() as array<string>)")
     if ledger is None:
         return blobs.withColumn("seen", none)
-    ran = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
-    missing = F.size(F.array_except(F.array(*[F.lit(r.name) for r in rules]), F.col("seen"))) > 0
-    return blobs.join(ran, "blob", "left").withColumn("seen", F.coalesce("seen", none)).where(missing)
+    ran = ledger.where(_current(rules)).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+    return blobs.join(ran, "blob", "left").withColumn("seen", F.coalesce("seen", none)).where(F.size("seen") < len(rules))
+
+
+def _current(rules: tuple[Rule, ...]) -> Column:
+    return F.col("rule").isin([r.name for r in rules])
 
 
 def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """New ledger rows ``blob, rules, spans`` for the rules each blob has not seen."""
-    due = [~F.array_contains("seen", r.name) for r in rules]
-    none = F.expr(f"cast(array() as {_SPANS})")
-    ran = F.filter(F.array(*[F.when(d, F.lit(r.name)) for d, r in zip(due, rules, strict=True)]), lambda n: n.isNotNull())
-    spans = [F.when(d, _spans(F.col("text"), r, k)).otherwise(none) for k, (d, r) in enumerate(zip(due, rules, strict=True))]
-    return blobs.select("blob", ran.alias("rules"), F.concat(*spans).alias("spans"))
+    """New ledger rows ``blob, rule, spans``: one for each rule that a blob has not seen."""
+    ran = [
+        F.when(~F.array_contains("seen", r.name), F.struct(F.lit(r.name).alias("rule"), _spans(F.col("text"), r, k).alias("spans")))
+        for k, r in enumerate(rules)
+    ]
+    return blobs.select("blob", F.explode(F.array_compact(F.array(*ran))).alias("ran")).select("blob", "ran.*")
 
 
 def scan(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES, known: bool = False) -> DataFrame:
     """Bring the ledger up to date and return ``docs`` without text but with ``spans``.
 
-    ``docs`` has ``text`` (null counts as empty) and any other columns.  ``known`` says
-    that ``ledger_path`` already holds a ledger from an earlier scan.  Spans are in order
-    of start, then of the rules.
+    ``docs`` has ``text`` (null counts as empty) and any other columns, which stay as they
+    are; one named ``spans`` is replaced.  Repeated rows each get the findings of their
+    text.  ``known`` says that ``ledger_path`` already holds a ledger from an earlier scan;
+    what rules have found that are no longer among ``rules`` stays there and is not
+    returned.  Spans are in order of start, then of the rules.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    versions = docs.withColumn("text", text).withColumn("blob", F.sha2(text, 256))
+    versions = docs.drop("spans").withColumn("text", text).withColumn(_ADDRESS, F.sha2(text, 256))
     ledger = spark.read.parquet(ledger_path) if known else None
-    scan_blobs(unseen(versions.select("blob", "text"), ledger, rules), rules).write.mode("append").parquet(ledger_path)
-    current = F.array(*[F.lit(r.name) for r in rules])
-    found = (
-        spark.read.parquet(ledger_path)
-        .where(F.arrays_overlap("rules", current))
-        .groupBy("blob")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-    )
-    return versions.drop("text").join(found, "blob").drop("blob")
+    due = unseen(versions.select(F.col(_ADDRESS).alias("blob"), "text"), ledger, rules)
+    scan_blobs(due, rules).write.mode("append").parquet(ledger_path)
+    found = spark.read.parquet(ledger_path).where(_current(rules)).groupBy(F.col("blob").alias(_ADDRESS))
+    # A scan that was cut off may have left a row twice.
+    spans = F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans"))))
+    return versions.drop("text").join(found.agg(spans.alias("spans")), _ADDRESS).drop(_ADDRESS)
 
 
 def summary(found: DataFrame) -> DataFrame:

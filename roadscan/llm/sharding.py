@@ -180,10 +180,14 @@ def _settle(groups: DataFrame, loads: list[float], quota: float, seed: int) -> t
 def assign(nodes: DataFrame, shards: int = SHARDS, seed: int = 5) -> DataFrame:
     """Give every node a ``shard`` and a ``slot``, gapless from 0 in its shard.
 
-    ``nodes`` has ``doc_id, size, link`` and any other columns; a null or unshared
-    ``link`` links nothing.  Equal rows are separate nodes.
+    ``nodes`` has ``doc_id, size, link`` and any other columns, which stay as they are; ones
+    named ``shard`` or ``slot`` are replaced.  A null or unshared ``link`` links nothing.
+    Equal rows are separate nodes.
     """
     spark = nodes.sparkSession
+    # Carried as one column, so that their names never meet those used here.
+    extra = [c for c in nodes.columns if c not in ("doc_id", "size", "link", "shard", "slot")]
+    nodes = nodes.select("doc_id", "size", "link", F.struct(*extra or [F.lit(0)]).alias("carried"))
     start = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).cast("int")
     nodes = materialize(nodes.withColumn("shard", start), fresh_path(spark, "shard-start"))
     total, rows = nodes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
@@ -197,7 +201,8 @@ def assign(nodes: DataFrame, shards: int = SHARDS, seed: int = 5) -> DataFrame:
     others = materialize(others.join(homes, F.col("link") == F.col("l"), "left").drop("l"), fresh_path(spark, "shard-others"))
     dealt, _ = _deal(others.where("shard is null").drop("shard"), loads, quota, "doc_id")
     done = reduce(DataFrame.unionByName, [done, others.where("shard is not null"), *dealt])
-    return _before(done, F.lit(1).cast("long"), ["shard"]).withColumn("slot", F.col("before").cast("long")).drop("before")
+    placed = _before(done, F.lit(1).cast("long"), ["shard"]).withColumn("slot", F.col("before").cast("long"))
+    return placed.select("doc_id", "size", "link", *[F.col("carried")[c].alias(c) for c in extra], "shard", "slot")
 
 
 def text_nodes(docs: DataFrame) -> DataFrame:

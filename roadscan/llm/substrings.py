@@ -40,6 +40,9 @@ KEY_BITS = np.uint64(48)
 #: Sampled texts and the buckets made from them.
 SAMPLED, BUCKETS = 8192, 1024
 
+#: Suffixes handed on at once.
+SLICE = 10_000
+
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -91,12 +94,15 @@ def _suffixes(splitters: np.ndarray):
                 if not len(at):
                     continue
                 padded = np.frombuffer(bytes(LEFT) + text + bytes(LENGTH), np.uint8)
-                around = np.lib.stride_tricks.sliding_window_view(padded, LEFT + LENGTH)[at]
-                lead = np.ascontiguousarray(around[:, LEFT : LEFT + GRAM])
-                bucket = np.searchsorted(splitters, lead.view(f"S{GRAM}").ravel(), "right").astype(np.int32)
-                n = len(at)
-                columns = [bucket, pa.array([x.tobytes() for x in lead]), np.full(n, i), at.astype(np.int32), np.full(n, len(text), np.int32), pa.array([x.tobytes() for x in around])]
-                yield pa.record_batch([pa.array(c) for c in columns], names=names)
+                windows = np.lib.stride_tricks.sliding_window_view(padded, LEFT + LENGTH)
+                # A repetitive text can have an anchor at every byte.
+                for some in np.array_split(at, len(at) // SLICE + 1):
+                    around = windows[some]
+                    lead = np.ascontiguousarray(around[:, LEFT : LEFT + GRAM])
+                    bucket = np.searchsorted(splitters, lead.view(f"S{GRAM}").ravel(), "right").astype(np.int32)
+                    n = len(some)
+                    columns = [bucket, pa.array([x.tobytes() for x in lead]), np.full(n, i), some.astype(np.int32), np.full(n, len(text), np.int32), pa.array([x.tobytes() for x in around])]
+                    yield pa.record_batch([pa.array(c) for c in columns], names=names)
 
     return cut
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadscan.llm import fixity, jaccard, mixing, phrases, quality, secrets, sharding, substrings, tokenfiles
@@ -47,22 +49,36 @@ def test_repeated_strings_match_brute_force(docs, no_docs, rows):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
-def test_passages_match_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("block_bytes", [1 << 24, 60])
+def test_passages_match_brute_force(spark, docs, rows, monkeypatch, block_bytes):
+    # The smaller number takes several passes; the repeated rows have to stay in both.
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", block_bytes)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
-    items = [(1, " ".join(rows[10][1].split()[75:95])), (2, "one two"), (3, None), (2, "never there at all")]
-    found = phrases.search(phrases.build_index(docs), spark.createDataFrame(items, "item_id long, text string"), reach=3)
+    passage = rows[10][1].split()[75:95]
+    items = [(1, " ".join(passage)), (2, "one two"), (3, None), (2, "never there at all"), (4, " ".join(passage[7::-1])), (5, "two x one")]
+    docs = docs.unionByName(docs.where("doc_id in (7, 10)"))
+    docs = docs.unionByName(spark.createDataFrame([(50, "two one", None, None), (51, "two", None, None), (52, "one " + "x " * 4 + "two", None, None)], docs.schema))
+    text = {i: t for i, t, *_ in rows} | {50: "two one", 51: "two", 52: "one x x x x two"}
+    found = phrases.search(phrases.build_index(docs.repartition(1)), spark.createDataFrame(items, "item_id long, text string"), reach=3)
+    count = Counter(w for i, t in [*text.items(), (7, text[7]), (10, text[10])] for w in words(t))
+    ids = []
     for r in phrases.summary(found).collect():
-        w, hit, names = words(rows[r["doc_id"]][1]), set(), set()
-        for item, text in items:
-            p = words(text)
+        w, hit, names, near = words(text[r["doc_id"]]), set(), set(), set()
+        for item, t in items:
+            p = words(t)
             for k in range(max(1, len(p) - 12) if p else 0):
                 part = p[k : k + 13]
                 for s in range(len(w) - len(part) + 1):
                     if w[s : s + len(part)] == part:
                         hit |= set(range(s, s + len(part)))
                         names.add(item)
-        assert (r["n_words"], r["n_hit"], r["n_items"]) == (len(w), len(hit), len(names))
+                rarest = min(part, key=lambda x: count[x])
+                if any(c == rarest and set(part) <= set(w[max(0, s - 3) : s + 4]) for s, c in enumerate(w)):
+                    near.add(item)
+        assert (r["n_words"], r["n_hit"], r["n_items"], r["n_near"]) == (len(w), len(hit), len(names), len(near))
         assert r["contaminated"] == (bool(hit) and 20 * len(hit) >= len(w))
+        ids.append(r["doc_id"])
+    assert sorted(ids) == sorted([*text, 7, 10])
 
 
 def test_quality_measures(docs, no_docs, rows):
@@ -108,7 +124,41 @@ def test_secrets_scan_only_what_is_new(spark, docs, rows):
     before = spark.read.parquet(ledger).count()
     more = docs.unionByName(spark.createDataFrame([(99, "secret: 123456789", None, None)], docs.schema))
     again = {r["doc_id"]: r["spans"] for r in secrets.summary(secrets.scan(more, ledger, known=True)).collect()}
-    assert again == got | {99: "assign:0:17"} and spark.read.parquet(ledger).count() == before + 1
+    assert again == got | {99: "assign:0:17"} and spark.read.parquet(ledger).count() == before + len(secrets.RULES)
+
+
+def test_changed_rule_runs_alone_and_withdraws_its_findings(spark):
+    # Made-up credentials.
+    docs = spark.createDataFrame([(1, "secret: 123456789 AKIA" + "Z" * 14, "own", "own")], "doc_id long, text string, spans string, blob string")
+    ledger = fresh_path(spark, "ledger")
+    first = secrets.scan(docs, ledger).collect()
+    assert [s.kind for s in first[0].spans] == ["assign", "access"] and first[0].blob == "own"
+    rules = (replace(secrets.RULES[0], version=2, pattern="(never)(there)"), *secrets.RULES[1:])
+    (again,) = secrets.scan(docs, ledger, rules, known=True).collect()
+    assert [s.kind for s in again.spans] == ["access"]
+    assert Counter(r.rule for r in spark.read.parquet(ledger).collect()) == {"assign@1": 1, "assign@2": 1, "access@1": 1, "hex@1": 1}
+    assert secrets.scan(docs.limit(0), fresh_path(spark, "ledger")).count() == 0
+
+
+def test_extra_columns_come_back_unchanged(spark):
+    names = ["copies", "shard", "before", "part", "spans", "blob", "link", "size"]
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("s").alias("source"), *[F.lit(n).alias(n) for n in names])
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and mixed.where("copies = 'copies' and size = 'size'").count() == 40
+    nodes = docs.drop("size", "link", "shard").withColumns({"size": F.lit(5), "link": F.lit(None).cast("long")})
+    placed = sharding.assign(nodes, shards=4)
+    assert placed.where("before = 'before' and part = 'part' and copies = 'copies'").count() == 40
+
+
+def test_one_row_stays_of_repeated_and_equal_documents(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None), (3, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in jaccard.keep_first(docs).collect()) == [1, 3]
+
+
+def test_counts_are_added_in_levels(spark, docs, monkeypatch):
+    want = {tuple(r) for r in jaccard.link_documents(docs).collect()}
+    monkeypatch.setattr(jaccard, "TABLES", 2)
+    assert {tuple(r) for r in jaccard.link_documents(docs.repartition(9)).collect()} == want
 
 
 def test_mix_meets_targets(spark, no_docs):
@@ -173,3 +223,14 @@ def test_audit_finds_each_fault(spark):
     digests = [fixity.record_digests(fixity.warc_records(p)) for p in (pages, worse)]
     assert {(r["page_id"], r["fault"]) for r in fixity.audit(*digests).collect()} == {(40, "altered"), (299, "missing")}
     assert fixity.audit(digests[0], digests[0]).count() == 0
+
+
+def test_lost_and_longer_records_are_one_fault_each(spark):
+    pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("ab"), F.lit(900)).alias("html"))
+    pages = pages.unionByName(pages.where("page_id < 2"))
+    # Made-up damage in the middle, which moves every later record.
+    worse = pages.where("page_id <> 100").withColumn("html", F.when(F.col("page_id") == 200, F.concat("html", F.lit("!"))).otherwise(F.col("html")))
+    worse = worse.unionByName(pages.where("page_id = 1").distinct())
+    digests = [fixity.record_digests(fixity.warc_records(p)) for p in (pages, worse)]
+    assert sorted((r["page_id"], r["fault"]) for r in fixity.audit(*digests).collect()) == [(1, "extra"), (100, "missing"), (200, "altered")]
+    assert fixity.audit(*[d.limit(0) for d in digests]).count() == 0
