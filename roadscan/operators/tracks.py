@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadscan.functions.columns import disagrees, haversine_m
 from roadscan.operators.audits import BLOCK_SECONDS, JUMP_TOLERANCE
-from roadscan.operators.scan import with_previous
+from roadscan.operators.scan import running_max, with_previous
 from roadscan.operators.traffic import known, placed
 
 # Seconds filled from one array; longer gaps take several.
@@ -96,3 +96,49 @@ def trips(vehicles: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     return ends.join(driven, key, "left").select(
         *key, "depart", "arrive", "from_lane", "to_lane", F.coalesce("distance_m", F.lit(0.0)).alias("distance_m"), "standing_s"
     )
+
+
+def teleports(clean: DataFrame, tolerance: float = JUMP_TOLERANCE, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Steps that no driving explains, from clean rows with one position per id and time.
+
+    ``(id, from_time, to_time, from_lane, to_lane, distance_m, stood_s)``: the speed needed
+    is more than ``tolerance`` above both reported ones.  ``stood_s`` is how long the
+    vehicle had been at the exact spot that it vanished from.
+    """
+    block = F.floor(F.col("time") / block_seconds)
+    rows = clean.select("id", "time", "x", "y", "speed", "lane")
+    walked = with_previous(rows, ["id"], ["time"], ["x", "y"], block, prev="p")
+    stays = F.coalesce((F.col("p.x") == F.col("x")) & (F.col("p.y") == F.col("y")), F.lit(False))
+    walked = walked.withColumn("since", F.when(~stays, F.col("time"))).drop("p")
+    walked = running_max(walked, ["id"], ["time"], ["since"], block)
+    carried = ["time", "x", "y", "speed", "lane", "since_upto"]
+    steps = with_previous(walked, ["id"], ["time"], carried, block, prev="p").where("p is not null")
+    metres = haversine_m("p.y", "p.x", "y", "x")
+    excess = metres / (F.col("time") - F.col("p.time")) - F.greatest("speed", "p.speed")
+    found = steps.where(known("speed", "p.speed")).where(excess > tolerance)
+    return found.select(
+        "id",
+        F.col("p.time").alias("from_time"),
+        F.col("time").alias("to_time"),
+        F.col("p.lane").alias("from_lane"),
+        F.col("lane").alias("to_lane"),
+        metres.alias("distance_m"),
+        (F.col("p.time") - F.col("p.since_upto")).alias("stood_s"),
+    )
+
+
+def demand(vehicles: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """When each trip began and the roads it drove: ``(file, id, depart, roads)``.
+
+    From rows with ``file``.  A lane's road is its name before the last underscore; lanes
+    inside junctions belong to none.  Successive observations on one road count once.
+    """
+    key = ["file", "id"]
+    seen = vehicles.where(F.col("id").isNotNull() & F.col("time").isNotNull()).select(*key, "time", "lane").distinct()
+    departs = seen.groupBy(*key).agg(F.min("time").alias("depart"))
+    roads = seen.where(~F.col("lane").startswith(":")).withColumn("road", F.regexp_replace("lane", "_[^_]*$", ""))
+    walked = with_previous(roads, key, ["time", "lane"], ["road"], F.floor(F.col("time") / block_seconds), prev="p")
+    turns = walked.where(~F.col("p.road").eqNullSafe(F.col("road")))
+    driven = F.sort_array(F.collect_list(F.struct("time", "lane", "road")))
+    routes = turns.groupBy(*key).agg(F.transform(driven, lambda r: r["road"]).alias("roads"))
+    return routes.join(departs, key).select(*key, "depart", "roads")

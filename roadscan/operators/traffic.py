@@ -19,6 +19,7 @@ from roadscan.operators.scan import with_previous
 INTERVAL_SECONDS = 900
 CONTACT_SECONDS = 3.0
 ENCOUNTER_METRES = 50.0
+QUEUE_VEHICLES = 2
 
 
 def known(*columns: str) -> Column:
@@ -78,6 +79,37 @@ def lane_transitions(df: DataFrame, longest: float = 1.0, block_seconds: int = B
     )
 
 
+def queues(df: DataFrame, least: int = QUEUE_VEHICLES, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Unbroken periods in which at least ``least`` vehicles stand on a lane.
+
+    ``(lane, start_time, end_time, max_vehicles, vehicle_seconds)``.  A vehicle stands from
+    one observation to its next if both have speed 0 at one position and lane.
+    """
+    stands = known("speed", "x", "y") & (F.col("speed") == 0) & F.col("lane").isNotNull()
+    spots = F.collect_set(F.when(stands, F.struct("x", "y", "lane"))).alias("spots")
+    seen = timed(df).groupBy("id", "time").agg(spots)
+    walked = with_previous(seen, ["id"], ["time"], ["time", "spots"], F.floor(F.col("time") / block_seconds), prev="p")
+    same = F.array_distinct(F.transform(F.array_intersect("spots", "p.spots"), lambda s: s["lane"]))
+    periods = walked.select("id", F.col("p.time").alias("start"), F.col("time").alias("end"), F.explode(same).alias("lane"))
+
+    # Vehicles that come and go at one instant cancel out, so a lane has one row an instant.
+    change = lambda at, n: F.struct(F.col(at).alias("time"), F.lit(n).alias("n"))
+    ends = F.inline(F.array(change("start", 1), change("end", -1)))
+    changes = periods.select("lane", ends).groupBy("lane", "time").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lane").orderBy("time")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.where("n <> 0").select("lane", "time", F.sum("n").over(upto).alias("n"), F.lead("time").over(order).alias("next"))
+    opens = (F.col("n") >= least) & (F.coalesce(F.lag("n").over(order), F.lit(0)) < least)
+    levels = levels.withColumn("opens", opens)
+    levels = levels.withColumn("queue", F.sum(F.col("opens").cast("int")).over(upto))
+    return levels.where(F.col("n") >= least).groupBy("lane", "queue").agg(
+        F.min("time").alias("start_time"),
+        F.max("next").alias("end_time"),
+        F.max("n").alias("max_vehicles"),
+        F.sum(F.col("n") * (F.col("next") - F.col("time"))).alias("vehicle_seconds"),
+    ).drop("queue")
+
+
 def close_following(df: DataFrame, within: float = CONTACT_SECONDS) -> DataFrame:
     """Vehicles that would reach the one ahead on their lane in under ``within`` seconds.
 

@@ -365,3 +365,18 @@ def trip_job(spark: SparkSession, folder: str) -> DataFrame:
 def csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load all CSV lines into one observation table; one report row per file."""
     return jobs.csv_load_job(_csv_lines(spark, folder), fresh_path(spark, "csv_load_job"))
+
+
+def teleport_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write where vehicles vanished and reappeared far away, and how often per lane."""
+    return jobs.teleport_job(_vehicles(spark, folder), fresh_path(spark, "teleport_job"))
+
+
+def queue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every queue of standing vehicles, per lane and period."""
+    return jobs.queue_job(_vehicles(spark, folder), fresh_path(spark, "queue_job"))
+
+
+def demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each trace's departures and routes, as a table and as XML."""
+    return jobs.demand_job(_trace_lines(spark, folder), fresh_path(spark, "demand_job"))

@@ -13,10 +13,10 @@ output of an earlier run, ``error`` refuses to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadscan.operators import audits, tracks
+from roadscan.operators import audits, tracks, traffic
 from roadscan.plans.reports import write_report
 from roadscan.sources import csvlines, trace
 from roadscan.sources.files import read_observations, write_observations_by_kind
@@ -185,3 +185,47 @@ def trace_load_job(spark: SparkSession, path: str, out: str, mode: str = "overwr
     counts = ["n_vehicles", "n_persons", "n_no_time"]
     report = trace.file_endings(steps).join(loaded, "file", "left").fillna(0, counts)
     return _save(report.select("file", *counts, "n_cut", "first_time", "last_time", "finished"), f"{out}/result", mode)
+
+
+def teleport_job(vehicles: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+    """Where vehicles vanished and reappeared far away, from cleaned tracks.
+
+    Writes the teleports to ``<out>/result`` and their number per lane that vehicles
+    vanished from, where a jam is likely, to ``<out>/lanes``.
+    """
+    clean = tracks.clean_tracks(vehicles).where(F.col("status") == "clean")
+    result = _save(tracks.teleports(_save(clean, f"{out}/clean", mode)), f"{out}/result", mode)
+    result.groupBy("from_lane").agg(F.count(F.lit(1)).alias("n_teleports")).write.mode(mode).parquet(f"{out}/lanes")
+    return result
+
+
+def queue_job(vehicles: DataFrame, out: str, mode: str = "overwrite", least: int = traffic.QUEUE_VEHICLES) -> DataFrame:
+    """Write every queue of at least ``least`` standing vehicles to ``<out>/result``."""
+    return _save(traffic.queues(vehicles, least), f"{out}/result", mode)
+
+
+def _xml_text(c: Column) -> Column:
+    for ch, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        c = F.replace(c, F.lit(ch), F.lit(entity))
+    return c
+
+
+def demand_job(lines: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+    """Rebuild each trace's traffic demand from its lines.
+
+    Writes the trips to ``<out>/result`` and, for each trace, one XML file in
+    ``<out>/routes/file=<name>`` that a simulator can read: vehicles in order of departure,
+    each with the edges of its route.
+    """
+    result = _save(tracks.demand(trace.trace_vehicles(lines)), f"{out}/result", mode)
+    edges = _xml_text(F.array_join("roads", " "))
+    vehicle = F.format_string(
+        '    <vehicle id="%s" depart="%s"><route edges="%s"/></vehicle>', _xml_text(F.col("id")), F.col("depart").cast("string"), edges
+    )
+    rows = result.select("file", F.lit(1).alias("part"), "depart", "id", vehicle.alias("text"))
+    line = lambda part, text: F.struct(F.lit(part).alias("part"), F.lit(text).alias("text"))
+    frame = F.inline(F.array(line(0, "<routes>"), line(2, "</routes>")))
+    rows = rows.unionByName(result.select("file").distinct().select("file", frame), allowMissingColumns=True)
+    ordered = rows.repartition("file").sortWithinPartitions("file", "part", "depart", "id")
+    ordered.select("file", "text").write.mode(mode).partitionBy("file").text(f"{out}/routes")
+    return result

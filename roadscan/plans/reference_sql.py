@@ -277,3 +277,36 @@ e AS (SELECT file, id, min(time) AS depart, max(time) AS arrive, count(DISTINCT
       FROM r GROUP BY ALL)
 SELECT file, id, depart, arrive, from_lane, to_lane, coalesce(d, 0) AS distance_m, standing_s
 FROM e LEFT JOIN l USING (file, id) LEFT JOIN m USING (file, id)"""
+
+TELEPORTS = f"""
+WITH c AS (SELECT * FROM ({CLEAN_TRACKS}) WHERE status = 'clean'),
+w AS (SELECT *, lag(x) OVER o AS px, lag(y) OVER o AS py, row_number() OVER o AS k FROM c WINDOW o AS (PARTITION BY id ORDER BY time)),
+r AS (SELECT *, max(CASE WHEN px = x AND py = y THEN NULL ELSE time END) OVER (PARTITION BY id ORDER BY k) AS since FROM w),
+s AS (SELECT a.id, a.time AS from_time, b.time AS to_time, a.lane AS from_lane, b.lane AS to_lane,
+             {_metres("a", "b")} AS distance_m, a.time - a.since AS stood_s, greatest(a.speed, b.speed) AS speed
+      FROM r a JOIN r b ON a.id = b.id AND b.k = a.k + 1
+      WHERE a.speed IS NOT NULL AND b.speed IS NOT NULL AND NOT isnan(a.speed) AND NOT isnan(b.speed))
+SELECT * EXCLUDE (speed) FROM s WHERE distance_m / (to_time - from_time) - speed > 10"""
+
+#: Counts the vehicles standing at each instant at which one starts or stops.
+QUEUES = f"""
+WITH v AS (SELECT DISTINCT id, time, x, y, lane, speed FROM vehicle_obs WHERE {_TIMED}),
+t AS (SELECT id, time, lead(time) OVER (PARTITION BY id ORDER BY time) AS next FROM (SELECT DISTINCT id, time FROM v)),
+z AS (SELECT * FROM v WHERE speed = 0 AND NOT isnan(x) AND NOT isnan(y) AND lane IS NOT NULL),
+p AS (SELECT DISTINCT a.lane, a.id, t.time AS b, t.next AS e FROM t JOIN z a USING (id, time)
+      JOIN z n ON n.id = t.id AND n.time = t.next AND n.x = a.x AND n.y = a.y AND n.lane = a.lane),
+i AS (SELECT lane, b AS t FROM p UNION SELECT lane, e FROM p),
+n AS (SELECT i.lane, i.t, count(p.id) AS n, lead(i.t) OVER (PARTITION BY i.lane ORDER BY i.t) AS next
+      FROM i LEFT JOIN p ON p.lane = i.lane AND p.b <= i.t AND i.t < p.e GROUP BY i.lane, i.t),
+g AS (SELECT *, count_if(n < 2) OVER (PARTITION BY lane ORDER BY t) AS g FROM n)
+SELECT lane, min(t) AS start_time, max(next) AS end_time, max(n) AS max_vehicles, sum(n * (next - t)) AS vehicle_seconds
+FROM g WHERE n >= 2 GROUP BY lane, g"""
+
+#: Over the vehicle rows of all traces as the view ``trace_rows``.
+DEMAND = """
+WITH r AS (SELECT DISTINCT file, id, time, lane FROM trace_rows WHERE id IS NOT NULL AND time IS NOT NULL),
+d AS (SELECT file, id, min(time) AS depart FROM r GROUP BY ALL),
+l AS (SELECT *, regexp_replace(lane, '_[^_]*$', '') AS road FROM r WHERE lane NOT LIKE ':%'),
+p AS (SELECT *, lag(road) OVER (PARTITION BY file, id ORDER BY time, lane) AS before FROM l)
+SELECT file, id, any_value(depart) AS depart, list(road ORDER BY time, lane) AS roads
+FROM p JOIN d USING (file, id) WHERE before IS DISTINCT FROM road GROUP BY ALL"""

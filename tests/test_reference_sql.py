@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import re
+from urllib.parse import unquote
+from xml.etree import ElementTree
 
 import duckdb
 import pytest
 
-from roadscan.plans import catalog
+from roadscan.plans import catalog, jobs
 from roadscan.plans import reference_sql as sql
+from roadscan.sources.files import read_table
 
 from helpers import bag
 
@@ -48,6 +53,8 @@ CASES = {
     "vehicle_person_encounters": (catalog.vehicle_person_encounters, sql.VEHICLE_PERSON_ENCOUNTERS),
     "clean_tracks_job": (catalog.clean_tracks_job, sql.CLEAN_TRACKS),
     "complete_tracks_job": (catalog.complete_tracks_job, sql.COMPLETE_TRACKS),
+    "teleport_job": (catalog.teleport_job, sql.TELEPORTS),
+    "queue_job": (catalog.queue_job, sql.QUEUES),
     "csv_load_job": (catalog.csv_load_job, sql.CSV_LOAD),
 }
 
@@ -77,6 +84,23 @@ def test_trips_match_sql(spark, tables, scratch):
     assert got and bag(got, 4) == bag(con.execute(sql.TRIPS).fetchall(), 4)
 
 
+def test_demand_matches_sql_and_its_routes(spark, tables, scratch):
+    folder, con = tables
+    vehicles = catalog.trace_vehicles(spark, folder)
+    vehicles.write.parquet(f"{scratch}/rows")
+    con.execute(f"CREATE OR REPLACE VIEW trace_rows AS SELECT * FROM '{scratch}/rows/*.parquet'")
+    got = {(r.file, r.id): (r.depart, r.roads) for r in jobs.demand_job(read_table(spark, folder, "trace_lines"), f"{scratch}/out").collect()}
+    assert got and got == {(f, i): (d, r) for f, i, d, r in con.execute(sql.DEMAND).fetchall()}
+    read = {}
+    for path in glob.glob(f"{scratch}/out/routes/file=*/*.txt"):
+        vehicles = list(ElementTree.parse(path).getroot())
+        departs = [float(v.get("depart")) for v in vehicles]
+        assert departs == sorted(departs)
+        name = unquote(re.search("file=([^/]*)/", path)[1])
+        read |= {(name, v.get("id")): (float(v.get("depart")), v[0].get("edges").split(" ")) for v in vehicles}
+    assert read == got
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, tables, name):
     folder, con = tables
