@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,31 +83,57 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([np.concatenate(found).astype(np.int64), keys], names=["gram", "text_key"])
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Rows of bytes as one column, without an object for each."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
 def _suffixes(splitters: np.ndarray):
     """Rows for every repeated anchor: its bucket, leading bytes and surroundings."""
 
+    def row(pieces: list[tuple]) -> pa.RecordBatch:
+        doc, at, size, around = map(np.concatenate, zip(*pieces, strict=True))
+        lead = np.ascontiguousarray(around[:, LEFT : LEFT + GRAM])
+        bucket = np.searchsorted(splitters, lead.view(f"S{GRAM}").ravel(), "right").astype(np.int32)
+        columns = [pa.array(bucket), _binary(lead), pa.array(doc), pa.array(at), pa.array(size), _binary(around)]
+        return pa.record_batch(columns, names=["bucket", "lead", "doc_id", "at", "size", "around"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["bucket", "lead", "doc_id", "at", "size", "around"]
+        pieces, held = [], 0
         for batch in batches:
             texts = batch["text"].cast(pa.binary()).to_pylist()
             for i, text, grams, (at, found) in zip(batch["doc_id"].to_pylist(), texts, batch["grams"], anchors(texts), strict=True):
-                at = at[np.isin(found, grams.values.to_numpy().view(np.uint64))]
+                at = at[np.isin(found, grams.values.to_numpy().view(np.uint64))].astype(np.int32)
                 if not len(at):
                     continue
                 padded = np.frombuffer(bytes(LEFT) + text + bytes(LENGTH), np.uint8)
                 windows = np.lib.stride_tricks.sliding_window_view(padded, LEFT + LENGTH)
-                # A repetitive text can have an anchor at every byte.
+                # A repetitive text can have an anchor at every byte; most have a few.
                 for some in np.array_split(at, len(at) // SLICE + 1):
-                    around = windows[some]
-                    lead = np.ascontiguousarray(around[:, LEFT : LEFT + GRAM])
-                    bucket = np.searchsorted(splitters, lead.view(f"S{GRAM}").ravel(), "right").astype(np.int32)
                     n = len(some)
-                    columns = [bucket, pa.array([x.tobytes() for x in lead]), np.full(n, i), some.astype(np.int32), np.full(n, len(text), np.int32), pa.array([x.tobytes() for x in around])]
-                    yield pa.record_batch([pa.array(c) for c in columns], names=names)
+                    pieces.append((np.full(n, i, np.int64), some, np.full(n, len(text), np.int32), windows[some]))
+                    held += n
+                    if held >= SLICE:
+                        yield row(pieces)
+                        pieces, held = [], 0
+        if pieces:
+            yield row(pieces)
 
     return cut
 
 
+def _grouped(strings: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(order, group of each in that order, different strings, smallest owner of each)``."""
+    order = np.argsort(strings)
+    ordered = strings[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    first = np.flatnonzero(fresh)
+    least = np.minimum.reduceat(owner[order], first) if len(first) else owner
+    return order, np.cumsum(fresh) - 1, ordered[first], least
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs ``doc_id, start, end`` that a smaller id has too, from suffixes in order."""
     last, kept_hash, kept_doc = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -125,10 +152,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept_hash, kept_doc = kept_hash[:0], kept_doc[:0]
         rows, cols = np.nonzero(valid)
         every, owner = np.concatenate((kept_hash, hashes[rows, cols])), np.concatenate((kept_doc, doc[rows]))
-        order = np.lexsort((owner, every))
-        fresh = np.concatenate(([True], every[order][1:] != every[order][:-1])) if len(order) else np.zeros(0, bool)
+        order, group, _, least = _grouped(every, owner)
         smallest = np.empty(len(order), np.int64)
-        smallest[order] = owner[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1] if len(order) else 0
+        smallest[order] = least[group]
         copied = np.zeros((len(doc), SPAN + 2), np.int8)
         copied[rows, cols + 1] = (smallest < owner)[len(kept_hash) :]
         turn = np.diff(copied, axis=1)
@@ -137,11 +163,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([doc[r], base + begin, base + end - 1 + LENGTH], names=["doc_id", "start", "end"])
         # Strings around the last leading bytes may go on in the next batch.
         now = leads[len(leads) - 1].as_py()
-        tail = np.array([x == now for x in leads.to_pylist()])[rows]
+        tail = pc.equal(leads, pa.scalar(now, leads.type)).to_numpy(zero_copy_only=False)[rows]
         tail = np.flatnonzero(np.concatenate((np.full(len(kept_hash), last == now), tail)))
-        tail = tail[np.lexsort((owner[tail], every[tail]))]
-        tail = tail[np.concatenate(([True], every[tail][1:] != every[tail][:-1]))] if len(tail) else tail
-        last, kept_hash, kept_doc = now, every[tail], owner[tail]
+        _, _, kept_hash, kept_doc = _grouped(every[tail], owner[tail])
+        last = now
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
