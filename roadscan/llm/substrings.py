@@ -1,17 +1,19 @@
 """Removing long strings that an earlier document already has, byte by byte.
 
 Every byte covered by a ``LENGTH``-byte string that also starts in a document with a
-smaller id is removed.  This is what a suffix array of the whole corpus shows as
-neighbours with ``LENGTH`` bytes in common.  Only the suffixes that matter are sorted:
+smaller id is removed.  A sparse suffix array finds them: only the suffixes that matter
+are sorted.
 
 1. Each string of ``LENGTH`` bytes holds an anchor, the run of ``GRAM`` bytes with the
    smallest hash, at the same place in every copy.  Anchors found in one text only
    cannot lie in a repeated string and are dropped.
 2. The suffixes at the other anchors are range-partitioned by their leading bytes,
-   with splitters from a sample, and sorted in each bucket.
-3. Neighbours with the same leading bytes are compared over every ``LENGTH``-byte
-   string around the anchor.  What one batch of a bucket has seen of its last leading
-   bytes is carried over the boundary to the next.
+   with splitters from a sample, and come to each bucket in the order of these bytes.
+3. Multikey quicksort puts them in full order, once by the bytes from the anchor on and
+   once by those before it, read backwards.  The bytes that neighbours have in common on
+   both sides decide which strings around the anchor are copies.
+4. The different suffixes that share the last leading bytes of a block are carried over
+   its border and compared with those of the next.
 
 Equal texts count once: all but the first are removed whole.
 """
@@ -22,7 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,11 +39,14 @@ LEFT = LENGTH - GRAM
 #: Bits of an anchor's hash that are compared across the corpus; later steps compare bytes.
 KEY_BITS = np.uint64(48)
 
-#: Sampled texts and the buckets made from them.
-SAMPLED, BUCKETS = 8192, 1024
+#: Buckets of suffixes: at least so many, and so many for each shuffle partition.
+BUCKETS, BUCKETS_EACH = 1024, 8
 
-#: Suffixes handed on at once.
-SLICE = 10_000
+#: Texts sampled for each border between buckets.
+SAMPLED = 8
+
+#: Suffixes handed on at once, and compared at once.
+SLICE, BLOCK = 10_000, 50_000
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -123,50 +127,99 @@ def _suffixes(splitters: np.ndarray):
     return cut
 
 
-def _grouped(strings: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(order, group of each in that order, different strings, smallest owner of each)``."""
-    order = np.argsort(strings)
-    ordered = strings[order]
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = ordered[1:] != ordered[:-1]
-    first = np.flatnonzero(fresh)
-    least = np.minimum.reduceat(owner[order], first) if len(first) else owner
-    return order, np.cumsum(fresh) - 1, ordered[first], least
+def suffix_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows of bytes, and how many leading bytes each shares with the one before.
+
+    A multikey quicksort that takes eight bytes as one key: rows are sorted by their first
+    key, and only those that still tie go on to the next.
+    """
+    n, width = strings.shape
+    keys = np.zeros((n, -(-width // 8) * 8), np.uint8)
+    keys[:, :width] = strings
+    keys = keys.view(">u8").astype(np.uint64)
+    order, fresh = np.arange(n), np.zeros(n, bool)
+    fresh[:1] = True
+    for key in keys.T:
+        tied = ~fresh
+        tied[:-1] |= tied[1:]
+        tied = np.flatnonzero(tied)
+        if not len(tied):
+            break
+        rows, group = order[tied], np.cumsum(fresh)[tied]
+        order[tied] = rows[np.lexsort((key[rows], group))]
+        fresh[1:] |= key[order[1:]] != key[order[:-1]]
+    common = np.zeros(n, np.int64)
+    differ = strings[order[1:]] != strings[order[:-1]]
+    common[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    return order, common
+
+
+def _classes(order: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
+    """A number for each row that it shares with those of the same ``length`` leading bytes."""
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(common < length)
+    return number
+
+
+def _copied(around: np.ndarray, doc: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    """Which strings around each anchor a smaller id has too; column ``c`` starts there.
+
+    A string that starts ``k`` bytes before its anchor equals another if both suffixes from
+    the anchor share ``LENGTH - k`` bytes and both prefixes before it, read backwards, ``k``.
+    """
+    after, before = suffix_order(around[:, LEFT:]), suffix_order(around[:, LEFT - 1 :: -1])
+    copied = np.zeros((len(doc), SPAN), bool)
+    for c in range(SPAN):
+        k = LEFT - c
+        right, left = _classes(*after, LENGTH - k), _classes(*before, k)
+        several = valid[:, c] & (np.bincount(right)[right] > 1) & (np.bincount(left)[left] > 1)
+        rows = np.flatnonzero(several)
+        if len(rows):
+            same = right[rows] * (len(doc) + 1) + left[rows]
+            by = np.argsort(same)
+            first = np.flatnonzero(np.diff(same[by], prepend=-1))
+            rows = rows[by]
+            least = np.minimum.reduceat(doc[rows], first)
+            copied[rows, c] = np.repeat(least, np.diff(np.append(first, len(rows)))) < doc[rows]
+    return copied
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches joined to blocks of ``BLOCK`` rows or more."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= BLOCK:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs ``doc_id, start, end`` that a smaller id has too, from suffixes in order."""
-    last, kept_hash, kept_doc = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        leads = batch["lead"]
-        doc, at, size = (batch[c].to_numpy().astype(np.int64) for c in ("doc_id", "at", "size"))
-        data = np.frombuffer(b"".join(batch["around"].to_pylist()), np.uint8)
-        strings = tokens.runs(data, LENGTH)
-        first = np.arange(len(doc))[:, None] * (LEFT + LENGTH) + np.arange(SPAN)
-        hashes = strings[first]  # column k: the string that starts LEFT - k bytes before the anchor
+    """Runs ``doc_id, start, end`` that a smaller id has too, from suffixes in order of their leads."""
+    kept = np.zeros((0, LEFT + LENGTH), np.uint8), np.zeros(0, np.int64), np.zeros((0, SPAN), bool)
+    for block in _blocks(batches):
+        doc, at, size = (block[c].to_numpy().astype(np.int64) for c in ("doc_id", "at", "size"))
+        around = np.frombuffer(b"".join(block["around"].to_pylist()), np.uint8).reshape(len(doc), -1)
         start = at[:, None] - LEFT + np.arange(SPAN)
         valid = (start >= 0) & (start + LENGTH <= size[:, None])
-        if last != leads[0].as_py():
-            kept_hash, kept_doc = kept_hash[:0], kept_doc[:0]
-        rows, cols = np.nonzero(valid)
-        every, owner = np.concatenate((kept_hash, hashes[rows, cols])), np.concatenate((kept_doc, doc[rows]))
-        order, group, _, least = _grouped(every, owner)
-        smallest = np.empty(len(order), np.int64)
-        smallest[order] = least[group]
-        copied = np.zeros((len(doc), SPAN + 2), np.int8)
-        copied[rows, cols + 1] = (smallest < owner)[len(kept_hash) :]
-        turn = np.diff(copied, axis=1)
+        every = [np.concatenate(pair) for pair in zip(kept, (around, doc, valid), strict=True)]
+        edges = np.zeros((len(doc), SPAN + 2), np.int8)
+        edges[:, 1:-1] = _copied(*every)[len(kept[1]) :]
+        turn = np.diff(edges, axis=1)
         (r, begin), (_, end) = np.nonzero(turn > 0), np.nonzero(turn < 0)
         base = at[r] - LEFT
         yield pa.record_batch([doc[r], base + begin, base + end - 1 + LENGTH], names=["doc_id", "start", "end"])
-        # Strings around the last leading bytes may go on in the next batch.
-        now = leads[len(leads) - 1].as_py()
-        tail = pc.equal(leads, pa.scalar(now, leads.type)).to_numpy(zero_copy_only=False)[rows]
-        tail = np.flatnonzero(np.concatenate((np.full(len(kept_hash), last == now), tail)))
-        _, _, kept_hash, kept_doc = _grouped(every[tail], owner[tail])
-        last = now
+        # Suffixes with the last leading bytes may go on in the next block: keep each different one once.
+        around, doc, valid = every
+        tail = np.flatnonzero((around[:, LEFT : LEFT + GRAM] == around[-1, LEFT : LEFT + GRAM]).all(axis=1))
+        tail = tail[np.argsort(doc[tail], kind="stable")]
+        order, common = suffix_order(np.hstack((around[tail], valid[tail])))
+        first = np.flatnonzero(common < around.shape[1] + SPAN)
+        tail = tail[np.minimum.reduceat(order, first)]
+        kept = around[tail], doc[tail], valid[tail]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,9 +247,10 @@ def _splitters(docs: DataFrame) -> np.ndarray:
     """Leading bytes that cut the suffixes into buckets, from one place in each sampled text."""
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text"), F.lit(1))).cast("int") + 1
     lead = F.encode(F.substring("text", place, F.lit(GRAM)), "UTF-8")
-    sample = docs.where("text is not null").select(F.xxhash64("doc_id").alias("k"), lead.alias("lead")).orderBy("k").limit(SAMPLED)
+    buckets = max(BUCKETS, BUCKETS_EACH * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sample = docs.where("text is not null").select(F.xxhash64("doc_id").alias("k"), lead.alias("lead")).orderBy("k").limit(SAMPLED * buckets)
     leads = np.sort(np.array([bytes(r["lead"][:GRAM]) for r in sample.collect()] or [b""], f"S{GRAM}"))
-    return leads[:: max(1, len(leads) // BUCKETS)]
+    return leads[:: max(1, len(leads) // buckets)]
 
 
 def _by_id(docs: DataFrame) -> DataFrame:
