@@ -248,7 +248,9 @@ def _splitters(docs: DataFrame) -> np.ndarray:
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text"), F.lit(1))).cast("int") + 1
     lead = F.encode(F.substring("text", place, F.lit(GRAM)), "UTF-8")
     buckets = max(BUCKETS, BUCKETS_EACH * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sample = docs.where("text is not null").select(F.xxhash64("doc_id").alias("k"), lead.alias("lead")).orderBy("k").limit(SAMPLED * buckets)
+    # Picked by hash, so that the driver gets about as many rows at every size of the corpus.
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < SAMPLED * buckets
+    sample = docs.where(picked).select(lead.alias("lead"))
     leads = np.sort(np.array([bytes(r["lead"][:GRAM]) for r in sample.collect()] or [b""], f"S{GRAM}"))
     return leads[:: max(1, len(leads) // buckets)]
 
