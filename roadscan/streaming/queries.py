@@ -1,9 +1,9 @@
 """Incremental versions of ingest and the audits, on Structured Streaming.
 
-Every stream reads a folder (or glob) of Parquet files as they arrive, with
-``max_files`` files per micro-batch, and keeps its progress in a checkpoint folder:
-stop it and start it again with the same checkpoint and it resumes after the last
-committed batch.  Sinks are idempotent per batch (each batch writes its own folder,
+Every stream reads a folder (or glob) of Parquet files as they arrive, in micro-batches
+bounded by bytes (or by files), so that their number follows the amount of data and not
+how many files hold it.  It keeps its progress in a checkpoint folder: stop it and start
+it again with the same checkpoint and it resumes after the last committed batch.  Sinks are idempotent per batch (each batch writes its own folder,
 replaced if the batch is replayed), so a replay never adds rows twice.
 
 * ``ingest_csv``     - validate raw CSV lines; good rows and bad lines to two tables.
@@ -29,15 +29,18 @@ from roadscan.plans.workspace import fresh_path
 from roadscan.sources import csvlines, trace
 
 
-def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files under ``path`` (a folder or glob), oldest first."""
+# Bytes of files that one micro-batch takes: each has a fixed cost for every state partition.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files under ``path`` (a folder or glob), oldest first.
+
+    A micro-batch takes ``max_files`` files if given, else files of about ``max_bytes``.
+    """
     schema = spark.read.parquet(path).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", max_bytes)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(path)
 
 
 def _per_batch(out: str):

@@ -71,7 +71,7 @@ def test_stream_restart_resumes(spark, vehicles_pdf, scratch, name):
     for group in (paths[:2], paths[2:]):
         for p in group:
             os.link(p, os.path.join(src, os.path.basename(p)))
-        getattr(sq, name)(sq.read_stream(spark, src), out, ck)
+        getattr(sq, name)(sq.read_stream(spark, src, max_files=1), out, ck)
     audit = {"lane_counts": audits.counts_by}.get(name) or getattr(audits, name)
     got = getattr(sq, f"read_{name}")(spark, out)
     assert bag(got.collect()) == bag(audit(_batch(spark, vehicles_pdf)).collect())
@@ -86,7 +86,7 @@ def test_stream_ingest(spark, data_root, scratch):
     for i, (_, g) in enumerate(traces.groupby("file")):
         g.to_parquet(os.path.join(src, f"part-{i:04d}.parquet"), index=False)
     out, ck = os.path.join(scratch, "t_out"), os.path.join(scratch, "t_ck")
-    sq.ingest_traces(sq.read_stream(spark, src), out, ck)
+    sq.ingest_traces(sq.read_stream(spark, src, max_files=1), out, ck)
     got = spark.read.parquet(os.path.join(out, "rows")).drop("batch")
     expected = trace.trace_vehicles(spark.read.parquet(os.path.join(folder, "trace_lines.parquet")))
     assert bag(got.collect()) == bag(expected.collect())
@@ -95,7 +95,7 @@ def test_stream_ingest(spark, data_root, scratch):
     src = os.path.join(scratch, "csv")
     _split(lines, src, 5)
     out, ck = os.path.join(scratch, "c_out"), os.path.join(scratch, "c_ck")
-    sq.ingest_csv(sq.read_stream(spark, src), out, ck)
+    sq.ingest_csv(sq.read_stream(spark, src, max_files=1), out, ck)
     got = spark.read.parquet(os.path.join(out, "rows")).drop("batch")
     table = spark.read.parquet(os.path.join(folder, "csv_lines.parquet"))
     assert bag(got.collect()) == bag(csvlines.observation_rows(table, "vehicle").collect())
@@ -110,8 +110,23 @@ def test_late_rows_are_placed_however_late(spark, scratch):
         rows = pd.DataFrame({"id": "7", "x": 6.1, "y": 49.6, "angle": 0.0, "speed": 20.0, "pos": 0.0, "lane": "a", "time": [float(t) for t in ticks]})
         rows.to_parquet(os.path.join(src, f"part-{k}.parquet"), index=False)
     out = os.path.join(scratch, "gaps")
-    sq.time_gaps(sq.read_stream(spark, src), out, os.path.join(scratch, "gaps_ck"))
+    sq.time_gaps(sq.read_stream(spark, src, max_files=1), out, os.path.join(scratch, "gaps_ck"))
     assert bag(sq.read_time_gaps(spark, out).collect()) == bag([("7", 0, 5), ("7", 5, 10), ("7", 10, 20000)])
     out = os.path.join(scratch, "jumps")
-    sq.position_jumps(sq.read_stream(spark, src), out, os.path.join(scratch, "jumps_ck"))
+    sq.position_jumps(sq.read_stream(spark, src, max_files=1), out, os.path.join(scratch, "jumps_ck"))
     assert bag(sq.read_position_jumps(spark, out).collect()) == bag([("7", t, 0.0, 20.0) for t in (5, 10, 20000)])
+
+
+def _observations(folder: str, files: int) -> None:
+    for k in range(files):
+        rows = pd.DataFrame({"id": "7", "x": 6.1, "y": 49.6, "angle": 0.0, "speed": 20.0, "pos": 0.0, "lane": "a", "time": [3.0 * k]})
+        rows.to_parquet(os.path.join(folder, f"part-{k}.parquet"), index=False)
+
+
+@pytest.mark.parametrize("name", ["lane_counts"])
+def test_small_files_share_a_micro_batch(spark, scratch, name):
+    src, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    os.makedirs(src)
+    _observations(src, 5)
+    getattr(sq, name)(sq.read_stream(spark, src), os.path.join(scratch, "out"), ck)
+    assert [f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()] == ["0"]
