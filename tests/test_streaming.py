@@ -123,7 +123,7 @@ def _observations(folder: str, files: int) -> None:
         rows.to_parquet(os.path.join(folder, f"part-{k}.parquet"), index=False)
 
 
-@pytest.mark.parametrize("name", ["lane_counts"])
+@pytest.mark.parametrize("name", ["lane_counts", "stuck_spots"])
 def test_small_files_share_a_micro_batch(spark, scratch, name):
     src, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
     os.makedirs(src)
