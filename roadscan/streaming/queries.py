@@ -89,8 +89,8 @@ def ingest_csv(lines: DataFrame, out: str, checkpoint: str) -> None:
 def ingest_traces(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Convert streamed trace lines to vehicle rows in ``<out>/rows``.
 
-    Each arriving file must hold whole trace files (all lines of a trace arrive in
-    one batch), so every trace is parsed, and committed, in one piece.
+    All lines of a trace must arrive in one batch, so every trace is parsed, and
+    committed, in one piece.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -180,7 +180,9 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_trace_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream trace_lines through conversion; returns the appended vehicle rows."""
     base = fresh_path(spark, "stream_trace_ingest")
-    ingest_traces(read_stream(spark, _source(folder, "trace_lines")), f"{base}/out", f"{base}/checkpoint")
+    # A trace may go on in the table's next file: what has arrived is never divided.
+    lines = read_stream(spark, _source(folder, "trace_lines"), max_bytes=1 << 62)
+    ingest_traces(lines, f"{base}/out", f"{base}/checkpoint")
     schema = "file string, id string, x double, y double, angle double, speed double, pos double, lane string, time double"
     return _read_batches(spark, f"{base}/out/rows", schema)
 

@@ -130,3 +130,11 @@ def test_small_files_share_a_micro_batch(spark, scratch, name):
     _observations(src, 5)
     getattr(sq, name)(sq.read_stream(spark, src), os.path.join(scratch, "out"), ck)
     assert [f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()] == ["0"]
+
+
+def test_trace_that_goes_on_in_the_next_file_keeps_its_times(spark, scratch):
+    texts = ['<timestep time="4.00">', '<vehicle id="1" x="6.1" y="49.6" lane="a"/>', '<vehicle id="2" x="6.1"', ' y="49.6" lane="a"/>', "</timestep>"]
+    lines = pd.DataFrame({"file": "t.xml", "line_no": range(1, 6), "text": texts})
+    _split(lines, os.path.join(scratch, "trace_lines.parquet"), 3)
+    got = sq.stream_trace_ingest(spark, scratch).select("id", "lane", "time")
+    assert bag(got.collect()) == bag([("1", "a", 4.0), ("2", "a", 4.0)])
