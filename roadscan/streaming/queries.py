@@ -31,6 +31,8 @@ from roadscan.sources import csvlines, trace
 
 # Bytes of files that one micro-batch takes: each has a fixed cost for every state partition.
 BATCH_BYTES = 1 << 30
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -53,13 +55,22 @@ def _per_batch(out: str):
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
-    q = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    # State grows with the observations: on disk, unless the session names another store.
+    conf = stream.sparkSession.conf
+    unset = conf.get(STATE_STORE, None) is None
+    if unset:
+        conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = writer.start()  # takes a copy of the settings
+    finally:
+        if unset:
+            conf.unset(STATE_STORE)
     q.awaitTermination()
 
 

@@ -123,7 +123,7 @@ def _observations(folder: str, files: int) -> None:
         rows.to_parquet(os.path.join(folder, f"part-{k}.parquet"), index=False)
 
 
-@pytest.mark.parametrize("name", ["lane_counts", "stuck_spots"])
+@pytest.mark.parametrize("name", ["lane_counts", "stuck_spots", "time_gaps"])
 def test_small_files_share_a_micro_batch(spark, scratch, name):
     src, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
     os.makedirs(src)
@@ -138,3 +138,13 @@ def test_trace_that_goes_on_in_the_next_file_keeps_its_times(spark, scratch):
     _split(lines, os.path.join(scratch, "trace_lines.parquet"), 3)
     got = sq.stream_trace_ingest(spark, scratch).select("id", "lane", "time")
     assert bag(got.collect()) == bag([("1", "a", 4.0), ("2", "a", 4.0)])
+
+
+def test_state_is_kept_on_disk_and_the_session_unchanged(spark, scratch):
+    src, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    os.makedirs(src)
+    _observations(src, 2)
+    sq.time_gaps(sq.read_stream(spark, src), os.path.join(scratch, "out"), ck)
+    with open(os.path.join(ck, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(sq.STATE_STORE, None) is None
