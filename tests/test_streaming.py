@@ -148,3 +148,11 @@ def test_state_is_kept_on_disk_and_the_session_unchanged(spark, scratch):
     with open(os.path.join(ck, "offsets", "0")) as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert spark.conf.get(sq.STATE_STORE, None) is None
+
+
+def test_csv_files_share_a_micro_batch(spark, scratch):
+    lines = pd.DataFrame({"file": "vehicle/a.csv", "line_no": range(1, 6), "text": "7,6.1,49.6,0,20,0,a,1"})
+    _split(lines, os.path.join(scratch, "in"), 5)
+    sq.ingest_csv(sq.read_stream(spark, os.path.join(scratch, "in")), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert os.listdir(os.path.join(scratch, "out", "rows")) == ["batch=0"]
+    assert spark.read.parquet(os.path.join(scratch, "out", "rows")).count() == 5
