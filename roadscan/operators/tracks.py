@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadscan.functions.columns import disagrees, haversine_m
 from roadscan.operators.audits import BLOCK_SECONDS, JUMP_TOLERANCE
-from roadscan.operators.scan import running_max, with_previous
+from roadscan.operators.scan import with_previous
 from roadscan.operators.traffic import known, placed
 
 # Seconds filled from one array; longer gaps take several.
@@ -107,12 +107,11 @@ def teleports(clean: DataFrame, tolerance: float = JUMP_TOLERANCE, block_seconds
     """
     block = F.floor(F.col("time") / block_seconds)
     rows = clean.select("id", "time", "x", "y", "speed", "lane")
-    walked = with_previous(rows, ["id"], ["time"], ["x", "y"], block, prev="p")
+    walked = with_previous(rows, ["id"], ["time"], ["time", "x", "y", "speed", "lane"], block, prev="p")
+    # A teleport ends at a new spot; the vehicle came to the one before it at the last such arrival.
     stays = F.coalesce((F.col("p.x") == F.col("x")) & (F.col("p.y") == F.col("y")), F.lit(False))
-    walked = walked.withColumn("since", F.when(~stays, F.col("time"))).drop("p")
-    walked = running_max(walked, ["id"], ["time"], ["since"], block)
-    carried = ["time", "x", "y", "speed", "lane", "since_upto"]
-    steps = with_previous(walked, ["id"], ["time"], carried, block, prev="p").where("p is not null")
+    arrivals = walked.where(~stays)
+    steps = with_previous(arrivals, ["id"], ["time"], ["time"], block, prev="came").where("p is not null")
     metres = haversine_m("p.y", "p.x", "y", "x")
     excess = metres / (F.col("time") - F.col("p.time")) - F.greatest("speed", "p.speed")
     found = steps.where(known("speed", "p.speed")).where(excess > tolerance)
@@ -123,7 +122,7 @@ def teleports(clean: DataFrame, tolerance: float = JUMP_TOLERANCE, block_seconds
         F.col("p.lane").alias("from_lane"),
         F.col("lane").alias("to_lane"),
         metres.alias("distance_m"),
-        (F.col("p.time") - F.col("p.since_upto")).alias("stood_s"),
+        (F.col("p.time") - F.col("came.time")).alias("stood_s"),
     )
 
 
