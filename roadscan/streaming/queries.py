@@ -11,7 +11,12 @@ replaced if the batch is replayed), so a replay never adds rows twice.
 * ``lane_counts``    - running counts per lane (Spark's streaming aggregation).
 * ``stuck_spots``    - running count/min/max per spot; spots reaching the threshold.
 * ``time_gaps`` / ``position_jumps`` - running counts per distinct observation; the
-  reader walks the latest counts, so rows may arrive in any order and however late.
+  reader walks the totals, so rows may arrive in any order and however late.
+
+Spark's state store holds the totals of lanes and spots.  Observations grow
+with the input: their state is a table, to which each batch adds its own counts and
+from which the readers take the totals.  A batch so costs what its rows cost, however
+large the state has grown.
 
 Each stream function runs with the ``availableNow`` trigger (process what has
 arrived, then stop; run it again to pick up new files), and the ``read_*``
@@ -20,7 +25,7 @@ functions read the current result from the sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadscan.functions.columns import tick
@@ -54,6 +59,15 @@ def _per_batch(out: str):
     return write
 
 
+def _add_counts(rows: DataFrame, by: list[str], counts: list[Column], out: str, checkpoint: str) -> None:
+    """Add the ``counts`` of each batch, grouped by ``by``, to the state table at ``out``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _per_batch(out)(batch.groupBy(*by).agg(*counts), batch_id)
+
+    _run(rows, write, checkpoint)
+
+
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
     writer = (
         stream.writeStream.outputMode(mode)
@@ -61,7 +75,7 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    # State grows with the observations: on disk, unless the session names another store.
+    # State is kept on disk, unless the session names another store.
     conf = stream.sparkSession.conf
     unset = conf.get(STATE_STORE, None) is None
     if unset:
@@ -145,31 +159,30 @@ def read_stuck_spots(spark: SparkSession, out: str, place: str = "lane") -> Data
     )
 
 
-def _latest(counts: DataFrame) -> DataFrame:
-    """Each key's latest count: counts only grow, so it is the largest written."""
-    return counts.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.max("n").alias("n"))
+def _totals(counts: DataFrame) -> DataFrame:
+    """Each key's count over all batches."""
+    return counts.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
 
 def time_gaps(obs: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep the number of observations of each vehicle's tick; each batch writes those it changed."""
+    """Keep the number of observations of each vehicle's tick."""
     rows = obs.where(F.col("time").isNotNull()).select("id", tick("time").alias("tick"))
-    _run(rows.groupBy("id", "tick").agg(F.count(F.lit(1)).alias("n")), _per_batch(out), checkpoint, mode="update")
+    _add_counts(rows, ["id", "tick"], [F.count(F.lit(1)).alias("n")], out, checkpoint)
 
 
 def read_time_gaps(spark: SparkSession, out: str, step: int = 1) -> DataFrame:
-    return audits.gaps_of_counts(_latest(_read_batches(spark, out, "id string, tick bigint, n bigint")), step)
+    return audits.gaps_of_counts(_totals(_read_batches(spark, out, "id string, tick bigint, n bigint")), step)
 
 
 def position_jumps(obs: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep the count of each distinct observation; each batch writes those it changed."""
-    rows = obs.where(F.col("time").isNotNull()).withColumn("tick", tick("time"))
-    counts = rows.groupBy("id", *audits.STEP_ORDER).agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, _per_batch(out), checkpoint, mode="update")
+    """Keep the count of each distinct observation."""
+    rows = obs.where(F.col("time").isNotNull()).select("id", tick("time").alias("tick"), "time", "x", "y", "speed")
+    _add_counts(rows, ["id", *audits.STEP_ORDER], [F.count(F.lit(1)).alias("n")], out, checkpoint)
 
 
 def read_position_jumps(spark: SparkSession, out: str, tolerance: float = 10.0) -> DataFrame:
     schema = "id string, tick bigint, time double, x double, y double, speed double, n bigint"
-    return audits.jumps_of_counts(_latest(_read_batches(spark, out, schema)), tolerance)
+    return audits.jumps_of_counts(_totals(_read_batches(spark, out, schema)), tolerance)
 
 
 # --- named queries over a folder of tables ------------------------------------------
