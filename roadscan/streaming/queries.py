@@ -13,7 +13,7 @@ replaced if the batch is replayed), so a replay never adds rows twice.
 * ``time_gaps`` / ``position_jumps`` - running counts per distinct observation; the
   reader walks the totals, so rows may arrive in any order and however late.
 
-Spark's state store holds the totals of lanes and spots.  Observations grow
+Lanes are few, so Spark's state store holds their totals.  Spots and observations grow
 with the input: their state is a table, to which each batch adds its own counts and
 from which the readers take the totals.  A batch so costs what its rows cost, however
 large the state has grown.
@@ -143,20 +143,26 @@ def read_lane_counts(spark: SparkSession, out: str, place: str = "lane") -> Data
 
 
 def stuck_spots(obs: DataFrame, out: str, checkpoint: str, place: str = "lane", min_count: int = 300) -> None:
-    """Keep count, first and last tick per spot; write spots at or over ``min_count``."""
-    rows = obs.where(F.col("time").isNotNull()).withColumn("tick", tick("time"))
-    agg = rows.groupBy("id", "x", "y", place).agg(
-        F.count(F.lit(1)).alias("n_obs"), F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick")
-    )
-    _run(agg.where(F.col("n_obs") >= min_count), _per_batch(out), checkpoint, mode="update")
+    """Keep count, first and last tick per spot, and the count from which it is stuck."""
+    rows = obs.where(F.col("time").isNotNull()).select("id", "x", "y", place, tick("time").alias("tick"))
+    counts = [
+        F.count(F.lit(1)).alias("n_obs"),
+        F.min("tick").alias("first_tick"),
+        F.max("tick").alias("last_tick"),
+        F.lit(min_count).cast("long").alias("min_count"),
+    ]
+    _add_counts(rows, ["id", "x", "y", place], counts, out, checkpoint)
 
 
 def read_stuck_spots(spark: SparkSession, out: str, place: str = "lane") -> DataFrame:
-    schema = f"id string, x double, y double, {place} string, n_obs bigint, first_tick bigint, last_tick bigint"
-    t = _read_batches(spark, out, schema)
-    return t.groupBy("id", "x", "y", place).agg(
-        F.max("n_obs").alias("n_obs"), F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")
+    schema = f"id string, x double, y double, {place} string, n_obs bigint, first_tick bigint, last_tick bigint, min_count bigint"
+    spots = _read_batches(spark, out, schema).groupBy("id", "x", "y", place).agg(
+        F.sum("n_obs").alias("n_obs"),
+        F.min("first_tick").alias("first_tick"),
+        F.max("last_tick").alias("last_tick"),
+        F.min("min_count").alias("min_count"),
     )
+    return spots.where(F.col("n_obs") >= F.col("min_count")).drop("min_count")
 
 
 def _totals(counts: DataFrame) -> DataFrame:

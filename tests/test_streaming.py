@@ -132,7 +132,7 @@ def test_small_files_share_a_micro_batch(spark, scratch, name):
     assert [f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize(("name", "count"), [("time_gaps", "n"), ("position_jumps", "n")])
+@pytest.mark.parametrize(("name", "count"), [("stuck_spots", "n_obs"), ("time_gaps", "n"), ("position_jumps", "n")])
 def test_a_batch_adds_only_its_own_counts(spark, scratch, name, count):
     src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     os.makedirs(src)
@@ -142,6 +142,14 @@ def test_a_batch_adds_only_its_own_counts(spark, scratch, name, count):
     assert bag(spark.read.parquet(out).select("batch", count).collect()) == bag([(0, 1), (1, 1)])
 
 
+def test_a_spot_is_stuck_by_its_total_over_all_batches(spark, scratch):
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    _observations(src, 3)
+    sq.stuck_spots(sq.read_stream(spark, src, max_files=1), out, os.path.join(scratch, "ck"), min_count=3)
+    assert bag(sq.read_stuck_spots(spark, out).collect()) == bag([("7", 6.1, 49.6, "a", 3, 0, 6)])
+
+
 def test_trace_that_goes_on_in_the_next_file_keeps_its_times(spark, scratch):
     texts = ['<timestep time="4.00">', '<vehicle id="1" x="6.1" y="49.6" lane="a"/>', '<vehicle id="2" x="6.1"', ' y="49.6" lane="a"/>', "</timestep>"]
     lines = pd.DataFrame({"file": "t.xml", "line_no": range(1, 6), "text": texts})
