@@ -123,12 +123,34 @@ def _can_link(a: int | np.ndarray, b: int | np.ndarray, both: int | np.ndarray)
     return DENOMINATOR * both >= NUMERATOR * (a + b - both)
 
 
-def _forest(group: pd.DataFrame, likely: Callable[[int, np.ndarray], Iterable[int]]) -> pd.DataFrame:
+def _by_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each tile in turn, from rows in order of ``tile``."""
+    held = []
+    for batch in batches:
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        tile = columns["tile"]
+        edges = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            if start == stop:
+                continue
+            if held and held[0]["tile"][0] != tile[start]:
+                yield _joined(held)
+                held = []
+            held.append({name: c[start:stop] for name, c in columns.items()})
+    if held:
+        yield _joined(held)
+
+
+def _joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return parts[0] if len(parts) == 1 else {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+
+
+def _forest(group: dict[str, np.ndarray], likely: Callable[[int, np.ndarray], Iterable[int]]) -> list[tuple[int, int]]:
     """A spanning forest of one tile; ``likely(i, near)`` gives the rows of ``near`` linked to ``i``.
 
     Rows come in order of set size.  In a tile of two bands only pairs across them count.
     """
-    size, node, band = (group[c].to_numpy() for c in ("n", "node", "band"))
+    size, node, band = (group[c] for c in ("n", "node", "band"))
     root, links, across = np.arange(len(size)), [], band.min() != band.max()
     for i in range(len(size) - 1):
         stop = int(np.searchsorted(size, size[i] * DENOMINATOR // NUMERATOR, "right"))
@@ -138,13 +160,12 @@ def _forest(group: pd.DataFrame, likely: Callable[[int, np.ndarray], Iterable[in
             if root[j] != root[i]:
                 links.append((node[i], node[j]))
                 root[root == root[j]] = root[i]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return links
 
 
-def _bit_links(group: pd.DataFrame) -> pd.DataFrame:
+def _bit_links(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
     """Links that the bitmaps of one tile do not rule out."""
-    group = group.sort_values(["n", "node"])
-    size, maps = group["n"].to_numpy(), [np.frombuffer(b, np.uint64) for b in group["bits"]]
+    size, maps = group["n"], [np.frombuffer(b, np.uint64) for b in group["bits"]]
     width = np.array([len(m) for m in maps])
     own = {w: np.stack([m for m in maps if len(m) == w]) for w in np.unique(width).tolist()}
     first = {w: int(np.searchsorted(width, w)) for w in own}
@@ -164,10 +185,9 @@ def _bit_links(group: pd.DataFrame) -> pd.DataFrame:
     return _forest(group, likely)
 
 
-def _set_links(group: pd.DataFrame) -> pd.DataFrame:
+def _set_links(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
     """Links between the sets of one tile."""
-    group = group.sort_values(["n", "node"])
-    size, sets = group["n"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+    size, sets = group["n"], [np.frombuffer(s, np.uint64) for s in group["shingles"]]
 
     def likely(i: int, near: np.ndarray) -> Iterator[int]:
         # All near sets are looked up in set i at once.
@@ -260,8 +280,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
         found = nodes.join(classes, nodes["node"] == classes["set"]).select("component", "node", "n", "first_id")
         return materialize(_tiles(found, most), fresh_path(spark, "tiles"))
 
-    def within(tiles: DataFrame, check: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-        return tiles.withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("tile").applyInPandas(check, "a long, b long")
+    def within(tiles: DataFrame, check: Callable[[dict[str, np.ndarray]], list[tuple[int, int]]]) -> DataFrame:
+        def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in _by_tile(batches):
+                found = np.array(check(tile), np.int64).reshape(-1, 2)
+                if len(found):
+                    yield pa.record_batch([found[:, 0], found[:, 1]], names=["a", "b"])
+
+        # Most tiles hold a few sets: a task takes its tiles in order, not each as a group of its own.
+        rows = tiles.withColumn("tile", F.explode("tiles")).drop("tiles")
+        return rows.repartition("tile").sortWithinPartitions("tile", "n", "node").mapInArrow(links, "a long, b long")
 
     tiles = grouped(_candidates(docs, levels), BIT_BAND)
     mapped = tiles.join(bits, tiles["first_id"] == bits["bits_id"]).select("tiles", "node", "n", "band", "bits")

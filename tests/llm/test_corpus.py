@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,9 @@ def test_lost_and_longer_records_are_one_fault_each(spark):
     digests = [fixity.record_digests(fixity.warc_records(p)) for p in (pages, worse)]
     assert sorted((r["page_id"], r["fault"]) for r in fixity.audit(*digests).collect()) == [(1, "extra"), (100, "missing"), (200, "altered")]
     assert fixity.audit(*[d.limit(0) for d in digests]).count() == 0
+
+
+def test_a_tile_may_go_on_in_the_next_batch():
+    batches = [pa.record_batch({"tile": t, "node": n}) for t, n in (([5, 5, 2], [1, 2, 3]), ([], []), ([2], [4]), ([2, 9], [5, 6]))]
+    got = [(set(t["tile"].tolist()), t["node"].tolist()) for t in jaccard._by_tile(batches)]
+    assert got == [({5}, [1, 2]), ({2}, [3, 4, 5]), ({9}, [6])]
