@@ -29,9 +29,9 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
-    """``base ** i`` for i below ``n`` or more, kept for the next chunk."""
-    if len(_powers.get(kind, ())) < n:
-        steps = np.full(max(n, CHUNK_BYTES + (1 << 18)), base)
+    """``base ** i`` for i below ``n`` or more, kept for the next chunk; grows with the longest one."""
+    if (known := len(_powers.get(kind, ()))) < n:
+        steps = np.full(max(n, 2 * known), base)
         steps[0] = 1
         _powers[kind] = np.multiply.accumulate(steps)
     return _powers[kind]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadscan.llm import fixity, jaccard, mixing, phrases, quality, secrets, sharding, substrings, tokenfiles
+from roadscan.llm import fixity, jaccard, mixing, phrases, quality, secrets, sharding, substrings, tokenfiles, tokens
 from roadscan.plans.workspace import fresh_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -241,3 +241,12 @@ def test_a_tile_may_go_on_in_the_next_batch():
     batches = [pa.record_batch({"tile": t, "node": n}) for t, n in (([5, 5, 2], [1, 2, 3]), ([], []), ([2], [4]), ([2, 9], [5, 6]))]
     got = [(set(t["tile"].tolist()), t["node"].tolist()) for t in jaccard._by_tile(batches)]
     assert got == [({5}, [1, 2]), ({2}, [3, 4, 5]), ({9}, [6])]
+
+
+def test_hashing_short_texts_takes_little_memory(monkeypatch):
+    # Spark's driver hashes the short benchmark texts itself.
+    monkeypatch.setattr(tokens, "_powers", {})
+    long, short = b"one two " * 40000, b"one two"
+    want, _ = tokens.words([short])
+    assert sum(p.nbytes for p in tokens._powers.values()) < 1 << 16
+    assert tokens.words([long])[0].tolist() == want.tolist() * 40000
